@@ -69,3 +69,22 @@ def is_fractional(c: Column | str) -> Column:
 def fits_int(d: Column) -> Column:
     """True when a double truncated toward zero fits a 32-bit int; null stays null."""
     return (d > F.lit(-2147483649.0)) & (d < F.lit(2147483648.0))
+
+
+# The same rules as SQL text, for reference queries run by DuckDB in tests.
+
+
+def sql_strip(expr: str) -> str:
+    """SQL text removing surrounding Unicode white space from ``expr``."""
+    return f"regexp_replace({expr}, '{STRIP_PATTERN}', '', 'g')"
+
+
+def sql_readable(expr: str) -> str:
+    """SQL text: the stripped value when it is a readable number, else NULL."""
+    s = sql_strip(expr)
+    return f"(CASE WHEN regexp_full_match({s}, '{NUMBER_PATTERN}') THEN {s} END)"
+
+
+def sql_coerce_int(expr: str, sentinel: int) -> str:
+    """SQL text of :func:`coerce_int`."""
+    return f"coalesce(CAST(trunc(CAST({sql_readable(expr)} AS DOUBLE)) AS INTEGER), {sentinel})"

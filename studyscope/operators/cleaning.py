@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyscope.functions.codebooks import CODEBOOKS, encode_ordinal
-from studyscope.functions.coerce import coerce_decimal, coerce_int, strip_white_space
+from studyscope.functions.coerce import (
+    coerce_decimal,
+    coerce_int,
+    sql_coerce_int,
+    sql_readable,
+    sql_strip,
+    strip_white_space,
+)
 from studyscope.schemas import CLICK_KEY, NEVER_WITHDRAWN_DAY, UNKNOWN_DUE_DAY, WEIGHT_PRECISION, WEIGHT_SCALE
 
 MISSING_BAND = "Missing"
@@ -150,3 +157,106 @@ CLEANERS = {
     "student_assessment": clean_student_assessment,
     "student_vle": clean_student_vle,
 }
+
+
+def _sql_code(label: str, book: dict[str, int]) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN {v}" for k, v in book.items())
+    return f"CAST(CASE {label} {cases} END AS INTEGER)"
+
+
+_CODES = {label: _sql_code(label, book) for label, (_, book) in CODEBOOKS.items()}
+_WEIGHT_TEXT = sql_readable("weight")
+_MEAN_4DP = (
+    "(CASE WHEN sum(score) >= 0 THEN (20000 * sum(score) + count(score)) // (2 * count(score)) "
+    "ELSE -((20000 * -sum(score) + count(score)) // (2 * count(score))) END)::DOUBLE / 10000"
+)
+
+# Reference SQL (DuckDB) of the clean tables, the cleaned click rows and the feature tables, as common
+# table expressions over the raw tables; query reference SQL appends its SELECT to this.
+CLEAN_TABLES_SQL = f"""
+WITH
+courses AS (
+  SELECT code_module, code_presentation, CAST(module_presentation_length AS INTEGER) AS module_presentation_length
+  FROM courses_raw),
+vle AS (
+  SELECT CAST(id_site AS BIGINT) AS id_site, code_module, code_presentation, activity_type,
+         {sql_coerce_int('week_from', -1)} AS week_from, {sql_coerce_int('week_to', -1)} AS week_to
+  FROM vle_raw),
+student_info AS (
+  SELECT code_module, code_presentation, CAST(id_student AS BIGINT) AS id_student,
+         gender, {_CODES['gender']} AS gender_ordinal, region,
+         highest_education, {_CODES['highest_education']} AS education_ordinal,
+         {sql_strip("coalesce(imd_band, 'Missing')")} AS imd_band,
+         age_band, {_CODES['age_band']} AS age_ordinal,
+         CAST(num_of_prev_attempts AS INTEGER) AS num_of_prev_attempts,
+         CAST(studied_credits AS INTEGER) AS studied_credits,
+         disability, {_CODES['disability']} AS disability_ordinal,
+         final_result, {_CODES['final_result']} AS final_result_ordinal
+  FROM student_info_raw),
+student_registration AS (
+  SELECT code_module, code_presentation, CAST(id_student AS BIGINT) AS id_student,
+         {sql_coerce_int('date_registration', 0)} AS date_registration,
+         {sql_coerce_int('date_unregistration', 9999)} AS date_unregistration
+  FROM student_registration_raw),
+assessments AS (
+  SELECT CAST(id_assessment AS BIGINT) AS id_assessment, code_module, code_presentation, assessment_type,
+         {sql_coerce_int('date', -1)} AS date_assessment,
+         CASE WHEN {_WEIGHT_TEXT} IS NULL THEN CAST(0 AS DECIMAL(5,2))
+              ELSE TRY_CAST(round(coalesce(TRY_CAST({_WEIGHT_TEXT} AS DECIMAL(38,10)),
+                                           CAST(CAST({_WEIGHT_TEXT} AS DOUBLE) AS DECIMAL(38,10))), 2)
+                            AS DECIMAL(5,2)) END AS weight
+  FROM assessments_raw),
+student_assessment AS (
+  SELECT CAST(id_assessment AS BIGINT) AS id_assessment, CAST(id_student AS BIGINT) AS id_student,
+         {sql_coerce_int('date_submitted', 0)} AS date_submitted, CAST(is_banked AS INTEGER) AS is_banked,
+         {sql_coerce_int('score', 0)} AS score
+  FROM student_assessment_raw),
+click_rows AS (
+  SELECT code_module, code_presentation, CAST(id_student AS BIGINT) AS id_student, CAST(id_site AS BIGINT) AS id_site,
+         {sql_coerce_int('date', 0)} AS date_interaction, CAST({sql_coerce_int('sum_click', 0)} AS BIGINT) AS sum_click,
+         load_batch, loaded_at
+  FROM student_vle_raw
+  WHERE code_module IS NOT NULL AND code_presentation IS NOT NULL AND id_student IS NOT NULL
+    AND id_site IS NOT NULL),
+student_vle AS (
+  SELECT code_module, code_presentation, id_student, id_site, date_interaction, CAST(sum(sum_click) AS BIGINT) AS sum_click
+  FROM click_rows GROUP BY ALL),
+student_totals AS (
+  SELECT id_student, CAST(sum(sum_click) AS BIGINT) AS total_clicks FROM click_rows GROUP BY id_student),
+student_means AS (
+  SELECT id_student, {_MEAN_4DP} AS avg_score FROM student_assessment GROUP BY id_student),
+features_with_run AS (
+  SELECT si.code_module, si.code_presentation, si.id_student, gender_ordinal, education_ordinal, age_ordinal,
+         disability_ordinal, final_result_ordinal, final_result,
+         coalesce(t.total_clicks, 0)::BIGINT AS total_clicks, coalesce(m.avg_score, 0.0)::DOUBLE AS avg_score
+  FROM student_info si LEFT JOIN student_totals t USING (id_student) LEFT JOIN student_means m USING (id_student)),
+student_features AS (
+  SELECT id_student, gender_ordinal, education_ordinal, age_ordinal, disability_ordinal, final_result_ordinal,
+         final_result, total_clicks, avg_score
+  FROM features_with_run),
+run_clicks AS (
+  SELECT code_module, code_presentation, id_student, CAST(sum(sum_click) AS BIGINT) AS total_clicks
+  FROM click_rows GROUP BY ALL),
+run_scores AS (
+  SELECT a.code_module, a.code_presentation, s.id_student, count(*) AS n_submissions, {_MEAN_4DP} AS avg_score
+  FROM student_assessment s JOIN assessments a USING (id_assessment) GROUP BY ALL),
+course_features AS (
+  SELECT si.code_module, si.code_presentation, si.id_student, si.final_result_ordinal,
+         coalesce(c.total_clicks, 0)::BIGINT AS total_clicks, coalesce(r.n_submissions, 0)::BIGINT AS n_submissions,
+         coalesce(r.avg_score, 0.0)::DOUBLE AS avg_score
+  FROM student_info si
+  LEFT JOIN run_clicks c USING (code_module, code_presentation, id_student)
+  LEFT JOIN run_scores r USING (code_module, code_presentation, id_student))
+"""
+
+LOAD_COURSES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM courses"
+LOAD_VLE_SQL = CLEAN_TABLES_SQL + "SELECT * FROM vle"
+LOAD_STUDENT_INFO_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_info"
+LOAD_STUDENT_REGISTRATION_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_registration"
+LOAD_ASSESSMENTS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM assessments"
+LOAD_STUDENT_ASSESSMENT_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_assessment"
+LOAD_STUDENT_VLE_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_vle"
+DROPPED_CLICK_ROWS_SQL = """
+SELECT * FROM student_vle_raw
+WHERE code_module IS NULL OR code_presentation IS NULL OR id_student IS NULL OR id_site IS NULL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyscope.functions.codebooks import success_label
+from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.joins import join_small
 
 ORDINALS = ["gender_ordinal", "education_ordinal", "age_ordinal", "disability_ordinal"]
@@ -104,3 +105,19 @@ def model_feature_rows(features_with_run: DataFrame) -> DataFrame:
         "avg_score",
         success_label("final_result_ordinal").alias("label"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+STUDENT_FEATURES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_features"
+TOTAL_CLICKS_PER_STUDENT_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_totals"
+AVG_SCORE_PER_STUDENT_SQL = CLEAN_TABLES_SQL + "SELECT * FROM student_means"
+COURSE_GRAIN_FEATURES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM course_features"
+MODEL_FEATURE_ROWS_SQL = CLEAN_TABLES_SQL + """
+SELECT code_module, code_presentation, id_student,
+       CAST(coalesce(gender_ordinal, -1) AS INTEGER) AS gender_ordinal,
+       CAST(coalesce(education_ordinal, -1) AS INTEGER) AS education_ordinal,
+       CAST(coalesce(age_ordinal, -1) AS INTEGER) AS age_ordinal,
+       CAST(coalesce(disability_ordinal, -1) AS INTEGER) AS disability_ordinal,
+       total_clicks, avg_score, CASE WHEN final_result_ordinal >= 2 THEN 1 ELSE 0 END AS label
+FROM features_with_run
+"""

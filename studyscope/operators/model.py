@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.features import MODEL_FEATURES, RUN
 
 SPLIT_SEED = 42
@@ -157,3 +158,24 @@ def confusion_matrix(predictions: DataFrame, label: str = "label", prediction: s
     return grid.join(cells, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")
     )
+
+
+# Reference SQL (DuckDB) of the split over the raw tables, used by the tests. Identical rows share a
+# hash, so their relative order does not change the counts per flag.
+STRATIFIED_SPLIT_SQL = CLEAN_TABLES_SQL + f""",
+rows AS (
+  SELECT code_module, code_presentation, id_student, CASE WHEN final_result_ordinal >= 2 THEN 1 ELSE 0 END AS label,
+         md5('{SPLIT_SEED}|' || CAST(id_student AS VARCHAR) || '|' || code_module || '|' || code_presentation) AS h
+  FROM features_with_run),
+totals AS (SELECT count(*) AS n, CAST(ceil(round({TEST_FRACTION} * count(*), 9)) AS BIGINT) AS t FROM rows),
+labels AS (
+  SELECT label, count(*) AS c, (n - t) * count(*) // n AS base, ((n - t) * count(*)) % n AS rem, n, t
+  FROM rows, totals GROUP BY label, n, t),
+ranked AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS pos FROM labels),
+quotas AS (
+  SELECT label, base + CASE WHEN pos <= (SELECT max(n - t) - sum(base) FROM labels) THEN 1 ELSE 0 END AS quota
+  FROM ranked)
+SELECT code_module, code_presentation, id_student, label,
+       row_number() OVER (PARTITION BY label ORDER BY h) > quota AS is_test
+FROM rows JOIN quotas USING (label)
+"""
