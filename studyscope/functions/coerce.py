@@ -19,6 +19,10 @@ WHITE_SPACE = (
 STRIP_PATTERN = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 # A plain decimal number with optional sign, fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same number inside optional surrounding white space, captured in one pass.
+PADDED_NUMBER_PATTERN = (
+    f"^{WHITE_SPACE}*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WHITE_SPACE}*$"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -31,9 +35,12 @@ def strip_white_space(c: Column | str) -> Column:
 
 
 def readable_text(c: Column | str) -> Column:
-    """The stripped text when it is a readable number, else null."""
-    s = strip_white_space(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s)
+    """The stripped text when it is a readable number, else null.
+
+    One anchored regular expression both removes the surrounding white space and validates the number,
+    so each value is scanned once.
+    """
+    return F.nullif(F.regexp_extract(_col(c), PADDED_NUMBER_PATTERN, 1), F.lit(""))
 
 
 def readable_double(c: Column | str) -> Column:
