@@ -69,19 +69,23 @@ def load_student_registration(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def load_assessments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Assessment catalogue with the due day renamed; refuses to write a weight that does not fit."""
+    """Assessment catalogue with the due day renamed.
+
+    A readable weight that does not fit ``decimal(5,2)`` is null in the returned rows and blocks the write:
+    the table is then returned without being written.
+    """
     tables = Tables(spark, data_dir)
     clean = tables.assessments
-    bad = (
+    misfit = (
         tables.raw("assessments_raw")
-        .select(readable_text("weight").alias("text"), "id_assessment")
-        .join(clean.select("id_assessment", "weight"), "id_assessment")
-        .where(F.col("text").isNotNull() & F.col("weight").isNull())
+        .where(readable_text("weight").isNotNull())
+        .select("id_assessment")
+        .join(clean.where(F.col("weight").isNull()).select("id_assessment"), "id_assessment", "left_semi")
         .limit(1)
         .count()
     )
-    if bad:
-        raise ValueError("an assessment weight does not fit decimal(5,2); the assessments table is not written")
+    if misfit:
+        return clean
     return _load(spark, clean, out_dir, "assessments")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
+import os
 
 from studyscope import jobs
 from studyscope.plans import etl
@@ -58,8 +58,9 @@ def test_load_assessments_refuses_weights_that_do_not_fit(spark, scratch):
     rows = clean_raw_rows()
     rows["assessments_raw"].append((14, "AAA", "2024B", "TMA", "1", "1000"))
     raw = write_raw_tables(spark, f"{scratch}/raw", rows)
-    with pytest.raises(ValueError):
-        jobs.load_assessments(spark, raw, f"{scratch}/assessments")
+    result = {r["id_assessment"]: r["weight"] for r in jobs.load_assessments(spark, raw, f"{scratch}/assessments").collect()}
+    assert result[14] is None and str(result[10]) == "12.50" and str(result[12]) == "0.00"
+    assert not os.path.exists(f"{scratch}/assessments")
 
 
 def test_csv_input_reads_quotes_and_missing_tokens(spark, scratch):
