@@ -48,12 +48,14 @@ def readable_double(c: Column | str) -> Column:
     return readable_text(c).try_cast("double")
 
 
-def coerce_int(c: Column | str, sentinel: int) -> Column:
+def coerce_int(c: Column | str, sentinel: int, strict: bool = True) -> Column:
     """Parse, truncate toward zero, and use ``sentinel`` for null or unreadable text.
 
-    A readable value outside the int range raises, as a load must not silently wrap numbers.
+    A readable value outside the int range raises, as a load must not silently wrap numbers. With
+    ``strict=False`` it becomes null instead, so that checks can count it before anything is loaded.
     """
-    return F.coalesce(readable_double(c).cast("int"), F.lit(sentinel))
+    d = readable_double(c)
+    return F.coalesce(d.cast("int") if strict else d.try_cast("int"), F.lit(sentinel))
 
 
 def coerce_decimal(c: Column | str, precision: int, scale: int, default: float = 0.0) -> Column:

@@ -295,8 +295,8 @@ def _raw_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate or partly-null key values per clean table."""
-    return quality.primary_key_violations(_clean_all(spark, data_dir))
+    """Duplicate or partly-null key values per clean table; the consolidated clicks are unique by construction."""
+    return quality.primary_key_violations(_clean_all(spark, data_dir), unique_by_construction={"student_vle"})
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from studyscope.schemas import CLICK_KEY, NEVER_WITHDRAWN_DAY, UNKNOWN_DUE_DAY,
 MISSING_BAND = "Missing"
 
 
-def clean_courses(raw: DataFrame) -> DataFrame:
+def clean_courses(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Course runs exactly as given; repeated rows are kept for the key check to find."""
     return raw.select(
         F.col("code_module").cast("string"),
@@ -32,15 +32,15 @@ def clean_courses(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_vle(raw: DataFrame) -> DataFrame:
+def clean_vle(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Resources; missing or unreadable planned weeks become -1."""
     return raw.select(
         F.col("id_site").cast("bigint"),
         "code_module",
         "code_presentation",
         "activity_type",
-        coerce_int("week_from", -1).alias("week_from"),
-        coerce_int("week_to", -1).alias("week_to"),
+        coerce_int("week_from", -1, strict).alias("week_from"),
+        coerce_int("week_to", -1, strict).alias("week_to"),
     )
 
 
@@ -49,7 +49,7 @@ def clean_imd_band(c: str = "imd_band") -> F.Column:
     return strip_white_space(F.coalesce(F.col(c), F.lit(MISSING_BAND)))
 
 
-def clean_student_info(raw: DataFrame) -> DataFrame:
+def clean_student_info(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Enrolments with a cleaned deprivation band and five ordinal codes next to their labels."""
     code = {label: encode_ordinal(label, book).alias(name) for label, (name, book) in CODEBOOKS.items()}
     return raw.select(
@@ -73,41 +73,41 @@ def clean_student_info(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_student_registration(raw: DataFrame) -> DataFrame:
+def clean_student_registration(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Registrations; a missing registration day becomes 0 and a missing unregistration day 9999."""
     return raw.select(
         "code_module",
         "code_presentation",
         F.col("id_student").cast("bigint"),
-        coerce_int("date_registration", 0).alias("date_registration"),
-        coerce_int("date_unregistration", NEVER_WITHDRAWN_DAY).alias("date_unregistration"),
+        coerce_int("date_registration", 0, strict).alias("date_registration"),
+        coerce_int("date_unregistration", NEVER_WITHDRAWN_DAY, strict).alias("date_unregistration"),
     )
 
 
-def clean_assessments(raw: DataFrame) -> DataFrame:
+def clean_assessments(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Assessments; the due day is renamed, unknown days become -1 and unreadable weights 0.00."""
     return raw.select(
         F.col("id_assessment").cast("bigint"),
         "code_module",
         "code_presentation",
         "assessment_type",
-        coerce_int("date", UNKNOWN_DUE_DAY).alias("date_assessment"),
+        coerce_int("date", UNKNOWN_DUE_DAY, strict).alias("date_assessment"),
         coerce_decimal("weight", WEIGHT_PRECISION, WEIGHT_SCALE, 0.0).alias("weight"),
     )
 
 
-def clean_student_assessment(raw: DataFrame) -> DataFrame:
+def clean_student_assessment(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Submissions; missing or unreadable scores and submission days become 0."""
     return raw.select(
         F.col("id_assessment").cast("bigint"),
         F.col("id_student").cast("bigint"),
-        coerce_int("date_submitted", 0).alias("date_submitted"),
+        coerce_int("date_submitted", 0, strict).alias("date_submitted"),
         F.col("is_banked").cast("int"),
-        coerce_int("score", 0).alias("score"),
+        coerce_int("score", 0, strict).alias("score"),
     )
 
 
-def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Click rows with coerced day and clicks, before consolidation; rows with a null key part dropped.
 
     ``keep`` names extra raw columns to carry along (for example ``load_batch``).
@@ -122,8 +122,8 @@ def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "code_presentation",
         F.col("id_student").cast("bigint"),
         F.col("id_site").cast("bigint"),
-        coerce_int("date", 0).alias("date_interaction"),
-        coerce_int("sum_click", 0).cast("bigint").alias("sum_click"),
+        coerce_int("date", 0, strict).alias("date_interaction"),
+        coerce_int("sum_click", 0, strict).cast("bigint").alias("sum_click"),
         *keep,
     )
 
@@ -133,9 +133,9 @@ def consolidate_clicks(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*CLICK_KEY).agg(F.sum("sum_click").cast("bigint").alias("sum_click"))
 
 
-def clean_student_vle(raw: DataFrame) -> DataFrame:
+def clean_student_vle(raw: DataFrame, strict: bool = True) -> DataFrame:
     """The consolidated click table: coerced, keys complete, one row per (run, student, site, day)."""
-    return consolidate_clicks(clean_click_rows(raw))
+    return consolidate_clicks(clean_click_rows(raw, strict=strict))
 
 
 def dropped_click_rows(raw: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
 FOREST_MAX_BINS = 256
+# Memory for one pass's split statistics; more nodes per pass means fewer passes over the data.
+FOREST_PASS_MEMORY_MB = 1024
 GENERATE_CHUNK = 1_000_000
 
 
@@ -63,7 +65,9 @@ def stratified_split(
     """
     cols = rows.columns
     keyed = rows.withColumn("_h", split_hash(seed)).withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS))
-    groups = keyed.groupBy(*cols, "_h", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    # The collapsed groups feed both the label counts and the ranking; keeping them avoids running the
+    # whole feature pipeline (and its pass over the click log) twice.
+    groups = keyed.groupBy(*cols, "_h", "_b").agg(F.count(F.lit(1)).alias("_c")).persist()
     buckets = groups.groupBy(label, "_b").agg(F.sum("_c").alias("_bc"))
     counts = buckets.groupBy(label).agg(F.sum("_bc").alias("n")).collect()
     label_counts = {r[label]: r["n"] for r in counts}
@@ -119,6 +123,7 @@ def forest_estimator(
         maxBins=max_bins,
         cacheNodeIds=True,
         checkpointInterval=10,
+        maxMemoryInMB=FOREST_PASS_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest])
 

@@ -1,7 +1,7 @@
 """Full reload of the seven clean tables, with every check run before anything is written.
 
-The large consolidated click table is computed once and checkpointed in the shared folder, so the key
-check, the row count and the write reuse it instead of recomputing the consolidation, and a lost
+The large consolidated click table is computed once and staged as Parquet in the shared folder, so the
+checks, the row count and the write reuse it instead of recomputing the consolidation, and a lost
 executor does not send the job back to the raw click files.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from studyscope.operators import quality
 from studyscope.plans.tables import Tables
 from studyscope.schemas import CLEAN_FROM_RAW, LOAD_ORDER, RAW_SCHEMAS
-from studyscope.session import shared_folder
+from studyscope.session import new_work_folder
 from studyscope.sources.raw import read_raw_csv
 from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, append_jdbc, replace_table, truncate_jdbc_table
 
@@ -40,14 +40,19 @@ def open_tables(spark: SparkSession, raw_dir: str, source_format: str = "parquet
 def checked_clean_tables(spark: SparkSession, tables: Tables) -> tuple[dict[str, DataFrame], list[tuple]]:
     """Clean all seven tables and run the key, reference and domain checks on the whole input.
 
-    Returns the clean tables and one (table, rows, violations) tuple per table, in load order.
+    The consolidated click table is written once to a staging folder under the shared folder and read
+    back, so the checks, the row count and the final write share one consolidation and the lineage back
+    to the raw log is cut. Integers outside the int range are counted by the domain check instead of
+    failing the consolidation. Returns the clean tables and one (table, rows, violations) tuple per
+    table, in load order.
     """
-    shared_folder(spark)
     raw = {name: tables.raw(name) for name in RAW_SCHEMAS}
-    clean = {table: tables.clean(table) for table in LOAD_ORDER}
-    clean["student_vle"] = clean["student_vle"].checkpoint(eager=True)
+    clean = {table: tables.clean(table, strict=False) for table in LOAD_ORDER}
+    staged = new_work_folder(spark, "staged-student-vle")
+    clean["student_vle"].write.parquet(staged)
+    clean["student_vle"] = spark.read.parquet(staged)
     violations = (
-        quality.primary_key_violations(clean).select("table", "n")
+        quality.primary_key_violations(clean, unique_by_construction={"student_vle"}).select("table", "n")
         .unionByName(quality.foreign_key_orphans(clean).select(F.col("child").alias("table"), "n"))
         .unionByName(quality.column_domain_violations(raw).select("table", F.col("n_bad").alias("n")))
         .groupBy("table")

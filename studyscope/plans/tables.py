@@ -27,9 +27,13 @@ class Tables:
             self._raw[name] = read_raw(self.spark, self.data_dir, name)
         return self._raw[name]
 
-    def clean(self, table: str) -> DataFrame:
-        """The clean table as its loader produces it (clicks consolidated)."""
-        return cleaning.CLEANERS[table](self.raw(f"{table}_raw"))
+    def clean(self, table: str, strict: bool = True) -> DataFrame:
+        """The clean table as its loader produces it (clicks consolidated).
+
+        ``strict=False`` turns readable integers outside the int range into nulls instead of failing,
+        for checks that must count them before anything is loaded.
+        """
+        return cleaning.CLEANERS[table](self.raw(f"{table}_raw"), strict=strict)
 
     def click_rows(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Cleaned click rows before consolidation."""
