@@ -157,7 +157,8 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five summary statistics of clicks and score; also saved as one CSV file."""
-    result = describe.describe_metrics(Tables(spark, data_dir).features())
+    summary = describe.describe_metrics(Tables(spark, data_dir).features())
+    result = spark.createDataFrame(summary.collect(), summary.schema)
     write_single_csv(result, _out(spark, out_dir, "describe-metrics"))
     return result
 
@@ -191,11 +192,12 @@ def welch_score_by_disability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hypothesis_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both tests as APA-style lines; also saved with a title line as one text file."""
-    feats = Tables(spark, data_dir).features()
+    feats = Tables(spark, data_dir).features(keep=True)
     lines = inference.test_report_lines(
         inference.anova_oneway(feats, "final_result", "total_clicks"),
         inference.welch_ttest(feats, "disability_ordinal", 1, 0, "avg_score"),
     )
+    lines = spark.createDataFrame(lines.collect(), lines.schema)
     inference.write_test_report(lines, _out(spark, out_dir, "test-report"))
     return lines
 
@@ -205,37 +207,37 @@ def hypothesis_test_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int | None = None) -> DataFrame:
     """Density histogram of mean score with automatic equal-width bins."""
-    return distributions.histogram(Tables(spark, data_dir).features(), F.col("avg_score"), bins)
+    return distributions.histogram(Tables(spark, data_dir).features(keep=True), F.col("avg_score"), bins)
 
 
 def log_clicks_histogram(spark: SparkSession, data_dir: str, bins: int | None = None) -> DataFrame:
     """Density histogram of log10(total clicks + 1)."""
-    return distributions.histogram(Tables(spark, data_dir).features(), distributions.log_clicks(), bins)
+    return distributions.histogram(Tables(spark, data_dir).features(keep=True), distributions.log_clicks(), bins)
 
 
 def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of mean score at 200 points."""
-    return distributions.kernel_density(Tables(spark, data_dir).features(), F.col("avg_score"))
+    return distributions.kernel_density(Tables(spark, data_dir).features(keep=True), F.col("avg_score"))
 
 
 def log_clicks_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of log10(total clicks + 1) at 200 points."""
-    return distributions.kernel_density(Tables(spark, data_dir).features(), distributions.log_clicks())
+    return distributions.kernel_density(Tables(spark, data_dir).features(keep=True), distributions.log_clicks())
 
 
 def score_box_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of mean score per education code."""
-    return distributions.box_stats(Tables(spark, data_dir).features(), "education_ordinal", "avg_score")
+    return distributions.box_stats(Tables(spark, data_dir).features(keep=True), "education_ordinal", "avg_score")
 
 
 def clicks_box_by_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of raw total clicks per outcome label."""
-    return distributions.box_stats(Tables(spark, data_dir).features(), "final_result", "total_clicks")
+    return distributions.box_stats(Tables(spark, data_dir).features(keep=True), "final_result", "total_clicks")
 
 
 def box_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier points of both box-plot summaries."""
-    feats = Tables(spark, data_dir).features()
+    feats = Tables(spark, data_dir).features(keep=True)
     return distributions.box_outliers(feats, "education_ordinal", "avg_score", "score_by_education").unionByName(
         distributions.box_outliers(feats, "final_result", "total_clicks", "clicks_by_result")
     )

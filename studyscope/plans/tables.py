@@ -67,13 +67,15 @@ class Tables:
     def student_vle(self) -> DataFrame:
         return self.clean("student_vle")
 
-    def features(self, keep_run: bool = False) -> DataFrame:
+    def features(self, keep_run: bool = False, keep: bool = False) -> DataFrame:
         """The per-enrolment feature table.
 
         Sums over the consolidated click table equal sums over the cleaned click rows, so the measures
-        read the cleaned rows directly and skip the consolidation shuffle.
+        read the cleaned rows directly and skip the consolidation shuffle. ``keep`` persists the table
+        for jobs that read it more than once, so the click log is scanned once.
         """
-        return features.student_features(self.student_info, self.click_rows(), self.student_assessment, keep_run)
+        df = features.student_features(self.student_info, self.click_rows(), self.student_assessment, keep_run)
+        return df.persist() if keep else df
 
     def course_features(self) -> DataFrame:
         """Per-enrolment features counted within the enrolment's own run."""

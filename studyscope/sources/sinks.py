@@ -12,6 +12,14 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def append_table(df: DataFrame, path: str, max_rows_per_file: int = 0) -> None:
+    """Add rows to the Parquet table at ``path``; ``max_rows_per_file`` bounds each written file."""
+    writer = df.write.mode("append")
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(path)
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Save a small result as one CSV file with a header, values unrounded."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)

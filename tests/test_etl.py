@@ -78,3 +78,16 @@ def test_given_tables_fail_their_checks_and_write_nothing(spark, sf001, scratch)
     assert len(rows) == 7 and not any(r["written"] for r in rows)
     export = {r["table"]: r["rows_written"] for r in jobs.export_tables_to_database(spark, sf001).collect()}
     assert set(export) == set(LOAD_ORDER) and set(export.values()) == {0}
+
+
+def test_sql_query_source_and_append_sink(spark, scratch):
+    from studyscope.sources.sinks import append_table
+    from studyscope.sources.sql import scan_sql_query
+
+    # Made-up rows for the test.
+    courses = spark.createDataFrame([("AAA", "2024B", 260), ("BBB", "2024J", 250)], "code_module string, code_presentation string, module_presentation_length int")
+    got = scan_sql_query(spark, "SELECT code_module FROM {c} WHERE module_presentation_length > 255", {"c": courses})
+    assert [r[0] for r in got.collect()] == ["AAA"]
+    append_table(courses, f"{scratch}/t")
+    append_table(courses, f"{scratch}/t", max_rows_per_file=1)
+    assert spark.read.parquet(f"{scratch}/t").count() == 4
