@@ -65,6 +65,7 @@ def test_load_assessments_refuses_weights_that_do_not_fit(spark, scratch):
 
 def test_csv_input_reads_quotes_and_missing_tokens(spark, scratch):
     path = f"{scratch}/courses_raw.csv"
+    # Made-up CSV text for the test: a quoted field with doubled quotes, a missing-value token.
     with open(path, "w", encoding="utf-8") as f:
         f.write('code_presentation,code_module,module_presentation_length\n')
         f.write('"x ""q"", y",AAA,NA\n')

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from studyscope import jobs
@@ -73,6 +75,8 @@ REFERENCE = {
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder next to the scale folders")
     job, sql = REFERENCE[name]
     actual = job(spark, data_dir).toPandas()
     expected = duck(data_dir).execute(sql).df()
