@@ -395,6 +395,12 @@ def weighted_assessment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessments.weighted_assessment_score(tables.assessments, tables.student_assessment)
 
 
+def assessment_completion_by_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of its run's assessments each enrolment submitted."""
+    tables = Tables(spark, data_dir)
+    return assessments.assessment_completion_by_enrolment(tables.student_info, tables.assessments, tables.student_assessment)
+
+
 def registration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations, withdrawals and median days per run."""
     return cohorts.registration_summary(Tables(spark, data_dir).student_registration)

@@ -63,6 +63,9 @@ REFERENCE = {
     "assessment_score_summary": (jobs.assessment_score_summary, assessments.ASSESSMENT_SCORE_SUMMARY_SQL),
     "late_submissions": (jobs.late_submissions, assessments.LATE_SUBMISSIONS_SQL),
     "weighted_assessment_score": (jobs.weighted_assessment_score, assessments.WEIGHTED_ASSESSMENT_SCORE_SQL),
+    "assessment_completion_by_enrolment": (
+        jobs.assessment_completion_by_enrolment, assessments.ASSESSMENT_COMPLETION_BY_ENROLMENT_SQL
+    ),
     "registration_summary": (jobs.registration_summary, cohorts.REGISTRATION_SUMMARY_SQL),
     "withdrawal_timing": (jobs.withdrawal_timing, cohorts.WITHDRAWAL_TIMING_SQL),
     "outcome_distribution_by_course": (jobs.outcome_distribution_by_course, cohorts.OUTCOME_DISTRIBUTION_BY_COURSE_SQL),
