@@ -123,8 +123,8 @@ def export_tables_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per enrolment: ordinals, outcome, the student's total clicks and mean score."""
-    return Tables(spark, data_dir).features()
+    """Per enrolment: ordinals, outcome, the student's total clicks and mean score; kept for reuse."""
+    return Tables(spark, data_dir).features(keep=True)
 
 
 def total_clicks_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
