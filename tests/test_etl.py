@@ -92,3 +92,17 @@ def test_sql_query_source_and_append_sink(spark, scratch):
     append_table(courses, f"{scratch}/t")
     append_table(courses, f"{scratch}/t", max_rows_per_file=1)
     assert spark.read.parquet(f"{scratch}/t").count() == 4
+
+
+def test_reload_from_csv_equals_reload_from_parquet(spark, scratch):
+    rows = clean_raw_rows()
+    raw = write_raw_tables(spark, f"{scratch}/raw", rows)
+    for name in rows:
+        spark.read.parquet(f"{raw}/{name}.parquet").write.option("header", True).csv(f"{scratch}/csv/{name}.csv")
+    etl.run_etl(spark, raw, f"{scratch}/from_parquet")
+    summary = etl.run_etl(spark, f"{scratch}/csv", f"{scratch}/from_csv", source_format="csv").collect()
+    assert all(r["written"] for r in summary)
+    for table in LOAD_ORDER:
+        a = spark.read.parquet(f"{scratch}/from_parquet/{table}")
+        b = spark.read.parquet(f"{scratch}/from_csv/{table}")
+        assert a.schema == b.schema and sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), table
