@@ -11,6 +11,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from studyscope import jobs
+from studyscope.session import apply_recommended_conf
 
 
 def available_jobs() -> dict:
@@ -30,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"studyscope {args.job}").getOrCreate()
+    apply_recommended_conf(spark)
     result = runnable[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

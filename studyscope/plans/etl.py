@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studyscope.operators import quality
 from studyscope.plans.tables import Tables
-from studyscope.schemas import CLEAN_FROM_RAW, LOAD_ORDER, RAW_SCHEMAS
+from studyscope.schemas import LOAD_ORDER, RAW_SCHEMAS
 from studyscope.session import new_work_folder
 from studyscope.sources.raw import read_raw_csv
 from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, append_jdbc, replace_table, truncate_jdbc_table
@@ -105,5 +105,3 @@ def export_tables_to_database(
         [(t, r if ok else 0) for t, r, _ in summary], "table string, rows_written bigint"
     )
 
-
-__all__ = ["run_etl", "export_tables_to_database", "checked_clean_tables", "CLEAN_FROM_RAW"]
