@@ -65,13 +65,13 @@ def test_restart_resumes_without_double_counting(spark, scratch):
     assert _current(spark, target) == _expected(spark, 5)
 
 
-def test_a_replayed_batch_replaces_its_own_output(spark, scratch):
+def test_a_replayed_batch_is_counted_once(spark, scratch):
     landing, target = f"{scratch}/landing", f"{scratch}/target"
     for i in range(3):
         _deliver(spark, landing, i)
     clicks.run_to_completion(clicks.ingest_clicks(spark, landing, target, max_files_per_trigger=1))
-    # Forget that the last batch was committed, as if the job died after writing it: the restart
-    # runs the same batch id over the same files again.
+    # Forget that the stream committed its last batch, as if the job died after publishing it: the
+    # restart runs the same batch id over the same files again, as a new attempt.
     commits = f"{target}/_checkpoint/commits"
     last = max(int(name) for name in os.listdir(commits) if name.isdigit())
     os.remove(f"{commits}/{last}")
@@ -79,6 +79,20 @@ def test_a_replayed_batch_replaces_its_own_output(spark, scratch):
         os.remove(f"{commits}/.{last}.crc")
     clicks.run_to_completion(clicks.ingest_clicks(spark, landing, target, max_files_per_trigger=1))
     assert _current(spark, target) == _expected(spark, 3)
+    attempts = os.listdir(f"{target}/batches/batch_id={last}")
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
+
+
+def test_an_unpublished_attempt_is_never_read(spark, scratch):
+    landing, target = f"{scratch}/landing", f"{scratch}/target"
+    for i in range(2):
+        _deliver(spark, landing, i)
+    clicks.run_to_completion(clicks.ingest_clicks(spark, landing, target, max_files_per_trigger=1))
+    # A half-finished attempt: data written for batch 0 again but never published.
+    spark.createDataFrame([("AAA", "2024B", 1, 10, 0, 1000)], clicks.consolidated_batch(
+        spark.createDataFrame(_delivery(0), RAW_SCHEMAS["student_vle_raw"])).schema
+    ).write.parquet(f"{target}/batches/batch_id=0/attempt=aunpublished")
+    assert _current(spark, target) == _expected(spark, 2)
 
 
 def test_compaction_keeps_the_table_and_later_batches_still_add(spark, scratch):
