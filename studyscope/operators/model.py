@@ -21,7 +21,8 @@ from studyscope.operators.features import MODEL_FEATURES, RUN
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
-BUCKET_HEX_DIGITS = 3
+ROWS_PER_BUCKET = 100_000
+MAX_BUCKET_HEX_DIGITS = 5
 FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
@@ -46,6 +47,12 @@ def train_quotas(label_counts: dict[int, int], test_fraction: float) -> dict[int
     return quotas
 
 
+def bucket_digits(n: int) -> int:
+    """Hex digits of the hash prefix that cut ``n`` rows into buckets of about 100,000 rows."""
+    digits = math.ceil(math.log(max(n, 1) / ROWS_PER_BUCKET, 16)) if n > ROWS_PER_BUCKET else 1
+    return max(1, min(MAX_BUCKET_HEX_DIGITS, digits))
+
+
 def split_hash(seed: int = SPLIT_SEED) -> F.Column:
     """Lower-case hex MD5 of ``seed|id_student|code_module|code_presentation``."""
     return F.md5(
@@ -64,19 +71,19 @@ def stratified_split(
     Identical rows share a hash, so they are counted once as a group and expanded back at the end.
     """
     cols = rows.columns
-    keyed = rows.withColumn("_h", split_hash(seed)).withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS))
     # The collapsed groups feed both the label counts and the ranking; keeping them avoids running the
     # whole feature pipeline (and its pass over the click log) twice.
-    groups = keyed.groupBy(*cols, "_h", "_b").agg(F.count(F.lit(1)).alias("_c")).persist()
-    buckets = groups.groupBy(label, "_b").agg(F.sum("_c").alias("_bc"))
-    counts = buckets.groupBy(label).agg(F.sum("_bc").alias("n")).collect()
+    groups = rows.withColumn("_h", split_hash(seed)).groupBy(*cols, "_h").agg(F.count(F.lit(1)).alias("_c")).persist()
+    counts = groups.groupBy(label).agg(F.sum("_c").alias("n")).collect()
     label_counts = {r[label]: r["n"] for r in counts}
     if not label_counts:
         return rows.withColumn("is_test", F.lit(False))
     quotas = train_quotas(label_counts, test_fraction)
     quota = F.create_map(*[x for lab, q in quotas.items() for x in (F.lit(lab), F.lit(q))])[F.col(label)]
-    # Rows before each bucket within its label: a window over at most labels * 16^digits rows, which
-    # is broadcast back after the size check that the bound implies.
+    groups = groups.withColumn("_b", F.substring("_h", 1, bucket_digits(sum(label_counts.values()))))
+    buckets = groups.groupBy(label, "_b").agg(F.sum("_c").alias("_bc"))
+    # Rows before each bucket within its label: a window over at most labels * 16^digits rows (the
+    # digits bound it), broadcast back to the groups.
     offsets = buckets.select(
         label, "_b", (F.sum("_bc").over(Window.partitionBy(label).orderBy("_b")) - F.col("_bc")).alias("_offset")
     )

@@ -65,3 +65,7 @@ def test_importances_are_a_distribution(spark, sf001, scratch):
     predictions = jobs.predict_success(spark, sf001, f"{scratch}/forest")
     assert predictions.count() == jobs.stratified_split(spark, sf001).where("is_test").count()
     assert predictions.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_bucket_digits_grow_with_the_row_count():
+    assert [model.bucket_digits(n) for n in (0, 5_000, 100_000, 2_000_000, 10**9, 10**13)] == [1, 1, 1, 2, 4, 5]
