@@ -56,9 +56,33 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(text, RAW_SCHEMAS[name])
 
 
-def read_raw_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """Read delivered Parquet files of a raw table as a stream, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+def read_raw_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
+) -> DataFrame:
+    """Read delivered files of a raw table as a stream with its declared schema.
+
+    CSV deliveries need a header that names the declared columns in order (a mismatch fails the stream
+    instead of silently shifting columns), and their missing-value tokens become null.
+    """
+    schema = RAW_SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    if source_format == "parquet":
+        return reader.parquet(landing_dir)
+    if source_format != "csv":
+        raise ValueError(f"unsupported delivery format: {source_format}")
+    rows = (
+        reader.option("header", True).option("enforceSchema", False).option("escape", '"')
+        .option("nullValue", "\u0000").option("emptyValue", "").csv(landing_dir)
+    )
+    return rows.select(
+        [
+            (F.when(~F.col(f.name).isin(CSV_NULL_TOKENS), F.col(f.name)) if f.dataType == T.StringType() else F.col(f.name)).alias(f.name)
+            for f in schema.fields
+        ]
+    )

@@ -141,3 +141,12 @@ def test_merge_inserts_new_keys_and_adds_existing_ones(spark):
     got = sorted((r["id_student"], r["sum_click"]) for r in merge_click_batch(target, delta).collect())
     assert got == [(1, 9), (2, 1), (3, 2)]
 
+
+
+def test_csv_deliveries_load_like_parquet_ones(spark, scratch):
+    landing, target = f"{scratch}/landing", f"{scratch}/target"
+    for i in range(3):
+        df = spark.createDataFrame(_delivery(i), RAW_SCHEMAS["student_vle_raw"]).coalesce(1)
+        df.write.option("header", True).csv(f"{landing}/delivery={i:03d}")
+    clicks.run_to_completion(clicks.ingest_clicks(spark, landing, target, max_files_per_trigger=1, source_format="csv"))
+    assert _current(spark, target) == _expected(spark, 3)
