@@ -136,8 +136,17 @@ def forest_estimator(
 
 
 def train_forest(train_rows: DataFrame, **settings) -> PipelineModel:
-    """Fit the forest on labelled training rows."""
-    return forest_estimator(**settings).fit(train_rows.withColumn("label", F.col("label").cast("double")))
+    """Fit the forest on labelled training rows.
+
+    Every tree level is one pass with a task per input partition, so the input is narrowed (without a
+    shuffle) to at most the cluster's default parallelism; a small training set then does not pay for
+    hundreds of near-empty tasks per level, and a large one still uses every core.
+    """
+    rows = train_rows.withColumn("label", F.col("label").cast("double"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores:
+        rows = rows.coalesce(cores)
+    return forest_estimator(**settings).fit(rows)
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
