@@ -7,6 +7,8 @@ executor does not send the job back to the raw click files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +59,16 @@ def checked_clean_tables(spark: SparkSession, tables: Tables) -> tuple[dict[str,
         .unionByName(quality.column_domain_violations(raw).select("table", F.col("n_bad").alias("n")))
         .groupBy("table")
         .agg(F.sum("n").alias("n"))
-        .collect()
+        .select("table", F.lit("violations").alias("measure"), "n")
+    )
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [clean[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table"), F.lit("rows").alias("measure"), "n")
+         for t in LOAD_ORDER],
     )
-    per_table = {r["table"]: int(r["n"]) for r in violations}
-    summary = [(t, clean[t].count(), per_table.get(t, 0)) for t in LOAD_ORDER]
+    # One action runs every check and every row count.
+    measured = {(r["table"], r["measure"]): int(r["n"]) for r in counts.unionByName(violations).collect()}
+    summary = [(t, measured[(t, "rows")], measured.get((t, "violations"), 0)) for t in LOAD_ORDER]
     return clean, summary
 
 
