@@ -28,7 +28,7 @@ from studyscope.plans import analysis, etl
 from studyscope.plans.tables import Tables
 from studyscope.schemas import RAW_SCHEMAS
 from studyscope.session import new_work_folder
-from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, write_single_csv
+from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, publish_table, write_single_csv
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -36,13 +36,8 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def _load(spark: SparkSession, df: DataFrame, out_dir: str | None, table: str, max_rows_per_file: int = 0) -> DataFrame:
-    """Replace a clean table with ``df`` and return what was written."""
-    path = _out(spark, out_dir, table)
-    writer = df.write.mode("overwrite")
-    if max_rows_per_file:
-        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    """Replace a clean table with ``df`` (by publishing a new version) and return what was written."""
+    return spark.read.parquet(publish_table(df, _out(spark, out_dir, table), max_rows_per_file))
 
 
 # Loads of the clean tables ------------------------------------------------------------------------
@@ -264,17 +259,15 @@ def train_success_forest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit the 100-tree forest on the training rows, save it, and report feature importances."""
     split = _split(spark, data_dir).persist()
     fitted = model.train_forest(split.where(~F.col("is_test")))
-    fitted.write().overwrite().save(_out(spark, out_dir, "success-forest"))
+    model.save_model(fitted, _out(spark, out_dir, "success-forest"))
     split.unpersist()
     return model.feature_importances(spark, fitted)
 
 
 def predict_success(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predictions of the forest (fitted here, or loaded from ``model_dir``) for every held-out row."""
-    from pyspark.ml import PipelineModel
-
+    """Predictions of the forest (fitted here, or the latest saved in ``model_dir``) for every held-out row."""
     split = _split(spark, data_dir).persist()
-    fitted = PipelineModel.load(model_dir) if model_dir else model.train_forest(split.where(~F.col("is_test")))
+    fitted = model.load_model(spark, model_dir) if model_dir else model.train_forest(split.where(~F.col("is_test")))
     return model.predict_success(fitted, split.where(F.col("is_test")))
 
 

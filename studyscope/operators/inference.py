@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studyscope.functions.formatting import fixed_decimals, shortest_repr
 from studyscope.functions.stats import f_upper_tail, t_two_sided
+from studyscope.sources.sinks import new_version_id
 
 REPORT_TITLE = "Hypothesis test results (APA style):"
 
@@ -96,7 +97,9 @@ def test_report_lines(anova: DataFrame, welch: DataFrame) -> DataFrame:
     return a.unionByName(w)
 
 
-def write_test_report(lines: DataFrame, path: str) -> None:
-    """Save a title line and the report lines, in order, as one text file."""
+def write_test_report(lines: DataFrame, folder: str) -> str:
+    """Save a title line and the report lines, in order, as one text file in a fresh folder; returns it."""
+    path = f"{folder.rstrip('/')}/{new_version_id()}"
     title = lines.sparkSession.range(1).select(F.lit(0).alias("line_no"), F.lit(REPORT_TITLE).alias("line"))
-    title.unionByName(lines).orderBy("line_no").coalesce(1).select("line").write.mode("overwrite").text(path)
+    title.unionByName(lines).orderBy("line_no").coalesce(1).select("line").write.text(path)
+    return path

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.features import MODEL_FEATURES, RUN
+from studyscope.sources.sinks import append_log_entry, new_version_id, published_path
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
@@ -149,6 +150,21 @@ def train_forest(train_rows: DataFrame, **settings) -> PipelineModel:
     return forest_estimator(**settings).fit(rows)
 
 
+def save_model(fitted: PipelineModel, folder: str) -> str:
+    """Save the fitted model as a new published version under ``folder``; returns its path."""
+    folder = folder.rstrip("/")
+    version = new_version_id()
+    path = f"{folder}/versions/version={version}"
+    fitted.write().save(path)
+    append_log_entry(SparkSession.getActiveSession(), f"{folder}/published", 0, version)
+    return path
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The latest model published under ``folder``."""
+    return PipelineModel.load(published_path(spark, folder))
+
+
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per feature with its mean impurity-decrease share (non-negative, summing to 1)."""
     values = model.stages[-1].featureImportances.toArray().tolist()

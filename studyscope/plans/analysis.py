@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studyscope.operators import describe, distributions, features, inference, model
 from studyscope.plans.tables import Tables
-from studyscope.sources.sinks import replace_table, write_single_csv
+from studyscope.sources.sinks import publish_table, write_single_csv
 
 
 def evaluate_success_model(split: DataFrame, model_dir: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def evaluate_success_model(split: DataFrame, model_dir: str | None = None) -> Da
     split = split.persist()
     fitted = model.train_forest(split.where(~F.col("is_test")))
     if model_dir:
-        fitted.write().overwrite().save(model_dir)
+        model.save_model(fitted, model_dir)
     predictions = model.predict_success(fitted, split.where(F.col("is_test")))
     return model.confusion_matrix(predictions)
 
@@ -29,8 +29,7 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every result of the analysis under ``out_dir``; one row per output with its row count."""
     out = out_dir.rstrip("/")
     tables = Tables(spark, data_dir)
-    replace_table(tables.features(keep_run=True), f"{out}/features")
-    feats_with_run = spark.read.parquet(f"{out}/features")
+    feats_with_run = spark.read.parquet(publish_table(tables.features(keep_run=True), f"{out}/features"))
     feats = feats_with_run.drop("code_module", "code_presentation")
 
     summary = describe.describe_metrics(feats)
@@ -62,6 +61,6 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     }
     written = []
     for name, df in results.items():
-        replace_table(df, f"{out}/{name}")
-        written.append((name, spark.read.parquet(f"{out}/{name}").count(), f"{out}/{name}"))
+        path = publish_table(df, f"{out}/{name}")
+        written.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(written, "output string, rows bigint, path string")

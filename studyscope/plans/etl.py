@@ -17,7 +17,7 @@ from studyscope.plans.tables import Tables
 from studyscope.schemas import LOAD_ORDER, RAW_SCHEMAS
 from studyscope.session import new_work_folder
 from studyscope.sources.raw import read_raw_csv
-from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, append_jdbc, replace_table, truncate_jdbc_table
+from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, append_jdbc, publish_table, truncate_jdbc_table
 
 SUMMARY_SCHEMA = "table string, rows bigint, violations bigint, written boolean"
 
@@ -76,13 +76,14 @@ def run_etl(spark: SparkSession, raw_dir: str, target_dir: str, source_format: s
     """Clean, check and, only when every check passes, replace all seven tables under ``target_dir``.
 
     One row per clean table: rows, violations, and whether it was written. Tables are replaced whole,
-    parents first, so a rerun leaves identical tables.
+    parents first, by publishing a new version of each (read them with ``sources.sinks.read_table``), so
+    a rerun leaves identical tables and nothing earlier is deleted.
     """
     clean, summary = checked_clean_tables(spark, open_tables(spark, raw_dir, source_format))
     ok = all(v == 0 for _, _, v in summary)
     if ok:
         for table in LOAD_ORDER:
-            replace_table(clean[table], f"{target_dir.rstrip('/')}/{table}")
+            publish_table(clean[table], f"{target_dir.rstrip('/')}/{table}")
     return spark.createDataFrame([(t, r, v, ok) for t, r, v in summary], SUMMARY_SCHEMA)
 
 

@@ -1,28 +1,87 @@
-"""Writers for clean tables, summary files and relational databases."""
+"""Writers for clean tables, summary files and relational databases.
+
+Tables are replaced by publication, never by deletion: each write goes to a fresh version folder,
+``<table>/versions/version=<id>``, and only then is one row appended to ``<table>/published``. Readers take
+the latest published version, so a replaced table is replaced whole, a reader never sees a half-written
+version, and no earlier file is removed. Reports are written the same way into fresh folders.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUBMISSION_BATCH_ROWS = 50_000
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` whole; earlier content never survives."""
-    df.write.mode("overwrite").parquet(path)
+def new_version_id() -> str:
+    """A unique, time-ordered version name."""
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def append_log_entry(spark: SparkSession, log: str, number: int, attempt: str) -> None:
+    """Append one (number, attempt, time) row to a publication log; written after the data it names."""
+    spark.range(1).select(
+        F.lit(number).cast("bigint").alias("number"),
+        F.lit(attempt).alias("attempt"),
+        F.current_timestamp().alias("published_at"),
+    ).write.mode("append").parquet(log)
+
+
+def latest_log_entries(spark: SparkSession, log: str) -> DataFrame | None:
+    """The latest published attempt per number (one small row each), or None before the first entry."""
+    try:
+        entries = spark.read.parquet(log)
+    except AnalysisException:
+        return None
+    return entries.groupBy("number").agg(F.max_by("attempt", "published_at").alias("attempt"))
+
+
+def publish_table(df: DataFrame, table_dir: str, max_rows_per_file: int = 0) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir`` and publish it; returns its folder."""
+    table_dir = table_dir.rstrip("/")
+    version = new_version_id()
+    path = f"{table_dir}/versions/version={version}"
+    writer = df.write
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(path)
+    append_log_entry(df.sparkSession, f"{table_dir}/published", 0, version)
+    return path
+
+
+def published_path(spark: SparkSession, table_dir: str) -> str:
+    """Folder of the latest published version of a table (a plain Parquet dataset)."""
+    table_dir = table_dir.rstrip("/")
+    latest = latest_log_entries(spark, f"{table_dir}/published")
+    row = latest.first() if latest is not None else None
+    if row is None:
+        raise FileNotFoundError(f"no published version of the table at {table_dir}")
+    return f"{table_dir}/versions/version={row['attempt']}"
+
+
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest published version of a table."""
+    return spark.read.parquet(published_path(spark, table_dir))
 
 
 def append_table(df: DataFrame, path: str, max_rows_per_file: int = 0) -> None:
-    """Add rows to the Parquet table at ``path``; ``max_rows_per_file`` bounds each written file."""
+    """Add rows to the Parquet dataset at ``path``; ``max_rows_per_file`` bounds each written file."""
     writer = df.write.mode("append")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Save a small result as one CSV file with a header, values unrounded."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def write_single_csv(df: DataFrame, folder: str) -> str:
+    """Save a small result as one CSV file with a header, values unrounded, in a fresh folder; returns it."""
+    path = f"{folder.rstrip('/')}/{new_version_id()}"
+    df.coalesce(1).write.option("header", True).csv(path)
+    return path
 
 
 def truncate_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:

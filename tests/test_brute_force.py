@@ -47,7 +47,7 @@ def test_report_lines_format_the_test_results(spark, sf001, scratch):
         f"ANOVA F({anova['df_between']}, {anova['df_within']}) = {anova['f']:.2f}, p = {anova['p']!r}",
         f"T-Test t({welch['df_welch']:.0f}) = {welch['t']:.2f}, p = {welch['p']!r}",
     ]
-    text = open(glob.glob(f"{scratch}/report/part-*")[0]).read().splitlines()
+    text = open(glob.glob(f"{scratch}/report/*/part-*")[0]).read().splitlines()
     assert len(text) == 3 and text[1:] == lines
 
 
@@ -66,7 +66,7 @@ def test_histograms_match_numpy(spark, sf001, feats, job, values):
 
 def test_describe_metrics_file_holds_the_unrounded_rows(spark, sf001, scratch):
     rows = jobs.describe_metrics(spark, sf001, f"{scratch}/summary").collect()
-    lines = open(glob.glob(f"{scratch}/summary/part-*.csv")[0]).read().splitlines()
+    lines = open(glob.glob(f"{scratch}/summary/*/part-*.csv")[0]).read().splitlines()
     assert lines[0] == "statistic,total_clicks,avg_score" and len(lines) == 6
     assert {line.split(",")[0]: float(line.split(",")[1]) for line in lines[1:]} == {
         r["statistic"]: r["total_clicks"] for r in rows
