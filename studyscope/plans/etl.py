@@ -42,21 +42,25 @@ def open_tables(spark: SparkSession, raw_dir: str, source_format: str = "parquet
 def checked_clean_tables(spark: SparkSession, tables: Tables) -> tuple[dict[str, DataFrame], list[tuple]]:
     """Clean all seven tables and run the key, reference and domain checks on the whole input.
 
-    The consolidated click table is written once to a staging folder under the shared folder and read
-    back, so the checks, the row count and the final write share one consolidation and the lineage back
-    to the raw log is cut. Integers outside the int range are counted by the domain check instead of
-    failing the consolidation. Returns the clean tables and one (table, rows, violations) tuple per
+    The raw click log is scanned once: its consolidation also counts each key's domain violations, and
+    the result is staged under the shared folder, so the checks, the row count and the final write share
+    it and the lineage back to the raw log is cut. Integers outside the int range are counted by the
+    domain check instead of failing the load. Returns the clean tables and one (table, rows, violations) tuple per
     table, in load order.
     """
     raw = {name: tables.raw(name) for name in RAW_SCHEMAS}
-    clean = {table: tables.clean(table, strict=False) for table in LOAD_ORDER}
+    clean = {table: tables.clean(table, strict=False) for table in LOAD_ORDER if table != "student_vle"}
     staged = new_work_folder(spark, "staged-student-vle")
-    clean["student_vle"].write.parquet(staged)
-    clean["student_vle"] = spark.read.parquet(staged)
+    quality.consolidate_clicks_with_domain_counts(raw["student_vle_raw"]).write.parquet(staged)
+    counted = spark.read.parquet(staged)
+    clean["student_vle"] = quality.clicks_from_counted(counted)
+    domains = quality.column_domain_violations(raw, skip={"student_vle"}).unionByName(
+        quality.click_domain_violations(counted)
+    )
     violations = (
         quality.primary_key_violations(clean, unique_by_construction={"student_vle"}).select("table", "n")
         .unionByName(quality.foreign_key_orphans(clean).select(F.col("child").alias("table"), "n"))
-        .unionByName(quality.column_domain_violations(raw).select("table", F.col("n_bad").alias("n")))
+        .unionByName(domains.select("table", F.col("n_bad").alias("n")))
         .groupBy("table")
         .agg(F.sum("n").alias("n"))
         .select("table", F.lit("violations").alias("measure"), "n")

@@ -107,3 +107,31 @@ def test_reload_from_csv_equals_reload_from_parquet(spark, scratch):
         a = read_table(spark, f"{scratch}/from_parquet/{table}")
         b = read_table(spark, f"{scratch}/from_csv/{table}")
         assert a.schema == b.schema and sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), table
+
+
+def test_click_domain_violations_count_rows_the_load_drops(spark, scratch):
+    rows = clean_raw_rows()
+    t0 = rows["student_vle_raw"][0][-1]
+    rows["student_vle_raw"] += [
+        ("AAAAAAAAAAAA", "2024B", None, 1, "1", "1", 3, t0),  # too long, and dropped for its null student
+        ("AAA", "2024B", 100, 1, "1", "3000000000", 3, t0),  # clicks outside the int range
+    ]
+    raw = write_raw_tables(spark, f"{scratch}/raw", rows)
+    domains = {(r["table"], r["column"]): r["n_bad"] for r in jobs.column_domain_violations(spark, raw).collect()}
+    assert domains == {("student_vle", "code_module"): 1, ("student_vle", "sum_click"): 1}
+    summary = {r["table"]: r for r in etl.run_etl(spark, raw, f"{scratch}/clean").collect()}
+    assert summary["student_vle"]["violations"] == 2 and not summary["student_vle"]["written"]
+    assert summary["student_vle"]["rows"] == 5
+
+
+def test_reload_counts_equal_the_standalone_checks(spark, sf001, scratch):
+    expected = {}
+    for r in jobs.primary_key_violations(spark, sf001).collect():
+        expected[r["table"]] = expected.get(r["table"], 0) + r["n"]
+    for r in jobs.foreign_key_orphans(spark, sf001).collect():
+        expected[r["child"]] = expected.get(r["child"], 0) + r["n"]
+    for r in jobs.column_domain_violations(spark, sf001).collect():
+        expected[r["table"]] = expected.get(r["table"], 0) + r["n_bad"]
+    summary = {r["table"]: r for r in jobs.run_etl(spark, sf001, f"{scratch}/clean").collect()}
+    assert {t: r["violations"] for t, r in summary.items() if r["violations"]} == expected
+    assert summary["student_vle"]["rows"] == jobs.load_student_vle(spark, sf001).count()
