@@ -123,3 +123,11 @@ def test_box_statistics_match_the_worked_example(spark):
     assert (r["n"], r["q1"], r["median"], r["q3"], r["lo"], r["hi"], r["n_outliers"]) == (6, 2.25, 3.5, 8.5, 1.0, 10.0, 1)
     out = distributions.box_outliers(df, "grp", "v", "chart").collect()
     assert [(o["group_value"], o["value"]) for o in out] == [("g", 50.0)]
+
+
+def test_filter_cohort_keeps_equal_rows_only(spark):
+    from studyscope.operators.cohorts import filter_cohort
+
+    df = spark.createDataFrame([("Pass", 1), ("pass", 2), (None, 3), ("Pass", 4)], "r string, v int")
+    assert sorted(r["v"] for r in filter_cohort(df, "r", "Pass").collect()) == [1, 4]
+    assert filter_cohort(df, "r", None).count() == 0
