@@ -24,6 +24,7 @@ from studyscope.operators import (
     model,
     quality,
 )
+from studyscope.operators.joins import join_small
 from studyscope.plans import analysis, etl
 from studyscope.plans.tables import Tables
 from studyscope.schemas import RAW_SCHEMAS
@@ -295,8 +296,17 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Child key values with no parent row."""
-    return quality.foreign_key_orphans(_clean_all(spark, data_dir))
+    """Child key values with no parent row.
+
+    Only click rows whose resource is missing from the catalogue can be orphans, so the anti join runs
+    on the cleaned rows (catalogue broadcast after a size check) and only those rows are consolidated,
+    instead of consolidating the whole click log first. The counts are the same.
+    """
+    tables = Tables(spark, data_dir)
+    clean = _clean_all(spark, data_dir)
+    sites = tables.vle.select("id_site").distinct()
+    clean["student_vle"] = cleaning.consolidate_clicks(join_small(tables.click_rows(), sites, "id_site", "left_anti"))
+    return quality.foreign_key_orphans(clean)
 
 
 def column_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,9 +330,16 @@ def dropped_click_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_student_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Submissions and clicks of students without an enrolment row."""
+    """Submissions and clicks of students without an enrolment row.
+
+    The orphan ids are found from distinct student ids first; only their click rows are consolidated.
+    """
     tables = Tables(spark, data_dir)
-    return quality.orphan_student_facts(tables.raw("student_info_raw"), tables.student_assessment, tables.student_vle)
+    enrolled = tables.raw("student_info_raw").where(F.col("id_student").isNotNull()).select("id_student").distinct()
+    rows = tables.click_rows()
+    orphan_ids = rows.select("id_student").distinct().join(enrolled, "id_student", "left_anti")
+    orphan_clicks = cleaning.consolidate_clicks(join_small(rows, orphan_ids, "id_student", "left_semi"))
+    return quality.orphan_student_facts(tables.raw("student_info_raw"), tables.student_assessment, orphan_clicks)
 
 
 def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
