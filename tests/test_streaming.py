@@ -150,3 +150,19 @@ def test_csv_deliveries_load_like_parquet_ones(spark, scratch):
         df.write.option("header", True).csv(f"{landing}/delivery={i:03d}")
     clicks.run_to_completion(clicks.ingest_clicks(spark, landing, target, max_files_per_trigger=1, source_format="csv"))
     assert _current(spark, target) == _expected(spark, 3)
+
+
+def test_view_compaction_keeps_every_view(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(3):
+        _deliver(spark, landing, i)
+    for partial, view, measures in [
+        (clicks.student_partial, clicks.clicks_per_student_view, clicks.STUDENT_MEASURES),
+        (clicks.course_day_partial, clicks.course_day_activity_view, clicks.COURSE_DAY_MEASURES),
+        (clicks.load_volume_partial, clicks.load_volume_hourly_view, clicks.LOAD_VOLUME_MEASURES),
+    ]:
+        target = f"{scratch}/{partial.__name__}"
+        clicks.run_to_completion(clicks.run_incremental(spark, landing, target, partial, 1))
+        before = sorted(map(tuple, view(spark, target).collect()))
+        assert clicks.compact_partials(spark, target, measures) == 2
+        assert sorted(map(tuple, view(spark, target).collect())) == before
