@@ -166,3 +166,17 @@ def test_view_compaction_keeps_every_view(spark, scratch):
         before = sorted(map(tuple, view(spark, target).collect()))
         assert clicks.compact_partials(spark, target, measures) == 2
         assert sorted(map(tuple, view(spark, target).collect())) == before
+
+
+def test_late_arrival_view_survives_compaction(spark, scratch):
+    landing, target = f"{scratch}/landing", f"{scratch}/late"
+    for i in range(3):
+        _deliver(spark, landing, i)
+    # Made-up course runs for the test.
+    courses = spark.createDataFrame([("AAA", "2024B", 260), ("BBB", "2024J", 250)],
+                                    "code_module string, code_presentation string, module_presentation_length int")
+    clicks.run_to_completion(clicks.run_incremental(spark, landing, target, clicks.late_arrival_partial(courses), 1))
+    before = sorted(map(tuple, clicks.late_arrivals_view(spark, target).collect()))
+    assert sum(r[3] for r in before) == 15 and any(r[4] > 0 for r in before)
+    clicks.compact_partials(spark, target, clicks.LATE_ARRIVAL_MEASURES)
+    assert sorted(map(tuple, clicks.late_arrivals_view(spark, target).collect())) == before
