@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyscope.operators.joins import join_small
 from studyscope.session import new_work_folder
 
 #: White space between words: space and the control characters from tab to carriage return.
@@ -76,12 +77,12 @@ def repeated_word_count(windows: Column, size: int = WINDOW) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(F.lit(0).cast("long"))
 
 
-def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Each row packed as ``row``, with its language, the plain measures and the two histograms."""
+def measure(docs: DataFrame, carried: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The ``carried`` columns of each row packed as ``row``, with its language, plain measures and histograms."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     words = F.col("words")
     split = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*carried).alias("row"),
         F.col(lang_col).cast("string").alias("lang"),
         F.array_remove(F.split(text, WORD_BREAK), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]")).alias("lines"),
@@ -129,14 +130,14 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, t: s + t) / 2, F.lit(0.0)))
 
 
-def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Each input row, packed as ``row``, with a struct ``quality`` of its measures, distances and verdict.
+def judge(docs: DataFrame, carried: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The ``carried`` columns of each row, packed as ``row``, with a struct ``quality``: measures and verdict.
 
     The measured rows are written once to the shared folder, so that the texts aren't measured again when
-    they meet the language references.
+    they meet the language references; carry no more columns than are needed.
     """
     spark = docs.sparkSession
-    measured = measure(docs, text_col, lang_col).withColumns({
+    measured = measure(docs, carried, text_col, lang_col).withColumns({
         "characters": shares(F.col("characters"), F.aggregate("characters", F.lit(0.0), lambda s, n: s + n)),
         "vocabulary": shares(F.col("vocabulary"), F.col("n_words")),
         "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
@@ -151,7 +152,8 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
         .alias("usual_characters"),
         F.array(*[F.avg(F.col("vocabulary")[k]) for k in range(len(COMMON_WORDS) + 1)]).alias("usual_vocabulary"),
     )
-    compared = measured.join(references, F.col("lang").eqNullSafe(F.col("of_lang")), "left").withColumns({
+    same_language = F.col("lang").eqNullSafe(F.col("of_lang"))
+    compared = join_small(measured, references, same_language, "left").withColumns({
         "character_distance": jensen_shannon(F.col("characters"), F.col("usual_characters")),
         "word_distance": jensen_shannon(F.col("vocabulary"), F.col("usual_vocabulary")),
     })
@@ -167,11 +169,10 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Da
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows that pass, with their own columns."""
-    return judge(docs).where("quality.kept").select("row.*")
+    return judge(docs, docs.columns).where("quality.kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, distances and verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    judged = judge(docs.select("doc_id", "lang", "text"))
-    return judged.select("row.doc_id", "quality.*")
+    return judge(docs, ["doc_id"]).select("row.doc_id", "quality.*")

@@ -35,7 +35,7 @@ def test_measures_equal_a_plain_count(spark):
         " ".join(rng.choice("ab") for _ in range(400)), prose(rng, 20_000),
     ]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    for r in quality.judge(docs).collect():
+    for r in quality.judge(docs, docs.columns).collect():
         q = r.quality
         assert (q.n_words, q.word_chars, q.n_symbols, q.n_dup_lines, q.n_repeat_words) == plain_measures(r.row.text)
         assert q.base_failed == (q.n_words < 20 or 100 * q.n_repeat_words > 30 * q.n_words)
@@ -58,4 +58,4 @@ def test_prose_stays_and_shouting_symbols_and_menus_go(spark):
 
 
 def test_empty_table(spark):
-    assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+    assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string"), ["doc_id"]).count() == 0
