@@ -8,6 +8,7 @@ Spark then groups those rows by range. The number of ranges follows ``spark.sql.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,24 +38,47 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
+@dataclass
+class Words:
+    """Where the words (runs of bytes without white space) of several texts stand."""
+
+    #: The texts with a space around each, and where each text starts in it, with the end appended.
+    data: np.ndarray
+    text_starts: np.ndarray
+    #: First byte and end of each word in ``data``.
+    starts: np.ndarray
+    ends: np.ndarray
+    #: Number of each text's first word, with the end appended.
+    bounds: np.ndarray
+
+
 class WordHasher:
-    """Hashes of the words (runs of bytes without white space) of many texts at once."""
+    """Hashes of the words of many texts at once."""
 
     def __init__(self):
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The word hashes of all texts in order, and where each text's words begin, with the end appended."""
+    def locate(self, texts: Sequence[bytes]) -> Words:
+        """Find all words."""
         data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-        if len(data) > len(self.up):
-            self.up, self.down = powers(BASE, 2 * len(data)), powers(INVERSE, 2 * len(data))
         solid = SOLID[data]
         edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
         starts, ends = edges[0::2], edges[1::2]
-        sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)])
-        words = mix((sums[ends - 1] - sums[starts - 1]) * self.down[starts])
         text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        return words, np.searchsorted(starts, text_starts)
+        return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+
+    def hashes(self, words: Words) -> np.ndarray:
+        """A 64-bit hash of each word, in order."""
+        data = words.data
+        if len(data) > len(self.up):
+            self.up, self.down = powers(BASE, 2 * len(data)), powers(INVERSE, 2 * len(data))
+        sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)])
+        return mix((sums[words.ends - 1] - sums[words.starts - 1]) * self.down[words.starts])
+
+    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The word hashes of all texts in order, and the number of each text's first word, with the end appended."""
+        words = self.locate(texts)
+        return self.hashes(words), words.bounds
 
 
 def slices(texts: Sequence[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
