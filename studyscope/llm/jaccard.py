@@ -163,7 +163,7 @@ def cell_links(docs: DataFrame, n: int, similarity: str, text_col: str) -> DataF
             pair = hashing.mix(hashing.mix(a.astype(np.uint64)) + b.astype(np.uint64))
             cells, owners = np.concatenate([cells, pair, pair]), np.concatenate([pivots, a, b])
             order = np.argsort(cells)
-            yield hashing.packed_by_range(cells[order], [owners[order]], n_ranges)
+            yield hashing.packed_by_range(cells[order], [cells[order], owners[order]], n_ranges)
 
     def met(table):
         return pa.Table.from_pandas(pivot_links(*hashing.unpacked(table, [np.uint64, np.int64]))[2], preserve_index=False)

@@ -1,15 +1,15 @@
-"""Language-model scores from a probabilistic suffix tree over the characters of words.
+"""Language-model scores from a probabilistic suffix tree with word and character contexts.
 
-The tree holds variable-length contexts: the last characters before a symbol, at most back to the start of the
-word. A context stays only if its next-symbol distribution diverges from that of its longest suffix by more
-than chance explains. Distributions are smoothed toward the shorter context's, and a symbol is scored in the
-state of the longest suffix that the tree holds. The log-probability of a text is that of its words (each
-closed by a space) and of its end.
+The symbols are words, and the tree's contexts have variable length. After a word that changes what follows, the
+next word is scored in that word's state; elsewhere in the state of the empty context. A state stays in the tree
+only if its next-symbol distribution diverges from that of its suffix by more than chance explains. Words that the
+training texts hardly have are spelled out: the same kind of tree over characters, with contexts of up to ``ORDER``
+of them, smooths the word distribution. The log-probability of a text is that of its words and of its end.
 
-Learning and scoring each read the texts once. Counts of words and of character sequences are summed by hash range
-over all training texts. Sequences and words that make up a fixed share of the corpus, of which there can
-only be a bounded number, go to every task; all other words are looked up by hash range, so the vocabulary
-may grow without bound. Words are identified by 64-bit hashes.
+Learning reads the texts twice and scoring once. All counts are sums over all training texts, by hash range. What
+makes up a fixed share of the corpus, of which there can only be a bounded number, goes to every task; all other
+words are looked up by hash range, so the vocabulary may grow without bound. Words are identified by 64-bit
+hashes.
 
 Results for odd input: words are split at white space and A-Z is lower-cased; a null text counts as empty and has
 only its end; repeated rows are scored alike, each on its own row, and count as often in learning; without any
@@ -32,11 +32,12 @@ from studyscope.session import new_work_folder
 #: Longest context, in bytes.
 ORDER = 5
 
-#: Character sequences below this share of the training text are left to shorter contexts.
-MIN_SEQUENCE_SHARE = 2e-6
-
-#: Words from this share of all training tokens on are known to every task.
-COMMON_WORD_SHARE = 1e-6
+#: Shares of the corpus from which on things are known to every task: words (of all words), words that can be a
+#: context or follow one, pairs of them, and character sequences (of all text).
+COMMON_WORD_SHARE = 5e-7
+FREQUENT_WORD_SHARE = 1e-5
+PAIR_SHARE = 1e-6
+SEQUENCE_SHARE = 2e-6
 
 #: Weight of the shorter context's estimate, in observations.
 SMOOTHING = 5.0
@@ -127,6 +128,48 @@ class SuffixTree:
         return total
 
 
+class WordModel:
+    """Probabilities of words: after frequent words that change them, and otherwise alone."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, n_words: int, n_once: int, n_texts: int):
+        self.words, self.counts = words, counts
+        self.n_words, self.n_new, self.n_texts = n_words, max(n_once, 1), n_texts
+        self.end = min(max(n_texts / max(n_words + n_texts, 1), 1e-9), 0.5)
+        self.frequent = np.flatnonzero(counts >= FREQUENT_WORD_SHARE * n_words)
+        self.pairs = self.pair_scores = np.empty(0)
+        self.escape = np.zeros(len(self.frequent))
+        self.is_state = np.zeros(len(self.frequent), dtype=bool)
+
+    def alone(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Log-probability of words with these counts, smoothed by their spelling's."""
+        return np.log10((counts + self.n_new * 10**spelled) / (self.n_words + self.n_new))
+
+    def find(self, hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Where each hash stands in a sorted array, -1 where it doesn't."""
+        if not len(among):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(among, hashes), len(among) - 1)
+        return np.where(among[at] == hashes, at, -1)
+
+    def add_contexts(self, pairs: np.ndarray, seen: np.ndarray) -> None:
+        """Keep the states of words after which the given pairs (context in the upper half) make a difference."""
+        context, word = (pairs >> np.uint64(32)).astype(int), (pairs & np.uint64(2**32 - 1)).astype(int)
+        counts, size = self.counts[self.frequent], len(self.frequent)
+        alone = counts[word] / (self.n_words + self.n_new)
+        after = seen / (counts[context] + SMOOTHING)
+
+        def summed_by_context(values: np.ndarray) -> np.ndarray:
+            return np.bincount(context, values, size)
+
+        rest = np.maximum(1 - summed_by_context(after), 1e-9) / np.maximum(1 - summed_by_context(alone), 1e-9)
+        others = np.maximum(counts - summed_by_context(seen), 0)
+        divergence = summed_by_context(seen * np.log(after / alone)) + others * np.log(rest)
+        self.is_state = divergence >= MIN_DIVERGENCE
+        self.escape = np.where(self.is_state, np.log10(rest), 0.0)
+        kept = self.is_state[context]
+        self.pairs, self.pair_scores = pairs[kept], np.log10(after[kept])
+
+
 class Vocabulary:
     """The distinct words of a block of texts."""
 
@@ -151,46 +194,66 @@ class Vocabulary:
             self.words = []
 
 
-def learn(texts: DataFrame, folder: str) -> dict:
-    """Count words and sequences of the ``text`` column; the word counts by hash range are written to ``folder``."""
+def frequent_pairs(found: Vocabulary, frequent: np.ndarray, model: WordModel) -> tuple[np.ndarray, np.ndarray]:
+    """For each word but the first of the block: the number of the frequent word before it in its text, and its own."""
+    number = model.find(found.hashes, frequent)[found.numbers]
+    before = number[:-1].copy()
+    begins = np.cumsum(found.n_words)[:-1] - 1  # a text's first word follows nothing
+    before[begins[(begins >= 0) & (begins < len(before))]] = -1
+    return before, number[1:]
+
+
+def learn(texts: DataFrame, folder: str) -> tuple[WordModel, SuffixTree, int]:
+    """The models of the ``text`` column and its number of distinct words.
+
+    The word counts by hash range are written to ``folder``.
+    """
     spark = texts.sparkSession
     n_ranges = hashing.range_count(spark)
     size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("texts")).first()
-    least_count = MIN_SEQUENCE_SHARE * (size["bytes"] or 0)
+    least_sequence = SEQUENCE_SHARE * (size["bytes"] or 0) / 10  # counted once per block and distinct word
+
+    def packed(keys: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        order = np.argsort(keys)
+        return hashing.packed_by_range(keys[order], [column[order] for column in columns], n_ranges)
 
     def counted(batches):
         hasher = hashing.WordHasher()
         for batch in batches:
             found = Vocabulary(batch.column(0).to_pylist(), hasher)
-            weights = np.repeat(found.counts, [len(word) + 1 for word in found.words])
-            codes, counts = by_length(sequences(found.words), weights) if found.words else (found.hashes, found.counts)
-            keys = np.concatenate([found.hashes, hashing.mix(codes)])
-            order = np.argsort(keys)
-            codes = np.concatenate([np.zeros(len(found.hashes), np.uint64), codes])
-            counts = np.concatenate([found.counts, counts])
-            yield hashing.packed_by_range(keys[order], [codes[order], counts[order].astype(np.int32)], n_ranges)
+            if found.words:
+                codes = sequences(found.words)
+                codes, counts = by_length(codes, np.ones(len(codes), dtype=np.int64))
+                yield packed(np.concatenate([found.hashes, hashing.mix(codes)]), [
+                    np.concatenate([found.hashes, codes]), np.concatenate([found.counts, counts]).astype(np.int32),
+                    np.arange(len(found.hashes) + len(codes)) < len(found.hashes),
+                ])
 
     def added(table):
-        keys, codes, counts = hashing.unpacked(table, [np.uint64, np.uint64, np.int32])
-        word, counts = codes == 0, counts.astype(np.int64)
-        words, word_counts = summed(keys[word], counts[word])
-        codes, code_counts = summed(codes[~word], counts[~word])
-        frequent = code_counts >= least_count
-        row = {
-            "range": table["range"][:1], "n_distinct": [len(words)], "n_tokens": [int(word_counts.sum())],
-            "words": [words.tobytes()], "word_counts": [word_counts.tobytes()],
+        keys, counts, word = hashing.unpacked(table, [np.uint64, np.int32, np.bool_])
+        words, word_counts = summed(keys[word], counts[word].astype(np.int64))
+        codes, code_counts = summed(keys[~word], counts[~word].astype(np.int64))
+        frequent = code_counts >= least_sequence
+        return pa.table({
+            "range": table["range"][:1], "n_distinct": [len(words)], "n_once": [int((word_counts == 1).sum())],
+            "n_words": [int(word_counts.sum())], "words": [words.tobytes()], "word_counts": [word_counts.tobytes()],
             "codes": [codes[frequent].tobytes()], "code_counts": [code_counts[frequent].tobytes()],
-        }
-        return pa.table(row)
+        })
+
+    def gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        parts = rows.collect()  # bounded: each entry has a fixed share of the corpus
+        keys, counts = (np.frombuffer(b"".join(bytes(p[i]) for p in parts), k) for i, k in enumerate((np.uint64, np.int64)))
+        order = np.argsort(keys)
+        return keys[order], counts[order]
 
     blocks = texts.select("text").mapInArrow(counted, "range int, c0 binary, c1 binary, c2 binary")
     blocks.groupBy("range").applyInArrow(
-        added, "range int, n_distinct bigint, n_tokens bigint, words binary, word_counts binary, codes binary, code_counts binary"
+        added, "range int, n_distinct bigint, n_once bigint, n_words bigint, words binary, word_counts binary, "
+        "codes binary, code_counts binary"
     ).write.parquet(folder)
     ranges = spark.read.parquet(folder)
-    sums = ranges.agg(F.sum("n_tokens").alias("words"), F.sum("n_distinct").alias("distinct")).first()
-    n_words, n_texts = sums["words"] or 0, size["texts"]
-    least_word = COMMON_WORD_SHARE * n_words
+    total = ranges.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_distinct", "n_once", "n_words")]).first()
+    least_word, least_pair = COMMON_WORD_SHARE * total["n_words"], PAIR_SHARE * total["n_words"]
 
     def common(batches):
         for batch in batches:
@@ -198,17 +261,30 @@ def learn(texts: DataFrame, folder: str) -> dict:
             some = counts >= least_word
             yield pa.RecordBatch.from_pydict({"words": [words[some].tobytes()], "word_counts": [counts[some].tobytes()]})
 
-    def gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        parts = rows.collect()  # bounded: each entry has a fixed share of the corpus
-        keys, counts = (np.frombuffer(b"".join(bytes(p[i]) for p in parts), k) for i, k in enumerate((np.uint64, np.int64)))
-        order = np.argsort(keys)
-        return keys[order], counts[order]
+    words = gathered(ranges.select("words", "word_counts").mapInArrow(common, "words binary, word_counts binary"))
+    model = WordModel(*words, total["n_words"], total["n_once"], size["texts"])
+    shared = spark.sparkContext.broadcast(model)
 
-    return {
-        "tree": SuffixTree(*gathered(ranges.select("codes", "code_counts"))),
-        "common": gathered(ranges.select("words", "word_counts").mapInArrow(common, "words binary, word_counts binary")),
-        "n_texts": n_texts, "n_tokens": n_words + n_texts, "n_distinct": (sums["distinct"] or 0) + (n_texts > 0),
-    }
+    def paired(batches):
+        hasher, model = hashing.WordHasher(), shared.value
+        frequent = model.words[model.frequent]
+        for batch in batches:
+            found = Vocabulary(batch.column(0).to_pylist(), hasher)
+            before, number = frequent_pairs(found, frequent, model)
+            both = (before >= 0) & (number >= 0)
+            pairs = before[both].astype(np.uint64) << np.uint64(32) | number[both].astype(np.uint64)
+            pairs, counts = summed(pairs, np.ones(len(pairs), dtype=np.int64))
+            yield packed(hashing.mix(pairs), [pairs, counts.astype(np.int32)])
+
+    def often(table):
+        pairs, counts = hashing.unpacked(table, [np.uint64, np.int32])
+        pairs, counts = summed(pairs, counts.astype(np.int64))
+        some = counts >= least_pair
+        return pa.table({"pairs": [pairs[some].tobytes()], "counts": [counts[some].tobytes()]})
+
+    blocks = texts.select("text").mapInArrow(paired, "range int, c0 binary, c1 binary")
+    model.add_contexts(*gathered(blocks.groupBy("range").applyInArrow(often, "pairs binary, counts binary")))
+    return model, SuffixTree(*gathered(ranges.select("codes", "code_counts"))), total["n_distinct"]
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,45 +299,54 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
     )
-    model = learn(source.where("not held_out").select("text"), f"{folder}/words")
-    shared, n_ranges = spark.sparkContext.broadcast(model), hashing.range_count(spark)
-    end = min(max(model["n_texts"] / max(model["n_tokens"], 1), 1e-9), 0.5)
+    model, tree, n_distinct = learn(source.where("not held_out").select("text"), f"{folder}/words")
+    shared, n_ranges = spark.sparkContext.broadcast((model, tree)), hashing.range_count(spark)
     kind = source.schema["doc_id"].dataType.simpleString()
     schema = (f"row bigint, doc_id {kind}, held_out boolean, n_words bigint, n_known bigint, known double, score double, "
-              "range int, c0 binary, c1 binary")
+              "range int, c0 binary, c1 binary, c2 binary")
 
     def scored(batches):
-        hasher, tree = hashing.WordHasher(), shared.value["tree"]
-        common, common_counts = shared.value["common"]
+        hasher, (model, tree) = hashing.WordHasher(), shared.value
+        frequent = model.words[model.frequent]
         rows = count(TaskContext.get().partitionId() << 36)
         for batch in batches:
             found = Vocabulary(batch.column(2).to_pylist(), hasher)
             n_words = np.array(found.n_words, dtype=np.int64)
             row = np.array([next(rows) for _ in range(batch.num_rows)], dtype=np.int64)
             text = np.repeat(np.arange(batch.num_rows), n_words)
-
-            def per_text(values: np.ndarray) -> np.ndarray:
-                return np.bincount(text, values[found.numbers], batch.num_rows)
-
-            at = np.minimum(np.searchsorted(common, found.hashes), max(len(common) - 1, 0))
-            is_common = common[at] == found.hashes if len(common) else np.zeros(len(found.hashes), dtype=bool)
-            known = np.zeros(len(found.hashes))
-            known[is_common] = np.log10(common_counts[at[is_common]] + UNKNOWN_WEIGHT)
-            likely = np.zeros(len(found.hashes))
+            spelled = np.empty(0)
             if found.words:
-                each = tree.log_probability(sequences(found.words))
-                likely = np.add.reduceat(each, np.cumsum([0, *(len(word) + 1 for word in found.words[:-1])]))
+                letters = tree.log_probability(sequences(found.words))
+                spelled = np.add.reduceat(letters, np.cumsum([0, *(len(word) + 1 for word in found.words[:-1])]))
+            at = model.find(found.hashes, model.words)
+            is_common = at >= 0
+            known, alone = np.zeros(len(at)), np.zeros(len(at))
+            known[is_common] = np.log10(model.counts[at[is_common]] + UNKNOWN_WEIGHT)
+            alone[is_common] = model.alone(model.counts[at[is_common]], spelled[is_common])
+
+            each = alone[found.numbers]
+            if len(each) > 1 and len(frequent):
+                before, number = frequent_pairs(found, frequent, model)
+                state = np.flatnonzero((before >= 0) & model.is_state[before])
+                pair = before[state].astype(np.uint64) << np.uint64(32) | np.maximum(number[state], 0).astype(np.uint64)
+                hit = np.where(number[state] >= 0, model.find(pair, model.pairs), -1)
+                each[state + 1] += model.escape[before[state]]
+                each[state[hit >= 0] + 1] = model.pair_scores[hit[hit >= 0]]
+
             rare = ~is_common[found.numbers]
-            hashes, owners = found.hashes[found.numbers[rare]], row[text[rare]]
+            hashes = found.hashes[found.numbers[rare]]
             order = np.argsort(hashes)
-            packed = hashing.packed_by_range(hashes[order], [owners[order]], n_ranges)
+            packed = hashing.packed_by_range(hashes[order], [
+                hashes[order], row[text[rare]][order], spelled[found.numbers[rare]][order].astype(np.float32)
+            ], n_ranges)
             columns = {
                 "row": pa.array(row), "doc_id": batch.column(0), "held_out": batch.column(1), "n_words": pa.array(n_words),
-                "n_known": pa.array(per_text(is_common).astype(np.int64)), "known": pa.array(per_text(known)),
-                "score": pa.array(per_text(likely) + n_words * np.log10(1 - end) + np.log10(end)),
+                "n_known": pa.array(np.bincount(text, ~rare, batch.num_rows).astype(np.int64)),
+                "known": pa.array(np.bincount(text, known[found.numbers], batch.num_rows).astype(float)),
+                "score": pa.array(np.bincount(text, each, batch.num_rows) + n_words * np.log10(1 - model.end) + np.log10(model.end)),
             }
-            names = [*columns, "range", "c0", "c1"]
-            empty = [pa.nulls(batch.num_rows, k) for k in (pa.int32(), pa.binary(), pa.binary())]
+            names = [*columns, *packed.schema.names]
+            empty = [pa.nulls(batch.num_rows, column.type) for column in packed.columns]
             yield pa.RecordBatch.from_arrays([*columns.values(), *empty], names=names)
             empty = [pa.nulls(packed.num_rows, column.type) for column in columns.values()]
             yield pa.RecordBatch.from_arrays([*empty, *packed.columns], names=names)
@@ -270,33 +355,34 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     scores = spark.read.schema(schema).parquet(f"{folder}/scores")
 
     def looked_up(wanted, counts):
-        hashes, rows = hashing.unpacked(wanted, [np.uint64, np.int64])
+        model = shared.value[0]
+        hashes, rows, spelled = hashing.unpacked(wanted, [np.uint64, np.int64, np.float32])
         words, seen = (np.frombuffer(b"".join(counts[c].to_pylist()), k) for c, k in (("words", np.uint64), ("word_counts", np.int64)))
-        found = np.zeros(len(hashes), dtype=np.int64)
-        if len(words):
-            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-            found = np.where(words[at] == hashes, seen[at], 0)
+        at = model.find(hashes, words)
+        found = np.where(at >= 0, seen[at], 0) if len(words) else np.zeros(len(hashes), dtype=np.int64)
         rows, of = np.unique(rows, return_inverse=True)
         return pa.table({
             "row": rows, "more_known": np.bincount(of, found > 0, len(rows)).astype(np.int64),
-            "more": np.bincount(of, np.log10(found + UNKNOWN_WEIGHT), len(rows)),
+            "more": np.bincount(of, np.log10(found + UNKNOWN_WEIGHT), len(rows)).astype(float),
+            "more_score": np.bincount(of, model.alone(found, spelled.astype(float)), len(rows)).astype(float),
         })
 
-    wanted = scores.where("range is not null").select("range", "c0", "c1").groupBy("range")
+    wanted = scores.where("range is not null").select("range", "c0", "c1", "c2").groupBy("range")
     counts = spark.read.parquet(f"{folder}/words").select("range", "words", "word_counts").groupBy("range")
-    rare = wanted.cogroup(counts).applyInArrow(looked_up, "row bigint, more_known bigint, more double")
-    rare = rare.groupBy("row").agg(F.sum("more_known").alias("more_known"), F.sum("more").alias("more"))
-
-    n_texts, n_tokens = model["n_texts"], model["n_tokens"]
-    weight = F.lit(float(np.log10(n_tokens + UNKNOWN_WEIGHT * (model["n_distinct"] + 1))))
-    zero = F.lit(0)
-    return scores.where("range is null").join(rare, "row", "left").select(
+    rare = wanted.cogroup(counts).applyInArrow(looked_up, "row bigint, more_known bigint, more double, more_score double")
+    rare = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_known", "more", "more_score")])
+
+    n_texts, n_tokens = model.n_texts, model.n_words + model.n_texts
+    n_distinct += n_texts > 0  # the end is a token like others
+    weight = F.lit(float(np.log10(n_tokens + UNKNOWN_WEIGHT * (n_distinct + 1))))
+    joined = scores.where("range is null").join(rare, "row", "left").na.fill(0, ["more_known", "more", "more_score"])
+    return joined.select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_known") + F.coalesce("more_known", zero) + int(n_texts > 0)).alias("n_known"),
+        (F.col("n_known") + F.col("more_known") + int(n_texts > 0)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("known") + F.coalesce("more", zero) + float(np.log10(n_texts + UNKNOWN_WEIGHT))
+        (F.col("known") + F.col("more") + float(np.log10(n_texts + UNKNOWN_WEIGHT))
          - (F.col("n_words") + 1) * weight).alias("base_score"),
-        "score",
+        (F.col("score") + F.col("more_score")).alias("score"),
     )
 
 

@@ -137,7 +137,7 @@ def repeated_stretches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
             columns = [np.concatenate([all_[firsts], some]).astype(kind)[order]
                        for all_, some, kind in zip((owners, begins, ends), gone, kinds[1:])]
             known = np.arange(len(keys))[order] >= len(firsts)
-            yield hashing.packed_by_range(keys[order], [*columns, known], n_ranges)
+            yield hashing.packed_by_range(keys[order], [keys[order], *columns, known], n_ranges)
 
     def met(table):
         hashes, owners, begins, ends, known = hashing.unpacked(table, kinds)

@@ -56,7 +56,8 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     ``captures`` has ``capture_id``, ``url``, ``date`` (as it shall stand in the records), ``payload``, ``request``
     and ``metadata`` (text).
     """
-    captures = captures.withColumn("payload", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")))
+    payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload")
+    captures = captures.select("capture_id", "url", "date", payload, "request", "metadata")
     found = new_work_folder(captures.sparkSession, "revisits")
     revisits(captures).write.parquet(found)
     known = join_small(captures, captures.sparkSession.read.parquet(found), "capture_id", "left")

@@ -20,6 +20,7 @@ def made_up(rng, n):
 @pytest.mark.parametrize("common_share", [1e-6, 0.02])
 def test_base_scores_equal_a_plain_count(spark, monkeypatch, common_share):
     monkeypatch.setattr(language_model, "COMMON_WORD_SHARE", common_share)
+    monkeypatch.setattr(language_model, "FREQUENT_WORD_SHARE", common_share)
     rng = random.Random(5)
     texts = [made_up(rng, rng.randint(1, 200)) for _ in range(60)] + [None, "", " \t", "Ba ba BA É é", "zz " * 9000]
     rows = [(i, t, i % 7 == 0, 1.0) for i, t in enumerate(texts)]
@@ -37,11 +38,18 @@ def test_base_scores_equal_a_plain_count(spark, monkeypatch, common_share):
         assert r.score < 0
 
 
-def test_the_tree_predicts_unseen_texts_better_than_word_counts(spark):
+def test_the_tree_predicts_held_out_texts_better_than_word_counts(spark):
     rng = random.Random(6)
-    docs = spark.createDataFrame([(i, made_up(rng, 150), i % 5 == 0) for i in range(100)], "doc_id long, text string, held boolean")
+    phrase = "once upon a time there was a king"
+    rows = []
+    for i in range(300):
+        words = made_up(rng, 150).split()
+        for _ in range(10):
+            words.insert(rng.randrange(len(words)), phrase)
+        rows.append((i, " ".join(words), i % 5 == 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
     found = language_model.score(docs, F.col("held")).where("held_out").collect()
-    assert len(found) == 20
+    assert len(found) == 60
     assert all(r.score > r.base_score for r in found)
 
 
