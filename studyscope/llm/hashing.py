@@ -7,18 +7,20 @@ Spark then groups those rows by range. The number of ranges follows ``spark.sql.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SOLID = np.ones(256, dtype=bool)
 SOLID[[9, 10, 11, 12, 13, 32]] = False  # white space: tab to carriage return, and space
 
 #: Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -71,7 +73,7 @@ class WordHasher:
         """A 64-bit hash of each word, in order."""
         data = words.data
         if len(data) > len(self.up):
-            self.up, self.down = powers(BASE, 2 * len(data)), powers(INVERSE, 2 * len(data))
+            self.up, self.down = powers(BASE, len(data) * 5 // 4), powers(INVERSE, len(data) * 5 // 4)
         sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)])
         return mix((sums[words.ends - 1] - sums[words.starts - 1]) * self.down[words.starts])
 
@@ -95,6 +97,15 @@ def slices(texts: Sequence[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, some
 
 
+def smaller(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``most_bytes`` of text in one column."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(size // most_bytes)) + 1).tolist(), batch.num_rows]
+        for a, b in pairwise(cuts):
+            yield batch.slice(a, b - a)
+
+
 def range_count(spark: SparkSession) -> int:
     """How many hash ranges to deal rows out to: a few for each shuffle partition."""
     return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))

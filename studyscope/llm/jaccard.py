@@ -4,17 +4,17 @@ Two documents link when their sets of distinct word n-grams overlap enough. The
 of Jaccard distances, in three steps that lose no link:
 
 1. Cells. Two linked sets differ in few members. The hash range is cut into more segments than that, so at
-   least one segment has the same members in both. Documents that share a segment share a cell, and the
-   smallest document of a cell is its pivot. This step replaces a choice of pivots for the whole corpus: nearly
-   all pairs of documents have distance 1, so every such region would hold every document.
-2. Regions. Documents that cells connect form a region. Large regions are dealt out as pairs of blocks.
+   least one segment has the same members in both. Sets with an equal segment share a cell. This step replaces a
+   choice of pivots for the whole corpus: nearly all pairs of documents have distance 1, so every region around
+   such pivots would hold every document. Sets of a cell whose sizes, or numbers of members in parts of the hash
+   range, differ by more than linked sets can are told apart at once.
+2. Regions. Sets that cells still connect form a region. Large regions are dealt out as pairs of blocks.
 3. Within a region, pivots split the documents into Voronoi cells. By the triangle inequality, a document can
    link into another cell only if it is at most twice the largest linking distance further from that pivot than
    from its own; such boundary documents are copied there. Cells are joined recursively, and compared exactly
    once they are small or stop shrinking.
 
-Documents with equal sets count as one set throughout, and a cell forwards one row from each task, so large
-groups of copies cost little. Sets and cells are identified by 64-bit hashes.
+Documents with equal sets count as one set throughout, so large groups of copies cost little. Sets and cells are identified by 64-bit hashes.
 
 Results for odd input: words are split at white space and A-Z is lower-cased; a text with fewer words than an
 n-gram has its whole word sequence as its only member; a null or empty text has an empty set and links with
@@ -46,6 +46,9 @@ BLOCK_SIZE = 1_000_000
 LEAF_SIZE = 200
 PIVOTS = 8
 
+#: Parts of a set's profile; a power of two.
+PROFILE_SIZE = 64
+
 
 def ngram_sets(texts: list[bytes | None], n: int, hasher: hashing.WordHasher) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct word n-grams."""
@@ -73,6 +76,15 @@ def set_id(members: np.ndarray) -> int:
     return int(hashing.mix(np.array([members.sum(dtype=np.uint64) + np.uint64(len(members))])).view(np.int64)[0])
 
 
+def profile(members: np.ndarray) -> bytes:
+    """How many members fall in each of ``PROFILE_SIZE`` parts of the hash range, at most 255.
+
+    Two sets differ in at least as many members as their profiles do in total.
+    """
+    counts = np.bincount((members >> np.uint64(64 - PROFILE_SIZE.bit_length() + 1)).astype(np.int64), minlength=PROFILE_SIZE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 class Segments:
     """How many segments sets of a size are cut into, for one similarity."""
 
@@ -113,41 +125,33 @@ class Segments:
 
 
 def sketch(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` (null for an empty set) of each row."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and ``profile`` of each row."""
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
     def blocks(batches):
         hasher = hashing.WordHasher()
         for batch in batches:
-            rows = [(len(s), set_id(s) if len(s) else None) for s in ngram_sets(batch.column(1).to_pylist(), n, hasher)]
-            sizes, ids = zip(*rows) if rows else ((), ())
-            arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set_id"])
+            sets = ngram_sets(batch.column(1).to_pylist(), n, hasher)
+            rows = [(len(s), set_id(s) if len(s) else None, profile(s)) for s in sets]
+            columns = zip(*rows) if rows else ((), (), ())
+            arrays = [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", "n_shingles", "set_id", "profile"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(blocks, f"doc_id {kind}, n_shingles bigint, set_id bigint")
+    return source.mapInArrow(blocks, f"doc_id {kind}, n_shingles bigint, set_id bigint, profile binary")
 
 
-def pivot_links(cells: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
-    """Each cell in order, its smallest owner (the pivot), and the distinct pairs of a pivot and another owner."""
-    if not len(cells):
-        return cells, owners, pd.DataFrame({"pivot": owners, "set_id": owners})
-    order = np.argsort(cells)
+def distinct_places(cells: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a cell and a set once, by cell."""
+    order = np.lexsort((owners, cells))
     cells, owners = cells[order], owners[order]
-    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-    pivots = np.minimum.reduceat(owners, starts)
-    pivot = np.repeat(pivots, np.diff(np.append(starts, len(cells))))
-    other = owners != pivot
-    links = pd.DataFrame({"pivot": pivot[other], "set_id": owners[other]}).drop_duplicates()
-    return cells[starts], pivots, links
-
+    new = np.ones(len(cells), dtype=bool)
+    new[1:] = (cells[1:] != cells[:-1]) | (owners[1:] != owners[:-1])
+    return cells[new], owners[new]
 
-def cell_links(docs: DataFrame, n: int, similarity: str, text_col: str) -> DataFrame:
-    """Pairs of ``pivot`` and ``set_id`` that share a cell.
 
-    A task links the sets of its own block first and forwards one row per cell. Its links travel on as cells of
-    their own, which only the two linked sets share.
-    """
+def shared_cells(docs: DataFrame, n: int, similarity: str, text_col: str) -> DataFrame:
+    """``cell`` and ``set_id`` for every cell that several sets share."""
     n_ranges = hashing.range_count(docs.sparkSession)
 
     def placed(batches):
@@ -158,18 +162,54 @@ def cell_links(docs: DataFrame, n: int, similarity: str, text_col: str) -> DataF
                 if len(found := segments.cells(members)):
                     cells.append(found)
                     owners.append(np.full(len(found), set_id(members)))
-            cells, pivots, links = pivot_links(np.concatenate(cells), np.concatenate(owners))
-            a, b = links["pivot"].to_numpy(), links["set_id"].to_numpy()
-            pair = hashing.mix(hashing.mix(a.astype(np.uint64)) + b.astype(np.uint64))
-            cells, owners = np.concatenate([cells, pair, pair]), np.concatenate([pivots, a, b])
-            order = np.argsort(cells)
-            yield hashing.packed_by_range(cells[order], [cells[order], owners[order]], n_ranges)
+            cells, owners = distinct_places(np.concatenate(cells), np.concatenate(owners))
+            yield hashing.packed_by_range(cells, [cells, owners], n_ranges)
 
     def met(table):
-        return pa.Table.from_pandas(pivot_links(*hashing.unpacked(table, [np.uint64, np.int64]))[2], preserve_index=False)
+        cells, owners = distinct_places(*hashing.unpacked(table, [np.uint64, np.int64]))
+        same = np.concatenate([[False], cells[1:] == cells[:-1], [False]])
+        shared = (same[1:] | same[:-1])[: len(cells)]
+        return pa.table({"cell": cells[shared].view(np.int64), "set_id": owners[shared]})
 
     blocks = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(placed, "range int, c0 binary, c1 binary")
-    return blocks.groupBy("range").applyInArrow(met, "pivot bigint, set_id bigint").distinct()
+    return blocks.groupBy("range").applyInArrow(met, "cell bigint, set_id bigint")
+
+
+def possible_links(cells: DataFrame, sets: DataFrame, similarity: str) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all sets which share a cell and whose sizes and profiles allow a link."""
+    share = float((1 - Fraction(similarity)) / (1 + Fraction(similarity))) + 1e-12
+    n_ranges = hashing.range_count(cells.sparkSession)
+
+    def compared(table):
+        order = np.argsort(table["cell"].to_numpy(), kind="stable")
+        cell, ids = table["cell"].to_numpy()[order], table["set_id"].to_numpy()[order]
+        sizes = table["size"].to_numpy()[order]
+        profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE_SIZE)[order]
+        starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+        counts = np.diff(np.append(starts, len(cell)))
+
+        def near(i, j) -> np.ndarray:
+            apart = np.abs(profiles[i].astype(np.int16) - profiles[j]).sum(axis=-1)
+            return np.maximum(apart, np.abs(sizes[i] - sizes[j])) <= share * (sizes[i] + sizes[j])
+
+        two = starts[counts == 2]
+        two = two[near(two, two + 1)]
+        a, b = [ids[two]], [ids[two + 1]]
+        for start, count in zip(starts[counts > 2].tolist(), counts[counts > 2].tolist()):
+            for i in range(start, start + count - 1):
+                others = np.arange(i + 1, start + count)
+                others = others[near(i, others)]
+                if len(others):
+                    a.append(ids[others[:1]])
+                    b.append(ids[i : i + 1])
+                    a.append(np.full(len(others) - 1, ids[i]))
+                    b.append(ids[others[1:]])
+        links = pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+        return pa.Table.from_pandas(links, preserve_index=False)
+
+    described = cells.join(sets.select("set_id", "size", "profile"), "set_id")
+    ranged = described.groupBy(F.pmod("cell", F.lit(n_ranges)).alias("range"))
+    return ranged.applyInArrow(compared, "a bigint, b bigint").distinct()
 
 
 class Region:
@@ -223,19 +263,18 @@ class Region:
                 self.leader[self.find(int(among[i]))] = self.find(int(among[i + 1 + j]))
 
 
-def region_links(docs: DataFrame, regions: DataFrame, sketches: DataFrame, n: int, similarity: str, id_col: str,
+def region_links(docs: DataFrame, regions: DataFrame, sets: DataFrame, n: int, similarity: str, id_col: str,
                  text_col: str) -> DataFrame:
     """Pairs ``a``, ``b`` of sets that connect every group of linked sets."""
     spark = docs.sparkSession
-    chosen = sketches.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    members = regions.select(F.col("node").alias("set_id"), F.col("component").alias("region")).join(chosen, "set_id")
+    members = regions.select(F.col("node").alias("set_id"), F.col("component").alias("region")).join(sets, "set_id")
     blocks = members.groupBy("region").agg(F.ceil(F.sum("size") / BLOCK_SIZE).alias("n_blocks"))
     folder = new_work_folder(spark, "regions")
     members.join(blocks, "region").select("doc_id", "set_id", "region", "n_blocks").write.parquet(folder)
     members = spark.read.parquet(folder)
     texts = join_small(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")), members, "doc_id")
 
-    def sets(batches):
+    def read_sets(batches):
         hasher = hashing.WordHasher()
         for batch in batches:
             found = list(ngram_sets(batch.column(0).to_pylist(), n, hasher))
@@ -258,7 +297,7 @@ def region_links(docs: DataFrame, regions: DataFrame, sketches: DataFrame, n: in
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     dealt = texts.select("text", "set_id", "region", "n_blocks").mapInArrow(
-        sets, "set_id bigint, region bigint, n_blocks bigint, members binary"
+        read_sets, "set_id bigint, region bigint, n_blocks bigint, members binary"
     ).withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1))
     )
@@ -278,8 +317,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col
     spark, folder = docs.sparkSession, new_work_folder(docs.sparkSession, "sketches")
     sketch(docs, n, id_col, text_col).write.parquet(folder)
     sketches = spark.read.parquet(folder)
-    regions = connected_components(cell_links(docs, n, similarity, text_col), "pivot", "set_id")
-    links = region_links(docs, regions, sketches, n, similarity, id_col, text_col)
+    sketches.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("profile").alias("profile")
+    ).write.parquet(f"{folder}-sets")
+    sets = spark.read.parquet(f"{folder}-sets")
+    possible = possible_links(shared_cells(docs, n, similarity, text_col), sets, similarity)
+    links = region_links(docs, connected_components(possible, "a", "b"), sets, n, similarity, id_col, text_col)
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "set_id", "component": "linked_set"})
     grouped = sketches.join(groups, "set_id", "left").withColumn("group", F.coalesce("linked_set", "set_id"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("smallest"))

@@ -45,6 +45,10 @@ SMOOTHING = 5.0
 #: Evidence (observations times divergence, in nats) that a context needs to stay.
 MIN_DIVERGENCE = 12.0
 
+#: Text that a task takes at a time. Learning forwards one row per distinct word of it, scoring keeps more in memory.
+LEARNING_BYTES = 12_000_000
+SCORING_BYTES = 3_000_000
+
 SPACE = 32
 UNKNOWN_WEIGHT = 0.1
 
@@ -219,7 +223,7 @@ def learn(texts: DataFrame, folder: str) -> tuple[WordModel, SuffixTree, int]:
 
     def counted(batches):
         hasher = hashing.WordHasher()
-        for batch in batches:
+        for batch in hashing.smaller(batches, 0, LEARNING_BYTES):
             found = Vocabulary(batch.column(0).to_pylist(), hasher)
             if found.words:
                 codes = sequences(found.words)
@@ -268,7 +272,7 @@ def learn(texts: DataFrame, folder: str) -> tuple[WordModel, SuffixTree, int]:
     def paired(batches):
         hasher, model = hashing.WordHasher(), shared.value
         frequent = model.words[model.frequent]
-        for batch in batches:
+        for batch in hashing.smaller(batches, 0, LEARNING_BYTES):
             found = Vocabulary(batch.column(0).to_pylist(), hasher)
             before, number = frequent_pairs(found, frequent, model)
             both = (before >= 0) & (number >= 0)
@@ -309,7 +313,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         hasher, (model, tree) = hashing.WordHasher(), shared.value
         frequent = model.words[model.frequent]
         rows = count(TaskContext.get().partitionId() << 36)
-        for batch in batches:
+        for batch in hashing.smaller(batches, 2, SCORING_BYTES):
             found = Vocabulary(batch.column(2).to_pylist(), hasher)
             n_words = np.array(found.n_words, dtype=np.int64)
             row = np.array([next(rows) for _ in range(batch.num_rows)], dtype=np.int64)
