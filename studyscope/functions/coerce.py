@@ -51,11 +51,13 @@ def readable_double(c: Column | str) -> Column:
 def coerce_int(c: Column | str, sentinel: int, strict: bool = True) -> Column:
     """Parse, truncate toward zero, and use ``sentinel`` for null or unreadable text.
 
-    A readable value outside the int range raises, as a load must not silently wrap numbers. With
-    ``strict=False`` it becomes null instead, so that checks can count it before anything is loaded.
+    A readable value outside the int range raises, whatever the session's ANSI setting, as a load must not
+    silently change numbers. With ``strict=False`` it gets the sentinel too, so that checks can count it before
+    anything is loaded.
     """
     d = readable_double(c)
-    return F.coalesce(d.cast("int") if strict else d.try_cast("int"), F.lit(sentinel))
+    too_large = F.when(d.isNotNull(), F.raise_error("a number is outside the int range").cast("int"))
+    return F.coalesce(d.try_cast("int"), *([too_large] if strict else []), F.lit(sentinel))
 
 
 def coerce_decimal(c: Column | str, precision: int, scale: int, default: float = 0.0) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyscope.functions.coerce import readable_text
 from studyscope.operators import (
     approx,
     assessments,
@@ -22,14 +21,15 @@ from studyscope.operators import (
     features,
     inference,
     model,
+    progress,
     quality,
 )
 from studyscope.operators.joins import join_small
-from studyscope.plans import analysis, etl
+from studyscope.plans import analysis, etl, quarantine
 from studyscope.plans.tables import Tables
 from studyscope.schemas import RAW_SCHEMAS
 from studyscope.session import new_work_folder
-from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, publish_table, write_single_csv
+from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, publish_table, read_table, stored, write_single_csv
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -72,15 +72,7 @@ def load_assessments(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     tables = Tables(spark, data_dir)
     clean = tables.assessments
-    misfit = (
-        tables.raw("assessments_raw")
-        .where(readable_text("weight").isNotNull())
-        .select("id_assessment")
-        .join(clean.where(F.col("weight").isNull()).select("id_assessment"), "id_assessment", "left_semi")
-        .limit(1)
-        .count()
-    )
-    if misfit:
+    if not clean.where(F.col("weight").isNull()).isEmpty():  # unreadable weights are 0, so null means too large
         return clean
     return _load(spark, clean, out_dir, "assessments")
 
@@ -100,6 +92,11 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return etl.run_etl(spark, data_dir, _out(spark, out_dir, "clean-tables"))
 
 
+def reload_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full reload that publishes all valid rows and keeps the others in quarantine, with their reasons."""
+    return quarantine.reload_with_quarantine(spark, data_dir, _out(spark, out_dir, "valid-tables"))
+
+
 def export_tables_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked load into the database named by the session settings ``studyscope.jdbc.url``/``.user``/``.password``."""
     url = spark.conf.get("studyscope.jdbc.url", None)
@@ -119,8 +116,8 @@ def export_tables_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per enrolment: ordinals, outcome, the student's total clicks and mean score; kept for reuse."""
-    return Tables(spark, data_dir).features(keep=True)
+    """Per enrolment: ordinals, outcome, the student's total clicks and mean score."""
+    return Tables(spark, data_dir).features()
 
 
 def total_clicks_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,19 +254,28 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_success_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the 100-tree forest on the training rows, save it, and report feature importances."""
-    split = _split(spark, data_dir).persist()
-    fitted = model.train_forest(split.where(~F.col("is_test")))
-    model.save_model(fitted, _out(spark, out_dir, "success-forest"))
-    split.unpersist()
+    """Fit the 100-tree forest on the training rows, save it, and report feature importances.
+
+    Without ``out_dir`` the model goes where :func:`predict_success` looks for it.
+    """
+    train = stored(_split(spark, data_dir), "split").where(~F.col("is_test"))
+    fitted = model.train_forest(train)
+    model.save_model(fitted, out_dir or model.default_folder(train))
     return model.feature_importances(spark, fitted)
 
 
 def predict_success(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predictions of the forest (fitted here, or the latest saved in ``model_dir``) for every held-out row."""
-    split = _split(spark, data_dir).persist()
-    fitted = model.load_model(spark, model_dir) if model_dir else model.train_forest(split.where(~F.col("is_test")))
-    return model.predict_success(fitted, split.where(F.col("is_test")))
+    """Predictions of the saved forest for every held-out row.
+
+    The model is the latest in ``model_dir``, else the one that :func:`train_success_forest` has saved for the same
+    training rows. Only if there is none yet, it is fitted and saved first.
+    """
+    split = stored(_split(spark, data_dir), "split")
+    train = split.where(~F.col("is_test"))
+    folder = model_dir or model.default_folder(train)
+    if not model_dir and not model.has_model(spark, folder):
+        model.save_model(model.train_forest(train), folder)
+    return model.predict_success(model.load_model(spark, folder), split.where(F.col("is_test")))
 
 
 def success_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +343,7 @@ def orphan_student_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     enrolled = tables.raw("student_info_raw").where(F.col("id_student").isNotNull()).select("id_student").distinct()
     rows = tables.click_rows()
-    orphan_ids = rows.select("id_student").distinct().join(enrolled, "id_student", "left_anti")
+    orphan_ids = stored(rows.select("id_student").distinct().join(enrolled, "id_student", "left_anti"), "orphan-students")
     orphan_clicks = cleaning.consolidate_clicks(join_small(rows, orphan_ids, "id_student", "left_semi"))
     return quality.orphan_student_facts(tables.raw("student_info_raw"), tables.student_assessment, orphan_clicks)
 
@@ -436,6 +442,20 @@ def success_rate_by_imd_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.success_rate_by_imd_band(Tables(spark, data_dir).student_info)
 
 
+def weekly_progress_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every enrolment at the end of each course week."""
+    t = Tables(spark, data_dir)
+    return progress.weekly_progress_panel(
+        t.courses, t.student_info, t.student_registration, t.assessments, t.student_assessment, t.click_rows()
+    )
+
+
+def resource_success_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rates of enrolments with and without each resource."""
+    tables = Tables(spark, data_dir)
+    return progress.resource_success_gap(tables.student_info, tables.click_rows())
+
+
 # Approximate aggregates ---------------------------------------------------------------------------
 
 
@@ -461,3 +481,14 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Build the feature table once and write every statistic, chart table, test, report and evaluation."""
     return analysis.run_analysis(spark, data_dir, _out(spark, out_dir, "analysis"))
 
+
+
+def analyse_loaded_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload the tables, then analyse what was published; every statistic and test result as one row each.
+
+    All outputs of the analysis, its CSV and text reports included, are written beside the tables.
+    """
+    out = _out(spark, out_dir, "loaded-analysis")
+    quarantine.reload_with_quarantine(spark, data_dir, f"{out}/tables")
+    analysis.analyse_features(analysis.loaded_features(spark, f"{out}/tables"), f"{out}/analysis")
+    return read_table(spark, f"{out}/analysis/figures")

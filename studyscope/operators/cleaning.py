@@ -13,6 +13,8 @@ from studyscope.functions.codebooks import CODEBOOKS, encode_ordinal
 from studyscope.functions.coerce import (
     coerce_decimal,
     coerce_int,
+    fits_int,
+    readable_double,
     sql_coerce_int,
     sql_readable,
     sql_strip,
@@ -110,14 +112,18 @@ def clean_student_assessment(raw: DataFrame, strict: bool = True) -> DataFrame:
 def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Click rows with coerced day and clicks, before consolidation; rows with a null key part dropped.
 
+    Numbers are checked before rows are dropped, so one out of range stops a strict load wherever it stands.
     ``keep`` names extra raw columns to carry along (for example ``load_batch``).
     """
-    return raw.where(
+    complete = (
         F.col("code_module").isNotNull()
         & F.col("code_presentation").isNotNull()
         & F.col("id_student").isNotNull()
         & F.col("id_site").isNotNull()
-    ).select(
+    )
+    if strict:  # an incomplete row with such a number is kept here, and the parsing below raises
+        complete |= F.coalesce(~fits_int(readable_double("date")) | ~fits_int(readable_double("sum_click")), F.lit(False))
+    return raw.where(complete).select(
         "code_module",
         "code_presentation",
         F.col("id_student").cast("bigint"),

@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.features import MODEL_FEATURES, RUN
-from studyscope.sources.sinks import append_log_entry, new_version_id, published_path
+from studyscope.session import shared_folder
+from studyscope.sources.sinks import append_log_entry, latest_log_entries, new_version_id, published_path, stored
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
 ROWS_PER_BUCKET = 100_000
 MAX_BUCKET_HEX_DIGITS = 5
+# Labelled rows that the forest learns from, at most; beyond it, a fixed pseudo-random part of them.
+MAX_TRAINING_ROWS = 5_000_000
+TRAINING_ROWS_PER_TASK = 100_000
 FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
@@ -72,9 +76,10 @@ def stratified_split(
     Identical rows share a hash, so they are counted once as a group and expanded back at the end.
     """
     cols = rows.columns
-    # The collapsed groups feed both the label counts and the ranking; keeping them avoids running the
+    # The collapsed groups feed both the label counts and the ranking; storing them avoids running the
     # whole feature pipeline (and its pass over the click log) twice.
-    groups = rows.withColumn("_h", split_hash(seed)).groupBy(*cols, "_h").agg(F.count(F.lit(1)).alias("_c")).persist()
+    groups = rows.withColumn("_h", split_hash(seed)).groupBy(*cols, "_h").agg(F.count(F.lit(1)).alias("_c"))
+    groups = stored(groups, "split-groups")
     counts = groups.groupBy(label).agg(F.sum("_c").alias("n")).collect()
     label_counts = {r[label]: r["n"] for r in counts}
     if not label_counts:
@@ -136,18 +141,37 @@ def forest_estimator(
     return Pipeline(stages=[assembler, forest])
 
 
-def train_forest(train_rows: DataFrame, **settings) -> PipelineModel:
-    """Fit the forest on labelled training rows.
+def training_layout(train_rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """The rows that the forest learns from, in partitions and an order that depend on the rows alone.
 
-    Every tree level is one pass with a task per input partition, so the input is narrowed (without a
-    shuffle) to at most the cluster's default parallelism; a small training set then does not pay for
-    hundreds of near-empty tasks per level, and a large one still uses every core.
+    Bootstrap samples are drawn by partition, so the same rows must always be laid out alike for the same seed
+    to give the same model on any cluster. Of more than ``max_rows`` rows, those with the lowest hashes are kept,
+    about that many.
     """
-    rows = train_rows.withColumn("label", F.col("label").cast("double"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores:
-        rows = rows.coalesce(cores)
-    return forest_estimator(**settings).fit(rows)
+    n, cols = train_rows.count(), sorted(train_rows.columns)
+    rows = train_rows.withColumn("label", F.col("label").cast("double")).withColumn("_h", F.md5(F.to_json(F.struct(*cols))))
+    if n > max_rows:
+        share = F.conv(F.substring("_h", 1, 8), 16, 10).cast("double") / 2**32
+        rows = rows.where(share < max_rows / n)
+    parts = max(1, math.ceil(min(n, max_rows) / TRAINING_ROWS_PER_TASK))
+    return rows.repartition(parts, "_h").sortWithinPartitions("_h").drop("_h")
+
+
+def train_forest(train_rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, **settings) -> PipelineModel:
+    """Fit the forest on labelled training rows, on at most about ``max_rows`` of them."""
+    return forest_estimator(**settings).fit(training_layout(train_rows, max_rows))
+
+
+def default_folder(train_rows: DataFrame) -> str:
+    """Where the model of exactly these training rows is kept, in the shared folder."""
+    print_ = train_rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*train_rows.columns)), F.sum(F.crc32(F.to_json(F.struct("*")))))
+    name = "-".join(str(part) for part in print_.first())
+    return f"{shared_folder(train_rows.sparkSession)}/success-forest/{name}"
+
+
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether a model has been published under ``folder``."""
+    return latest_log_entries(spark, f"{folder.rstrip('/')}/published") is not None
 
 
 def save_model(fitted: PipelineModel, folder: str) -> str:

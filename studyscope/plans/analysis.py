@@ -7,17 +7,20 @@ all steps share one scan-friendly Parquet copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyscope.operators import describe, distributions, features, inference, model
 from studyscope.plans.tables import Tables
-from studyscope.sources.sinks import publish_table, write_single_csv
+from studyscope.sources.sinks import publish_table, read_published, stored, write_single_csv
+from studyscope.sources.sql import read_jdbc_query
 
 
 def evaluate_success_model(split: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Fit the forest once on the training rows and return the confusion matrix on the test rows."""
-    split = split.persist()
+    split = stored(split, "split")
     fitted = model.train_forest(split.where(~F.col("is_test")))
     if model_dir:
         model.save_model(fitted, model_dir)
@@ -26,10 +29,49 @@ def evaluate_success_model(split: DataFrame, model_dir: str | None = None) -> Da
 
 
 def run_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every result of the analysis under ``out_dir``; one row per output with its row count."""
-    out = out_dir.rstrip("/")
-    tables = Tables(spark, data_dir)
-    feats_with_run = spark.read.parquet(publish_table(tables.features(keep_run=True), f"{out}/features"))
+    """Write every result of the analysis of the raw tables; one row per output with its row count."""
+    return analyse_features(Tables(spark, data_dir).features(keep_run=True), out_dir)
+
+
+def loaded_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table of the clean tables that were published together in ``folder``."""
+    info, clicks, scores = (read_published(spark, folder, t) for t in ("student_info", "student_vle", "student_assessment"))
+    return features.student_features(info, clicks, scores, keep_run=True)
+
+
+def database_features(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """The same feature table from clean tables in a relational database, read by queries."""
+    info, clicks, scores = (read_jdbc_query(spark, url, f"SELECT * FROM {t}", properties)
+                            for t in ("student_info", "student_vle", "student_assessment"))
+    return features.student_features(info, clicks, scores, keep_run=True)
+
+
+def figures(feats: DataFrame) -> DataFrame:
+    """Every statistic and test result as one row: ``report``, ``item`` and ``value``."""
+    summary = describe.describe_metrics(feats)
+    parts = [
+        summary.select(F.lit("describe_metrics").alias("report"), F.explode(F.array(*[
+            F.struct(F.concat(F.col("statistic"), F.lit(f"|{c}")).alias("item"), F.col(c).alias("value"))
+            for c in describe.METRICS
+        ])).alias("e")).select("report", "e.*"),
+        describe.correlation_matrix(feats).select(
+            F.lit("correlation_matrix").alias("report"), F.concat_ws("|", "x", "y").alias("item"), F.col("r").alias("value")
+        ),
+    ]
+    tests = {
+        "anova_clicks_by_result": inference.anova_oneway(feats, "final_result", "total_clicks"),
+        "welch_score_by_disability": inference.welch_ttest(feats, "disability_ordinal", 1, 0, "avg_score"),
+    }
+    for name, result in tests.items():
+        items = [F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in result.columns]
+        parts.append(result.select(F.lit(name).alias("report"), F.explode(F.array(*items)).alias("e")).select("report", "e.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def analyse_features(features_with_run: DataFrame, out_dir: str) -> DataFrame:
+    """Write every result of the analysis of a feature table under ``out_dir``; one row per output."""
+    spark, out = features_with_run.sparkSession, out_dir.rstrip("/")
+    feats_with_run = spark.read.parquet(publish_table(features_with_run, f"{out}/features"))
     feats = feats_with_run.drop("code_module", "code_presentation")
 
     summary = describe.describe_metrics(feats)
@@ -41,6 +83,7 @@ def run_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     split = model.stratified_split(features.model_feature_rows(feats_with_run))
 
     results: dict[str, DataFrame] = {
+        "figures": figures(feats),
         "describe_metrics": summary,
         "correlation_matrix": describe.correlation_matrix(feats),
         "cohort_sizes": describe.cohort_sizes(feats),

@@ -17,7 +17,13 @@ from studyscope.plans.tables import Tables
 from studyscope.schemas import LOAD_ORDER, RAW_SCHEMAS
 from studyscope.session import new_work_folder
 from studyscope.sources.raw import read_raw_csv
-from studyscope.sources.sinks import SUBMISSION_BATCH_ROWS, append_jdbc, publish_table, truncate_jdbc_table
+from studyscope.sources.sinks import (
+    SUBMISSION_BATCH_ROWS,
+    append_jdbc,
+    empty_jdbc_tables,
+    open_jdbc_connection,
+    publish_tables,
+)
 
 SUMMARY_SCHEMA = "table string, rows bigint, violations bigint, written boolean"
 
@@ -80,14 +86,14 @@ def run_etl(spark: SparkSession, raw_dir: str, target_dir: str, source_format: s
     """Clean, check and, only when every check passes, replace all seven tables under ``target_dir``.
 
     One row per clean table: rows, violations, and whether it was written. Tables are replaced whole,
-    parents first, by publishing a new version of each (read them with ``sources.sinks.read_table``), so
-    a rerun leaves identical tables and nothing earlier is deleted.
+    parents first, and published with a single entry (read them with ``sources.sinks.read_published``): readers
+    see all the old tables until all the new ones are there, a rerun leaves identical tables, and nothing earlier
+    is deleted.
     """
     clean, summary = checked_clean_tables(spark, open_tables(spark, raw_dir, source_format))
     ok = all(v == 0 for _, _, v in summary)
     if ok:
-        for table in LOAD_ORDER:
-            publish_table(clean[table], f"{target_dir.rstrip('/')}/{table}")
+        publish_tables({table: clean[table] for table in LOAD_ORDER}, target_dir)
     return spark.createDataFrame([(t, r, v, ok) for t, r, v in summary], SUMMARY_SCHEMA)
 
 
@@ -109,8 +115,7 @@ def export_tables_to_database(
         if not url:
             raise ValueError("a JDBC url is required to export checked tables")
         props = dict(properties or {})
-        for table in reversed(LOAD_ORDER):
-            truncate_jdbc_table(clean[table], url, table, props)
+        empty_jdbc_tables(open_jdbc_connection(spark, url, props), list(reversed(LOAD_ORDER)))
         for table in LOAD_ORDER:
             batch = SUBMISSION_BATCH_ROWS if table == "student_assessment" else 10_000
             append_jdbc(clean[table], url, table, props, batch)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyscope.operators import cleaning, features
 from studyscope.sources.raw import read_raw
+from studyscope.sources.sinks import stored
 
 
 class Tables:
@@ -71,11 +72,11 @@ class Tables:
         """The per-enrolment feature table.
 
         Sums over the consolidated click table equal sums over the cleaned click rows, so the measures
-        read the cleaned rows directly and skip the consolidation shuffle. ``keep`` persists the table
+        read the cleaned rows directly and skip the consolidation shuffle. ``keep`` stores the table
         for jobs that read it more than once, so the click log is scanned once.
         """
         df = features.student_features(self.student_info, self.click_rows(), self.student_assessment, keep_run)
-        return df.persist() if keep else df
+        return stored(df, "features") if keep else df
 
     def course_features(self) -> DataFrame:
         """Per-enrolment features counted within the enrolment's own run."""

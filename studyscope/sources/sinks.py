@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyscope.session import new_work_folder
+
 SUBMISSION_BATCH_ROWS = 50_000
 
 
@@ -54,6 +56,24 @@ def publish_table(df: DataFrame, table_dir: str, max_rows_per_file: int = 0) ->
     return path
 
 
+def publish_tables(tables: dict[str, DataFrame], folder: str) -> str:
+    """Write several tables as one new version of ``folder`` and publish them together; returns the version's folder.
+
+    Readers of any of the tables (:func:`read_published`) see the earlier version until all of them are written.
+    """
+    folder, version = folder.rstrip("/"), new_version_id()
+    path = f"{folder}/versions/version={version}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    append_log_entry(SparkSession.active(), f"{folder}/published", 0, version)
+    return path
+
+
+def read_published(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the tables that were published together in ``folder``."""
+    return spark.read.parquet(f"{published_path(spark, folder)}/{table}")
+
+
 def published_path(spark: SparkSession, table_dir: str) -> str:
     """Folder of the latest published version of a table (a plain Parquet dataset)."""
     table_dir = table_dir.rstrip("/")
@@ -69,6 +89,17 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(published_path(spark, table_dir))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Whatever is built on the result reads that copy: nothing is computed twice, a lost executor doesn't send work
+    back to the sources, and unlike a cached DataFrame the copy is never mistaken for later input.
+    """
+    folder = new_work_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def append_table(df: DataFrame, path: str, max_rows_per_file: int = 0) -> None:
     """Add rows to the Parquet dataset at ``path``; ``max_rows_per_file`` bounds each written file."""
     writer = df.write.mode("append")
@@ -84,9 +115,32 @@ def write_single_csv(df: DataFrame, folder: str) -> str:
     return path
 
 
-def truncate_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Empty a database table, keeping its declared keys, by overwriting it with no rows."""
-    df.limit(0).write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=properties)
+def open_jdbc_connection(spark: SparkSession, url: str, properties: dict[str, str]):
+    """A ``java.sql.Connection`` of Spark's own process, without automatic commits."""
+    jvm = spark.sparkContext._jvm
+    if "driver" in properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    settings = jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    connection.setAutoCommit(False)
+    return connection
+
+
+def empty_jdbc_tables(connection, tables: list[str]) -> None:
+    """Delete all rows of the tables, in the given order and in one transaction.
+
+    Deleting, unlike truncating or replacing a table, keeps its declared keys and works while other tables refer
+    to it, as long as those come first.
+    """
+    try:
+        statement = connection.createStatement()
+        for table in tables:
+            statement.executeUpdate(f"DELETE FROM {table}")
+        connection.commit()
+    finally:
+        connection.close()
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_rows: int = 1000) -> None:

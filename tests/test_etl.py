@@ -8,12 +8,12 @@ from studyscope import jobs
 from studyscope.plans import etl
 from studyscope.schemas import LOAD_ORDER
 from studyscope.sources.raw import read_raw_csv
-from studyscope.sources.sinks import read_table
+from studyscope.sources.sinks import read_published
 from tests.rawdata import clean_raw_rows, write_raw_tables
 
 
 def _tables(spark, target):
-    return {t: read_table(spark, f"{target}/{t}") for t in LOAD_ORDER}
+    return {t: read_published(spark, target, t) for t in LOAD_ORDER}
 
 
 def test_clean_input_is_written_and_a_rerun_is_identical(spark, scratch):
@@ -104,8 +104,8 @@ def test_reload_from_csv_equals_reload_from_parquet(spark, scratch):
     summary = etl.run_etl(spark, f"{scratch}/csv", f"{scratch}/from_csv", source_format="csv").collect()
     assert all(r["written"] for r in summary)
     for table in LOAD_ORDER:
-        a = read_table(spark, f"{scratch}/from_parquet/{table}")
-        b = read_table(spark, f"{scratch}/from_csv/{table}")
+        a = read_published(spark, f"{scratch}/from_parquet", table)
+        b = read_published(spark, f"{scratch}/from_csv", table)
         assert a.schema == b.schema and sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), table
 
 
