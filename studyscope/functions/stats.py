@@ -8,7 +8,7 @@ Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STATISTICS = ["mean", "median", "stddev", "skewness", "kurtosis"]
@@ -18,13 +18,27 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def value_counts(df: DataFrame, value: Column, groups: list[str] = ()) -> DataFrame:
+    """Each distinct non-null ``v`` of ``value`` with its number of rows ``w``, per group.
+
+    Exact percentiles read this table instead of the rows: repeats are counted where they are read, and the task that
+    ranks a group's values receives each of them once.
+    """
+    values = df.select(*groups, value.cast("double").alias("v")).where(F.col("v").isNotNull())
+    return values.groupBy(*groups, "v").agg(F.count(F.lit(1)).alias("w"))
+
+
+def percentiles(*shares: float) -> Column:
+    """Interpolated percentiles over the rows of :func:`value_counts`, as an array."""
+    return F.percentile(F.col("v"), F.array(*[F.lit(share) for share in shares]), F.col("w"))
+
+
 def moment_aggregates(c: Column | str, name: str) -> list[Column]:
-    """Aggregates needed for the five-number summary of one column, named ``<name>__<part>``."""
+    """Aggregates needed for the summary of one column but its median, named ``<name>__<part>``."""
     x = _c(c).cast("double")
     return [
         F.count(x).alias(f"{name}__n"),
         F.avg(x).alias(f"{name}__mean"),
-        F.percentile(x, F.lit(0.5)).alias(f"{name}__median"),
         F.stddev_samp(x).alias(f"{name}__stddev"),
         F.var_pop(x).alias(f"{name}__m2"),
         F.skewness(x).alias(f"{name}__g1"),
