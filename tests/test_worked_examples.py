@@ -63,8 +63,8 @@ def test_data_quality_reports(spark, folder):
     report = {(t, c): v for t, c, *v in rows_of(jobs.coercion_report(spark, folder), "table", "column", "n_rows", "n_null", "n_sentinel", "n_truncated")}
     assert report["student_vle_raw", "date"] == [7, 0, 1, 0]
     assert report["vle_raw", "week_to"] == [2, 1, 0, 1]
-    orphans = jobs.orphan_student_facts(spark, folder).collect()
-    assert len(orphans) == 2 and all(r["id_student"] == 9 for r in orphans)
+    orphans = rows_of(jobs.orphan_student_facts(spark, folder), "id_student", "n_submissions", "n_click_rows", "clicks")
+    assert orphans == [(9, 1, 1, 1)]
     repeats = {r["table"]: (r["n_rows"], r["n_distinct"], r["n_repeated"]) for r in jobs.repeated_raw_rows(spark, folder).collect()}
     assert repeats["student_vle_raw"] == (7, 6, 1)
     assert repeats["student_info_raw"] == (3, 3, 0)
