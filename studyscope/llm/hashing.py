@@ -22,6 +22,9 @@ SOLID[[9, 10, 11, 12, 13, 32]] = False  # white space: tab to carriage return, a
 #: Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1_000_000
 
+#: Text whose results a task gathers before it passes them on.
+BATCH_BYTES = 6_000_000
+
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
@@ -97,7 +100,7 @@ def slices(texts: Sequence[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, some
 
 
-def smaller(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+def smaller(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in batches of about ``most_bytes`` of text in one column."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))

@@ -6,8 +6,8 @@ of Jaccard distances, in three steps that lose no link:
 1. Cells. Two linked sets differ in few members. The hash range is cut into more segments than that, so at
    least one segment has the same members in both. Sets with an equal segment share a cell. This step replaces a
    choice of pivots for the whole corpus: nearly all pairs of documents have distance 1, so every region around
-   such pivots would hold every document. Sets of a cell whose sizes, or numbers of members in parts of the hash
-   range, differ by more than linked sets can are told apart at once.
+   such pivots would hold every document. Sets that share fewer cells than linked ones do, or whose sizes or
+   numbers of members in parts of the hash range differ by more, are told apart at once.
 2. Regions. Sets that cells still connect form a region. Large regions are dealt out as pairs of blocks.
 3. Within a region, pivots split the documents into Voronoi cells. By the triangle inequality, a document can
    link into another cell only if it is at most twice the largest linking distance further from that pivot than
@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,10 @@ PIVOTS = 8
 #: Parts of a set's profile; a power of two.
 PROFILE_SIZE = 64
 
+#: Numbers of segments that there are, and sets from which on a cell counts as crowded.
+LEVELS = 64
+CROWD = 6
+
 
 def ngram_sets(texts: list[bytes | None], n: int, hasher: hashing.WordHasher) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct word n-grams."""
@@ -91,7 +96,7 @@ class Segments:
     def __init__(self, similarity: str):
         self.similarity = Fraction(similarity)
         self.counts = [2]
-        while self.counts[-1] < 10**9:
+        while len(self.counts) < LEVELS:
             self.counts.append(max(self.counts[-1] + 1, self.counts[-1] * 7 // 5))
 
     def differing(self, a: int, b: int) -> int:
@@ -100,17 +105,26 @@ class Segments:
 
     @cache
     def levels(self, size: int) -> tuple[int, ...]:
-        """Segment counts under which a set meets every larger partner, and every smaller one."""
+        """Numbers of the segment counts under which a set meets every larger partner, and every smaller one.
+
+        There are a seventh more segments than linked sets can differ in, and two to spare.
+        """
         largest = int(size / self.similarity)
         if self.differing(size, largest) == 0:  # only equal sets link
             return ()
-        needed = [self.differing(b, b) + 2 for b in (size, largest)]
-        return tuple({next(c for c in self.counts if c >= need) for need in needed})
+        needed = [self.differing(b, b) * 8 // 7 + 2 for b in (size, largest)]
+        return tuple({next(i for i, c in enumerate(self.counts) if c >= need) for need in needed})
+
+    def fewest_shared(self, level: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Cells that linked sets of ``a`` and ``b`` members share at a level, at least."""
+        share = float((1 - self.similarity) / (1 + self.similarity)) + 1e-12
+        return np.array(self.counts)[level] - np.floor((a + b) * share).astype(np.int64) - 1
 
     def cells(self, members: np.ndarray) -> np.ndarray:
-        """The hashes of the set's segments at its levels."""
+        """The hashes of the set's segments at its levels, the level in the lowest bits."""
         found = []
-        for count in self.levels(len(members)):
+        for level in self.levels(len(members)):
+            count = self.counts[level]
             step = np.uint64(2**64 // count)
             segment = np.minimum(members // step, np.uint64(count - 1))
             starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
@@ -119,8 +133,9 @@ class Segments:
             if count - len(starts) > 1:
                 # Two segments are to spare, so only a pair with several empty ones could share no others.
                 empty = np.setdiff1d(np.arange(count, dtype=np.uint64), segment[starts])
-                content, label = np.append(content, np.zeros_like(empty)), np.append(label, empty + np.uint64(count << 32))
-            found.append(hashing.mix(hashing.mix(content) + label))
+                content = np.append(content, np.zeros_like(empty))
+                label = np.append(label, empty + np.uint64(count << 32))
+            found.append(hashing.mix(hashing.mix(content) + label) // np.uint64(LEVELS) * np.uint64(LEVELS) + np.uint64(level))
         return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
@@ -130,7 +145,7 @@ def sketch(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
 
     def blocks(batches):
         hasher = hashing.WordHasher()
-        for batch in batches:
+        for batch in hashing.smaller(batches, 1):
             sets = ngram_sets(batch.column(1).to_pylist(), n, hasher)
             rows = [(len(s), set_id(s) if len(s) else None, profile(s)) for s in sets]
             columns = zip(*rows) if rows else ((), (), ())
@@ -151,12 +166,15 @@ def distinct_places(cells: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
 
 
 def shared_cells(docs: DataFrame, n: int, similarity: str, text_col: str) -> DataFrame:
-    """``cell`` and ``set_id`` for every cell that several sets share."""
+    """Every cell that several sets share, with its ``level``.
+
+    A row holds a pair ``a``, ``b`` of its sets, or one set ``a`` where the cell is crowded.
+    """
     n_ranges = hashing.range_count(docs.sparkSession)
 
     def placed(batches):
         hasher, segments = hashing.WordHasher(), Segments(similarity)
-        for batch in batches:
+        for batch in hashing.smaller(batches, 0):
             cells, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for members in ngram_sets(batch.column(0).to_pylist(), n, hasher):
                 if len(found := segments.cells(members)):
@@ -167,49 +185,86 @@ def shared_cells(docs: DataFrame, n: int, similarity: str, text_col: str) -> Dat
 
     def met(table):
         cells, owners = distinct_places(*hashing.unpacked(table, [np.uint64, np.int64]))
-        same = np.concatenate([[False], cells[1:] == cells[:-1], [False]])
-        shared = (same[1:] | same[:-1])[: len(cells)]
-        return pa.table({"cell": cells[shared].view(np.int64), "set_id": owners[shared]})
+        starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])) if len(cells) else np.empty(0, int)
+        counts = np.diff(np.append(starts, len(cells)))
+        cell, a, b = [], [], []
+        for count in range(2, CROWD):
+            some = starts[counts == count]
+            for i, j in combinations(range(count), 2):
+                cell.append(cells[some])
+                a.append(owners[some + i])
+                b.append(owners[some + j])
+        crowded = np.repeat(counts >= CROWD, counts)
+        pairs = sum(map(len, a))
+        cell, a = np.concatenate([*cell, cells[crowded]]), np.concatenate([*a, owners[crowded]])
+        alone = np.arange(len(a)) >= pairs
+        return pa.table({
+            "level": (cell % np.uint64(LEVELS)).astype(np.int32), "cell": cell.view(np.int64), "a": a,
+            "b": pa.array(np.concatenate([*b, owners[crowded]]), mask=alone),
+        })
 
     blocks = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(placed, "range int, c0 binary, c1 binary")
-    return blocks.groupBy("range").applyInArrow(met, "cell bigint, set_id bigint")
+    return blocks.groupBy("range").applyInArrow(met, "level int, cell bigint, a bigint, b bigint")
 
 
-def possible_links(cells: DataFrame, sets: DataFrame, similarity: str) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect all sets which share a cell and whose sizes and profiles allow a link."""
-    share = float((1 - Fraction(similarity)) / (1 + Fraction(similarity))) + 1e-12
-    n_ranges = hashing.range_count(cells.sparkSession)
+def near(sizes, profiles, i, j, share: float) -> np.ndarray:
+    """Whether the sizes and profiles of sets ``i`` and ``j`` allow a link."""
+    apart = np.abs(profiles[i].astype(np.int16) - profiles[j]).sum(axis=-1)
+    return np.maximum(apart, np.abs(sizes[i] - sizes[j])) <= share * (sizes[i] + sizes[j])
 
-    def compared(table):
+
+def possible_links(shared: DataFrame, sets: DataFrame, similarity: str) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all sets which may link.
+
+    Linked sets share many cells, and chance leads other large sets to share few. Pairs are therefore counted over all
+    cells but crowded ones, and stay if crowded cells can make up for what is missing. Sets that have enough
+    crowded cells to be linked by those alone are compared within them.
+    """
+    segments = Segments(similarity)
+    share = float((1 - segments.similarity) / (1 + segments.similarity)) + 1e-12
+    n_ranges = hashing.range_count(shared.sparkSession)
+    crowded = shared.where("b is null").select("level", "cell", F.col("a").alias("set_id"))
+    crowds = crowded.groupBy("set_id", "level").agg(F.count("*").alias("crowds"))
+    counted = shared.where("b is not null").groupBy("level", "a", "b").agg(F.count("*").alias("n"))
+    for side in ("a", "b"):
+        described = sets.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("profile").alias(f"profile_{side}"))
+        more = crowds.select(F.col("set_id").alias(side), "level", F.col("crowds").alias(f"crowds_{side}"))
+        counted = counted.join(described, side).join(more, [side, "level"], "left")
+    counted = counted.withColumn("crowds", F.least(F.coalesce("crowds_a", F.lit(0)), F.coalesce("crowds_b", F.lit(0))))
+
+    def often_enough(batches):
+        for batch in batches:
+            n, level, crowds, *sizes = (batch[c].to_numpy() for c in ("n", "level", "crowds", "size_a", "size_b"))
+            profiles = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, PROFILE_SIZE) for c in ("profile_a", "profile_b")]
+            kept = near(sizes, profiles, 0, 1, share) & (n >= segments.fewest_shared(level, *sizes) - crowds)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    def connected(table):
         order = np.argsort(table["cell"].to_numpy(), kind="stable")
-        cell, ids = table["cell"].to_numpy()[order], table["set_id"].to_numpy()[order]
-        sizes = table["size"].to_numpy()[order]
+        cell, ids, sizes, level, crowds = (table[c].to_numpy()[order] for c in ("cell", "set_id", "size", "level", "crowds"))
         profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE_SIZE)[order]
-        starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-        counts = np.diff(np.append(starts, len(cell)))
-
-        def near(i, j) -> np.ndarray:
-            apart = np.abs(profiles[i].astype(np.int16) - profiles[j]).sum(axis=-1)
-            return np.maximum(apart, np.abs(sizes[i] - sizes[j])) <= share * (sizes[i] + sizes[j])
-
-        two = starts[counts == 2]
-        two = two[near(two, two + 1)]
-        a, b = [ids[two]], [ids[two + 1]]
-        for start, count in zip(starts[counts > 2].tolist(), counts[counts > 2].tolist()):
-            for i in range(start, start + count - 1):
-                others = np.arange(i + 1, start + count)
-                others = others[near(i, others)]
-                if len(others):
-                    a.append(ids[others[:1]])
-                    b.append(ids[i : i + 1])
-                    a.append(np.full(len(others) - 1, ids[i]))
-                    b.append(ids[others[1:]])
+        most = np.floor(sizes / float(segments.similarity) + 1e-9).astype(np.int64)
+        kept = np.flatnonzero(crowds >= segments.fewest_shared(level, sizes, most))
+        a, b = [ids[:0]], [ids[:0]]
+        for left in np.split(kept, np.flatnonzero(np.diff(cell[kept])) + 1):
+            ahead = []
+            while len(left):
+                if not ahead:
+                    ahead, left = [left[0]], left[1:]
+                i = ahead.pop()
+                found = near(sizes, profiles, i, left, share)
+                ahead += left[found].tolist()
+                a.append(np.full(found.sum(), ids[i]))
+                b.append(ids[left[found]])
+                left = left[~found]
         links = pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
         return pa.Table.from_pandas(links, preserve_index=False)
 
-    described = cells.join(sets.select("set_id", "size", "profile"), "set_id")
-    ranged = described.groupBy(F.pmod("cell", F.lit(n_ranges)).alias("range"))
-    return ranged.applyInArrow(compared, "a bigint, b bigint").distinct()
+    columns = ["level", "n", "crowds", "a", "b", "size_a", "size_b", "profile_a", "profile_b"]
+    apart = counted.select(*columns).mapInArrow(often_enough, "a bigint, b bigint")
+    within = crowded.join(crowds, ["set_id", "level"]).join(sets.select("set_id", "size", "profile"), "set_id")
+    within = within.groupBy(F.pmod(F.xxhash64("cell"), F.lit(n_ranges)).alias("range")).applyInArrow(connected, "a bigint, b bigint")
+    return apart.union(within).distinct()
 
 
 class Region:
@@ -276,7 +331,7 @@ def region_links(docs: DataFrame, regions: DataFrame, sets: DataFrame, n: int, s
 
     def read_sets(batches):
         hasher = hashing.WordHasher()
-        for batch in batches:
+        for batch in hashing.smaller(batches, 0):
             found = list(ngram_sets(batch.column(0).to_pylist(), n, hasher))
             # A row that repeats an id with another text isn't the one that was chosen.
             same = pa.array([len(s) > 0 and set_id(s) == i for s, i in zip(found, batch.column(1).to_pylist())], pa.bool_())
@@ -321,7 +376,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("profile").alias("profile")
     ).write.parquet(f"{folder}-sets")
     sets = spark.read.parquet(f"{folder}-sets")
-    possible = possible_links(shared_cells(docs, n, similarity, text_col), sets, similarity)
+    shared_cells(docs, n, similarity, text_col).write.parquet(f"{folder}-cells")
+    possible = possible_links(spark.read.parquet(f"{folder}-cells"), sets, similarity)
     links = region_links(docs, connected_components(possible, "a", "b"), sets, n, similarity, id_col, text_col)
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "set_id", "component": "linked_set"})
     grouped = sketches.join(groups, "set_id", "left").withColumn("group", F.coalesce("linked_set", "set_id"))

@@ -123,7 +123,7 @@ def repeated_stretches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
     def placed(batches):
         hasher = hashing.WordHasher()
-        for batch in batches:
+        for batch in hashing.smaller(batches, 1):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             parts = [(np.empty(0, np.uint64), ids[:0], np.empty(0, np.int64), np.empty(0, np.int64))]
             for first, texts in hashing.slices(batch.column(1).to_pylist()):
