@@ -1,18 +1,21 @@
-"""Removal of repeated passages: runs of several consecutive sentences that stand elsewhere already.
-
-Each text is cut into sentences, at sentence ends and line breaks; sentences of more than ``LONGEST`` words are
-cut on. From every sentence starts, and at every sentence ends, the shortest run of at least ``SENTENCES``
-sentences and ``WORDS`` words. The hashes of all runs meet globally. Of equal runs, the one in the document
-with the smallest id, and there the earliest, stays; sentences that any other one covers are removed. With the
-default sizes, a repeated passage of more than 50 words that consists of whole sentences always goes whole,
-while short formulas and stock phrases stay.
+"""Removal of repeated passages: runs of several consecutive sentences, or of many words, that stand elsewhere already.
+
+Each text is cut into sentences, at sentence ends and line breaks; one of more than ``LONGEST`` words counts as
+several. From every sentence starts, and at every sentence ends, the shortest run of at least ``SENTENCES``
+sentences and ``WORDS`` words. So that passages are also found where they begin or end within a sentence, or have
+no sentence ends at all, the words themselves decide on further cuts: before the smallest word hash of every
+``WINDOW`` words in a row. Equal words are cut alike wherever they stand; between these cuts, the runs have at
+least ``PASSAGE_WORDS`` words. The hashes of all runs meet globally. Of equal runs, the one in the document with
+the smallest id, and there the earliest, stays; words that any other one covers are removed. With the default
+sizes, a repeated passage of more than 50 words goes whole if it consists of whole sentences, and otherwise but
+for fewer than ``WINDOW`` words at its start and at most ``WINDOW`` at its end. Short formulas and stock phrases stay.
 
 A task settles the repeats of its own block first and forwards one run per hash, so a passage that a third of
 all documents share costs one row per task. Removed stretches travel merged.
 
 Results for odd input: upper and lower case (A-Z) and white space make no difference; a null text stays null and
 an empty one empty; a document that repeats an earlier one whole becomes empty, but its row stays; rows that
-repeat an id and its text count as one document and keep or lose the same sentences. Ids must be integers.
+repeat an id and its text count as one document and keep or lose the same words. Ids must be integers.
 Other columns pass through.
 """
 
@@ -22,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,8 @@ from studyscope.session import new_work_folder
 SENTENCES = 3
 WORDS = 20
 LONGEST = 16
+WINDOW = 8
+PASSAGE_WORDS = 33
 
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[ord(mark) for mark in ".!?"]] = True
@@ -39,20 +45,22 @@ ENDS[[ord(mark) for mark in ".!?"]] = True
 
 @dataclass
 class Sentences:
-    """The sentences of several texts, one after the other."""
+    """The words of several texts, one text after the other, and where they are cut."""
 
     #: Number of the first word of each sentence, over all texts, with the end appended.
-    words: np.ndarray
-    #: Where each sentence begins in the bytes of its own text.
+    sentences: np.ndarray
+    #: The same for the pieces between sentence ends and the cuts that the words decide on.
+    pieces: np.ndarray
+    #: Where each word begins in the bytes of its own text.
     offsets: np.ndarray
-    #: Number of each text's first sentence, with the end appended.
+    #: Number of each text's first word, with the end appended.
     bounds: np.ndarray
     #: Hash of each word.
     hashes: np.ndarray
 
     @classmethod
     def of(cls, texts: list[bytes], hasher: hashing.WordHasher) -> Sentences:
-        """Cut texts into sentences."""
+        """Cut texts into sentences and pieces."""
         found = hasher.locate([text.lower() for text in texts])
         n = len(found.starts)
         lines = np.cumsum(found.data == 10)
@@ -62,29 +70,46 @@ class Sentences:
         first[1:] = np.append(broken[:-1], True) if n else True
         first[found.bounds] = True
         at = np.arange(n + 1)
-        begins = np.flatnonzero((at - np.maximum.accumulate(np.where(first, at, 0))) % LONGEST == 0)
-        text_of = np.searchsorted(found.bounds, begins[:-1], side="right") - 1
-        offsets = found.starts[begins[:-1]] - found.text_starts[text_of]
-        return cls(begins, offsets, np.searchsorted(begins, found.bounds), hasher.hashes(found))
+        sentences = np.flatnonzero((at - np.maximum.accumulate(np.where(first, at, 0))) % LONGEST == 0)
+        hashes = hasher.hashes(found)
+        offsets = found.starts - np.repeat(found.text_starts[:-1], np.diff(found.bounds))
+        return cls(sentences, np.flatnonzero(first | smallest(hashes, first)), offsets, found.bounds, hashes)
+
+
+def smallest(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each word has the smallest hash (the last of equal ones) of some ``WINDOW`` words of one sentence."""
+    found = np.zeros(len(first), dtype=bool)
+    if len(hashes) >= WINDOW:
+        sentence = np.cumsum(first)
+        least = np.lib.stride_tricks.sliding_window_view(hashes[::-1], WINDOW).argmin(axis=1)[::-1]
+        at = np.arange(len(least))
+        found[(at + WINDOW - 1 - least)[sentence[at] == sentence[at + WINDOW - 1]]] = True
+    return found
+
+
+def shortest(cuts: np.ndarray, bounds: np.ndarray, n_pieces: int, n_words: int) -> np.ndarray:
+    """First word and end of the shortest runs from and to every cut that have so many pieces and words."""
+    at, limits = np.arange(len(cuts) - 1), np.searchsorted(cuts, bounds)
+    text = np.searchsorted(limits, at, side="right") - 1
+    stop = np.maximum(at + n_pieces, np.searchsorted(cuts, cuts[:-1] + n_words))
+    fits = stop <= limits[text + 1]
+    ahead = np.stack([at[fits], stop[fits]])
+    start = np.minimum(at + 1 - n_pieces, np.searchsorted(cuts, cuts[1:] - n_words, side="right") - 1)
+    fits = start >= limits[text]
+    back = np.stack([start[fits], at[fits] + 1])
+    return cuts[np.concatenate([ahead, back], axis=1)]
 
 
 def runs(found: Sentences) -> tuple[np.ndarray, ...]:
-    """Hash, text number, first sentence and end sentence (within the text) of every run."""
-    words, bounds = found.words, found.bounds
-    count = len(words) - 1
-    at = np.arange(count)
-    text = np.searchsorted(bounds, at, side="right") - 1
-    stop = np.maximum(at + SENTENCES, np.searchsorted(words, words[:-1] + WORDS))
-    fits = stop <= bounds[text + 1]
-    ahead = np.stack([at[fits], stop[fits]])
-    start = np.minimum(at + 1 - SENTENCES, np.searchsorted(words, words[1:] - WORDS, side="right") - 1)
-    fits = start >= bounds[text]
-    back = np.stack([start[fits], at[fits] + 1])
-    begin, end = np.divmod(np.unique(np.concatenate([ahead, back], axis=1).T @ np.array([count + 1, 1])), count + 1)
-    up, down = hashing.powers(hashing.BASE, len(found.hashes) + 1), hashing.powers(hashing.INVERSE, len(found.hashes) + 1)
+    """Hash, text number, first word and end (within the text) of every run."""
+    bounds, count = found.bounds, len(found.hashes)
+    both = [shortest(found.sentences, bounds, SENTENCES, WORDS), shortest(found.pieces, bounds, 1, PASSAGE_WORDS)]
+    begin, end = np.divmod(np.unique(np.concatenate(both, axis=1).T @ np.array([count + 1, 1])), count + 1)
+    text = np.searchsorted(bounds, begin, side="right") - 1
+    up, down = hashing.powers(hashing.BASE, count + 1), hashing.powers(hashing.INVERSE, count + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * up[:-1])])
-    hashes = hashing.mix((sums[words[end]] - sums[words[begin]]) * down[words[begin]])
-    return hashes, text[begin], begin - bounds[text[begin]], end - bounds[text[begin]]
+    hashes = hashing.mix((sums[end] - sums[begin]) * down[begin])
+    return hashes, text, begin - bounds[text], end - bounds[text]
 
 
 def settle(hashes: np.ndarray, docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +142,7 @@ def merged(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 
 def repeated_stretches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``begin`` and ``end``: the sentences of each document that repeated runs cover."""
+    """``id``, ``begin`` and ``end``: the words of each document that repeated runs cover."""
     n_ranges = hashing.range_count(docs.sparkSession)
     kinds = [np.uint64, np.int64, np.int32, np.int32, np.bool_]
 
@@ -151,8 +176,20 @@ def repeated_stretches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     return blocks.groupBy("range").applyInArrow(met, "id bigint, begin bigint, end bigint")
 
 
+def united(batches):
+    """Each row's list of stretches with those merged that meet or overlap."""
+    for batch in batches:
+        ids, gone = batch.columns
+        begins, ends = (field.to_numpy(zero_copy_only=False) for field in gone.flatten().flatten())
+        rows = np.repeat(np.arange(len(ids)), pc.list_value_length(gone).to_numpy(zero_copy_only=False))
+        rows, begins, ends = merged(rows, begins, ends)
+        stretches = pa.StructArray.from_arrays([pa.array(begins), pa.array(ends)], ["begin", "end"])
+        limits = pa.array(np.searchsorted(rows, np.arange(len(ids) + 1)), pa.int32())
+        yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(limits, stretches)], names=["id", "gone"])
+
+
 def without_stretches(texts: list[bytes], stretches: list[list[dict]], hasher: hashing.WordHasher) -> list[bytes]:
-    """Each text without the given sentences."""
+    """Each text without the given words."""
     found, left = Sentences.of(texts, hasher), []
     for i, (text, gone) in enumerate(zip(texts, stretches)):
         offsets = [0, *found.offsets[found.bounds[i] + 1 : found.bounds[i + 1]].tolist(), len(text)]
@@ -167,10 +204,10 @@ def without_stretches(texts: list[bytes], stretches: list[list[dict]], hasher: h
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows, their texts without the sentences of repeated passages."""
+    """The input rows, their texts without repeated passages."""
     spark, folder = docs.sparkSession, new_work_folder(docs.sparkSession, "passages")
     found = repeated_stretches(docs, id_col, text_col).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("gone"))
-    found.write.parquet(folder)
+    found.mapInArrow(united, "id bigint, gone array<struct<begin: bigint, end: bigint>>").write.parquet(folder)
 
     @F.pandas_udf("string")
     def rest(texts, stretches):

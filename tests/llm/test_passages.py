@@ -61,3 +61,30 @@ def test_every_repeated_passage_of_more_than_fifty_words_goes_whole(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs).collect()}
     assert left == dict(rows[::2]) | expected
+
+
+def test_passages_are_found_in_the_middle_of_sentences(spark):
+    rng = random.Random(4)
+
+    def words(n):
+        return [f"w{rng.randrange(100_000)}" for _ in range(n)]
+
+    rows, passages_at = [], {}
+    for i in range(80):
+        passage = words(rng.randint(51, 70))
+        if i % 2:  # with sentence ends at any place
+            passage = [word + "." if rng.random() < 0.1 else word for word in passage]
+        for doc in (i, 100 + i):
+            before, after = words(rng.randint(1, 40)), words(rng.randint(1, 40))
+            rows.append((doc, " ".join([*before, *passage, *after])))
+            passages_at[doc] = before, passage, after
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in passages.remove_repeated_passages(docs).collect()}
+    for doc, text in rows:
+        before, passage, after = passages_at[doc]
+        if doc < 100:
+            assert left[doc] == text.split()
+        else:
+            rest = left[doc][len(before) : len(left[doc]) - len(after)]
+            assert left[doc] == [*before, *rest, *after]
+            assert len(rest) < 2 * passages.WINDOW
