@@ -3,10 +3,12 @@
 A seed is a fixed mask over consecutive words that ignores some of them. Each text position gives one hash per
 mask; those that a benchmark item has too are hits. A replaced word spoils only the seeds that look at it, so a
 copied passage leaves hits unless it was rewritten throughout. Around its hits, the item and the text are then
-compared word by word, and an overlap counts when enough of the words are the same.
+compared word by word, and an overlap counts when enough of the words are the same: over all hits of an alignment
+together, or else over each group of hits without a gap, so that a copied part of ``MIN_WORDS`` equal words counts
+whatever stands around it. An item of fewer than ``MIN_WORDS`` words counts when all of it is there.
 
 Everything is built-in column expressions. The hashes of the corpus are never shuffled: the benchmark's are
-broadcast after a check of their number; beyond it, Spark joins both sides by hash. Hits are merged by document,
+broadcast after a check of their number; beyond it, Spark joins both sides by hash. Hits are gathered by document,
 item and alignment before the texts are looked at again.
 
 Results for odd input: words are lower-case runs of letters and digits; null and empty texts, and items of fewer
@@ -16,7 +18,7 @@ document; other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyscope.operators.joins import join_small
@@ -46,6 +48,14 @@ def seeds(texts: DataFrame) -> DataFrame:
     return placed.select("id", "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def stretches(hits: Column) -> Column:
+    """First and last hit of all the sorted ``hits`` together, and of each group of them without a gap."""
+    firsts = F.filter(hits, lambda at, i: (i == 0) | (at - F.get(hits, i - 1) > SPAN))
+    lasts = F.filter(hits, lambda at, i: (i == F.size(hits) - 1) | (F.get(hits, i + 1) - at > SPAN))
+    groups = F.transform(firsts, lambda first, i: F.struct(first.alias("first"), F.get(lasts, i).alias("last")))
+    return F.concat(F.array(F.struct(F.array_min(hits).alias("first"), F.array_max(hits).alias("last"))), groups)
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Passages that documents share with benchmark items.
@@ -61,7 +71,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
     hits = join_small(seeds(texts), known, "seed").groupBy(
         F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift")
-    ).agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"))
+    ).agg(F.array_sort(F.collect_set("item_at")).alias("hits"))
     hits.write.parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
 
@@ -69,22 +79,34 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
     suspects = join_small(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), ids, "doc_id", "left_semi")
     suspects = suspects.select("doc_id", words(F.col("text")).alias("doc_words"))
     items = items.select(F.col("id").alias("item_id"), F.col("words").alias("item_words"))
-    begin = F.greatest(F.col("first") - MARGIN, -F.col("shift"), F.lit(0))
-    end = F.least(
-        F.col("last") + SPAN + MARGIN, F.size("item_words"), F.size("doc_words") - F.col("shift")
-    )
     both = suspects.join(join_small(hits, items, "item_id"), "doc_id").select(
-        "doc_id", "item_id", "doc_words", "item_words", "shift", begin.alias("begin"), end.alias("end")
+        "doc_id", "item_id", "doc_words", "item_words", "shift", F.posexplode(stretches(F.col("hits"))).alias("part", "hit")
     )
+    begin = F.greatest(F.col("hit.first") - MARGIN, -F.col("shift"), F.lit(0))
+    end = F.least(F.col("hit.last") + SPAN + MARGIN, F.size("item_words"), F.size("doc_words") - F.col("shift"))
     equal = F.filter(
         F.sequence("begin", F.col("end") - 1),
         lambda k: F.get("item_words", k) == F.get("doc_words", k + F.col("shift")),
     )
-    compared = both.where(F.col("end") - F.col("begin") >= MIN_WORDS).select(
-        "doc_id", "item_id", (F.col("begin") + F.col("shift")).cast("long").alias("doc_word"),
-        (F.col("end") - F.col("begin")).cast("long").alias("n_compared"), F.size(equal).cast("long").alias("n_equal"),
+    compared = both.withColumns({"begin": begin, "end": end}).select(
+        "doc_id", "item_id", "shift", "part", "begin", "end", F.size("item_words").alias("size"), equal.alias("equal")
     )
-    return compared.where(F.col("n_equal") >= MIN_SHARE * F.col("n_compared")).distinct()
+
+    def enough(least: Column, begin: Column, end: Column) -> Column:
+        return (least >= MIN_WORDS) & (F.size("equal") >= MIN_SHARE * (end - begin))
+
+    first, last = F.array_min("equal"), F.array_max("equal") + 1  # without the margins' outer words that differ
+    whole = enough(F.col("end") - F.col("begin"), F.col("begin"), F.col("end"))
+    part = enough(F.size("equal"), first, last)
+    found = compared.where(whole | part | (F.size("equal") == F.col("size"))).select(
+        "doc_id", "item_id", "shift", "part", first.alias("begin"), last.alias("end"), F.size("equal").alias("n_equal")
+    )
+    # Groups of hits matter only where the hits of the alignment don't make one overlap together.
+    best = F.min("part").over(Window.partitionBy("doc_id", "item_id", "shift"))
+    return found.withColumn("best", best).where("best > 0 or part = 0").select(
+        "doc_id", "item_id", (F.col("begin") + F.col("shift")).cast("long").alias("doc_word"),
+        (F.col("end") - F.col("begin")).cast("long").alias("n_compared"), F.col("n_equal").cast("long").alias("n_equal"),
+    ).distinct()
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

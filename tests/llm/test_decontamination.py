@@ -40,3 +40,23 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a " * 30)], "item_id long, text string")
     assert decontamination.overlaps(docs.limit(0), benchmark).count() == 0
     assert decontamination.overlaps(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copied_parts_and_short_items_are_found(spark):
+    def words(name, n):
+        return [f"{name}{k}" for k in range(n)]
+
+    long, short = words("long", 59), words("short", 10)
+    texts = {
+        1: [*long[:15], *words("reworded", 29), *long[-15:]],
+        2: [*words("a", 30), *long[20:32], *words("b", 30)],
+        3: [*words("c", 30), *short, *words("d", 30)],
+        4: [*words("e", 30), *long[20:30], *words("f", 30)],  # too short a part of the item
+        5: [*words("g", 30), *short[:9], *words("h", 30)],
+        6: [*long[:14], *words("other", 31), *long[45:54], *words("i", 30)],  # a stray hit far from a copied part
+        7: long,
+    }
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = sorted(map(tuple, decontamination.overlaps(docs, benchmark).collect()))
+    assert found == [(1, 1, 0, 15, 15), (1, 1, 44, 15, 15), (2, 1, 30, 12, 12), (3, 2, 30, 10, 10), (6, 1, 0, 14, 14), (7, 1, 0, 59, 59)]
