@@ -33,6 +33,7 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style template noscript iframe textarea title object audio video canvas svg math".split())
 UNSEEN = frozenset("head datalist".split())
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
 
 #: Line breaks around block elements: 2 leaves a blank line.
 BREAKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split(), 2) | dict.fromkeys(
@@ -143,7 +144,7 @@ def close(element: Element, parent: Element) -> None:
 
 def render(page: str) -> str:
     """The visible text of a page."""
-    stack, at, skip = [Element("", False, False)], 0, None
+    stack, at = [Element("", False, False)], 0
     n_open = Counter()
 
     def end(tag: str) -> None:
@@ -160,13 +161,9 @@ def render(page: str) -> str:
             found = unescape(found) if "&" in found else found
             top.content.append(Kept(found) if top.pre else found)
 
-    for match in TAG.finditer(page):
+    while match := TAG.search(page, at):
         closing, name, attributes = match.groups()
         tag = name.lower() if name else ""
-        if skip:
-            if closing and tag == skip:
-                skip, at = None, match.end()
-            continue
         text(page[at : match.start()])
         at = match.end()
         if not tag:
@@ -184,7 +181,9 @@ def render(page: str) -> str:
                 if element.tag in limits:
                     break
         if tag in RAW:
-            skip = tag if not attributes.endswith("/") else None
+            if not attributes.endswith("/"):  # what looks like a tag in there is none
+                over = RAW_END[tag].search(page, at)
+                at = over.end() if over else len(page)
         elif tag == "br":
             stack[-1].content.append(Kept("\n") if stack[-1].pre else 1)
         elif tag in VOID:
@@ -197,8 +196,7 @@ def render(page: str) -> str:
                 element.next_number = int(start[1])
             stack.append(element)
             n_open[tag] += 1
-    if not skip:
-        text(page[at:])
+    text(page[at:])
     while len(stack) > 1:
         end(stack[-1].tag)
     root = stack[0]

@@ -20,6 +20,8 @@ CASES = {
     "a < b &lt;c&gt; &amp;amp; <!-- <p>no --> d": "a < b <c> &amp; d",
     "</div></p>stray<td>cell": "stray\ncell",
     "<p title='a>b'>x</p><!-- open": "x",
+    "<script>for(i=0;i<n;i++){f(i)}</script><p>Text</p><SCRIPT>a<b</SCRIPT >more<script>open": "Text\n\nmore",
+    "<style>a{content:'<b'}</style>x<script>s='</scripts>'</script>y": "xy",
 }
 
 
