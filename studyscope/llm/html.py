@@ -25,21 +25,26 @@ from pyspark.sql import functions as F
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
 )
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+MAY_HIDE = re.compile("hidden|none|collapse", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d+)""", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
-#: Elements without content, and those whose content isn't markup and isn't shown.
+#: Elements without content, those whose content isn't markup (only that of a text area is shown), and others that aren't shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style template noscript iframe textarea title object audio video canvas svg math".split())
-UNSEEN = frozenset("head datalist".split())
+RAW = frozenset("script style template noscript iframe textarea title".split())
+UNSEEN = frozenset("head datalist object audio video canvas annotation annotation-xml".split())
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
 
+#: Elements of drawings that other names stand for here, as they mean something else, or nothing, outside of drawings.
+DRAWN = {tag: f"svg {tag}" for tag in "text desc metadata defs symbol".split()}
+UNSEEN |= {DRAWN[tag] for tag in DRAWN if tag != "text"}
+
 #: Line breaks around block elements: 2 leaves a blank line.
 BREAKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split(), 2) | dict.fromkeys(
     "html body div section article main header footer nav aside address form fieldset li dt dd tr td th thead tbody tfoot "
     "caption figcaption details summary hr option".split(), 1
-)
+) | {DRAWN["text"]: 1}
 
 #: For each start tag, the open elements that it ends, and those beyond which it doesn't look.
 LISTS, TABLES = frozenset(("ul", "ol")), frozenset(("table",))
@@ -54,6 +59,21 @@ IMPLIED = {
 ) | {"body": ({"head"}, set())}
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's own attributes or inline style hide it."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    found = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(values))
+    style = {}
+    for declaration in unescape(found.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    display = style.get("display") or ("none" if "hidden" in found else "")
+    return display == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 class Kept(str):
     """Laid-out text whose white space stays."""
 
@@ -168,6 +188,9 @@ def render(page: str) -> str:
         at = match.end()
         if not tag:
             continue
+        in_drawing = n_open["svg"] > 0
+        if in_drawing:
+            tag = DRAWN.get(tag, tag)
         if closing:
             if n_open[tag]:
                 end(tag)
@@ -183,6 +206,8 @@ def render(page: str) -> str:
         if tag in RAW:
             if not attributes.endswith("/"):  # what looks like a tag in there is none
                 over = RAW_END[tag].search(page, at)
+                if tag == "textarea" and not (stack[-1].hidden or is_hidden(attributes)):
+                    stack[-1].content.append(Kept(unescape(page[at : over.start() if over else len(page)]).removeprefix("\n")))
                 at = over.end() if over else len(page)
         elif tag == "br":
             stack[-1].content.append(Kept("\n") if stack[-1].pre else 1)
@@ -190,12 +215,14 @@ def render(page: str) -> str:
             stack[-1].content += [1] if tag == "hr" else []
         else:
             top = stack[-1]
-            hidden = top.hidden or tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+            hidden = top.hidden or tag in UNSEEN or is_hidden(attributes)
             element = Element(tag, hidden, top.pre or tag == "pre")
             if tag == "ol" and (start := START.search(attributes)):
                 element.next_number = int(start[1])
             stack.append(element)
             n_open[tag] += 1
+            if attributes.endswith("/") and (in_drawing or n_open["math"] or tag == "svg"):
+                end(tag)  # only drawings and formulas have elements that end at once
     text(page[at:])
     while len(stack) > 1:
         end(stack[-1].tag)

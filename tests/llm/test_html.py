@@ -21,6 +21,12 @@ CASES = {
     "</div></p>stray<td>cell": "stray\ncell",
     "<p title='a>b'>x</p><!-- open": "x",
     "<script>for(i=0;i<n;i++){f(i)}</script><p>Text</p><SCRIPT>a<b</SCRIPT >more<script>open": "Text\n\nmore",
+    "<p title='A hidden gem'>a</p><div class='nav hidden md:block'>b</div><p data-x='style=\"display:none\"'>c": "a\n\nb\n\nc",
+    "<p HIDDEN=''>no</p><p style=visibility:hidden>no</p><b hidden/>no</b><p style='--display: none'>yes": "yes",
+    "a <textarea>b &lt;\n <i></textarea> c<textarea hidden>no</textarea>": "a b <\n <i> c",
+    "<math><mi>x</mi><mo>=</mo><mn>1</mn><mspace/><annotation>no</annotation></math>": "x=1",
+    "<svg><title>no</title><defs/><desc>no</desc><path d='M0'/><g><text>one</text><text>two</text></g></svg>after": "one\ntwo\nafter",
+    "<object><object>no</object>no</object><canvas>no</canvas><text>yes</text>": "yes",
     "<style>a{content:'<b'}</style>x<script>s='</scripts>'</script>y": "xy",
 }
 
