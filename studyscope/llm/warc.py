@@ -6,7 +6,7 @@ compressed as a whole or per record with gzip, as is usual; then one task reads
 contain the separator, the parts are joined again by the record's Content-Length.
 
 Results for odd input: a null payload is written as empty; a record that ends before its Content-Length keeps what
-there is and is marked ``truncated``; requests and metadata that name no capture in the archives are dropped by
+there is and is marked ``truncated``; requests and metadata without a link to a capture in the archives are dropped by
 :func:`assemble`; a capture without them has empty lists; an empty folder of archives gives no rows.
 """
 
@@ -31,7 +31,7 @@ MIN_REVISIT_BYTES = 1000
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORD = ("record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, date string, "
+RECORD = ("record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string, date string, "
           "http_header string, payload binary, payload_bytes bigint, payload_digest string, truncated boolean")
 
 
@@ -96,10 +96,12 @@ def write_archives(captures: DataFrame, folder: str) -> None:
 
 def parsed(header: bytes, block: bytes, truncated: bool) -> dict:
     """One record as a row."""
-    fields = {}
+    fields, concurrent_to = {}, []
     for line in header.decode("utf-8", "replace").split(BREAK)[1:]:
         name, _, value = line.partition(":")
         fields[name.strip().lower()] = value.strip()
+        if name.strip().lower() == "warc-concurrent-to":  # the one field that a record may repeat
+            concurrent_to.append(value.strip())
     http, payload = None, block
     if fields.get("content-type", "").startswith("application/http"):
         start, _, payload = block.partition(BETWEEN.encode())
@@ -113,7 +115,7 @@ def parsed(header: bytes, block: bytes, truncated: bool) -> dict:
             digest = base64.b32decode(digest.upper()).hex()
     return {
         "record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
-        "concurrent_to": fields.get("warc-concurrent-to"), "refers_to": fields.get("warc-refers-to"),
+        "concurrent_to": concurrent_to, "refers_to": fields.get("warc-refers-to"),
         "target_uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"), "http_header": http,
         "payload": payload, "payload_bytes": size, "payload_digest": digest, "truncated": truncated,
     }
@@ -145,16 +147,41 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     return pieces.mapInArrow(records, RECORD)
 
 
+def memberships(records: DataFrame) -> DataFrame:
+    """``record_id`` and ``capture``: the responses (or revisits) that other records are concurrent to.
+
+    Either record of a link may name the other, and links are followed through records that aren't responses.
+    """
+    spark, folder = records.sparkSession, new_work_folder(records.sparkSession, "memberships")
+    is_capture = F.col("record_type").isin("response", "revisit").alias("is_capture")
+    records.select("record_id", is_capture, F.explode_outer("concurrent_to").alias("other")).write.parquet(f"{folder}/named")
+    named = spark.read.parquet(f"{folder}/named")
+    captures = named.where("is_capture").select("record_id").distinct()
+    links = named.where("other is not null").select("record_id", "other")
+    links = links.union(links.select("other", "record_id")).distinct()
+    links.join(captures.withColumn("capture", F.col("record_id")), "record_id", "left").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    found = new = links.where("capture is not null").select(F.col("other").alias("record_id"), "capture")
+    between = links.where("capture is null").select("record_id", "other")
+    between.join(captures.withColumnRenamed("record_id", "other"), "other", "left_anti").write.parquet(f"{folder}/between")
+    between, turn = spark.read.parquet(f"{folder}/between"), 0
+    while not between.isEmpty() and not new.isEmpty():
+        reached = between.join(new, "record_id").select(F.col("other").alias("record_id"), "capture").distinct()
+        reached.join(found, ["record_id", "capture"], "left_anti").write.parquet(f"{folder}/{turn}")
+        new, turn = spark.read.parquet(f"{folder}/{turn}"), turn + 1
+        found = found.union(new)
+    return found
+
+
 def assemble(records: DataFrame) -> DataFrame:
     """One row per capture: its ``response`` (or revisit) record, and lists of its ``requests`` and ``metadata``.
 
-    Records belong to the response that they are concurrent to, directly or through another record.
+    Records belong to the response that they are concurrent to, directly or through other records.
     """
     record = F.struct("*").alias("record")
     responses = records.where(F.col("record_type").isin("response", "revisit")).select("record_id", record)
-    others = records.where(F.col("record_type").isin("request", "metadata")).select("record_id", "concurrent_to", record)
-    through = others.select(F.col("record_id").alias("concurrent_to"), F.col("concurrent_to").alias("next"))
-    joined = others.join(through, "concurrent_to", "left").withColumn("capture", F.coalesce("next", "concurrent_to"))
+    others = records.where(F.col("record_type").isin("request", "metadata")).select("record_id", record)
+    joined = others.join(memberships(records), "record_id")
     kinds = {"requests": "request", "metadata": "metadata"}
     lists = [F.collect_list(F.when(F.col("record.record_type") == kind, F.col("record"))).alias(name) for name, kind in kinds.items()]
     grouped = joined.groupBy(F.col("capture").alias("record_id")).agg(*lists)

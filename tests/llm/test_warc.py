@@ -54,6 +54,18 @@ def test_foreign_archives_with_chained_and_missing_records(spark, scratch):
     assert captures["<v>"].requests == []
 
 
+def test_records_are_joined_whichever_names_the_other(spark):
+    links = [
+        ("response", "r1", ["q1"]), ("request", "q1", []), ("metadata", "m1", ["r1"]),
+        ("response", "r2", ["q2", "m2"]), ("request", "q2", None), ("metadata", "m2", []),
+        ("revisit", "r3", []), ("request", "q3", ["r3"]), ("metadata", "a3", ["q3"]), ("metadata", "b3", ["a3"]), ("metadata", "c3", []),
+        ("resource", "s3", ["c3", "b3"]), ("metadata", "lost", ["nowhere"]), ("response", "r4", []),
+    ]
+    records = spark.createDataFrame(links, "record_type string, record_id string, concurrent_to array<string>")
+    found = {r.record_id: [sorted(x.record_id for x in part) for part in (r.requests, r.metadata)] for r in warc.assemble(records).collect()}
+    assert found == {"r1": [["q1"], ["m1"]], "r2": [["q2"], ["m2"]], "r3": [["q3"], ["a3", "b3", "c3"]], "r4": [[], []]}
+
+
 def test_no_captures(spark, scratch):
     warc.write_archives(spark.createDataFrame([], SCHEMA), f"{scratch}/none")
     assert warc.assemble(warc.read_archives(spark, f"{scratch}/none")).count() == 0
