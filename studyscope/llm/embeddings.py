@@ -1,6 +1,6 @@
 """Near-duplicate embeddings: exact links by cosine within the cells of a spherical k-means model.
 
-Equal vectors count as one throughout. K-means with cosine distances, fitted on a bounded sample, gives each vector
+Equal vectors, found by a 128-bit hash, count as one throughout. K-means with cosine distances, fitted on a bounded sample, gives each vector
 the cell of its nearest centre. Two vectors that link are at most ``reach`` apart, so if they lie in different cells,
 one of them is within half of that of the plane between the two centres: such vectors are guests in the other cell,
 and no link is lost. Within a cell, vectors are compared in blocks by matrix products in double precision.
@@ -52,7 +52,7 @@ def usable(vector: Column) -> Column:
 
 def unit_vectors(vectors: pa.Array, size: int) -> np.ndarray:
     """Vectors of one length as rows of length 1."""
-    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(float)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of very large or small numbers have no place
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
@@ -76,14 +76,15 @@ def fit_centres(vectors: DataFrame, n_vectors: int, n_cells: int, min_cosine: fl
 
 
 def place(groups: DataFrame, centres: np.ndarray, size: int, min_cosine: float) -> DataFrame:
-    """A row for every cell that a vector is in: its ``cell``, and its own cell as ``home``.
+    """Add each vector's own cell as ``home``; vectors that aren't of the model's ``size`` share one.
 
     ``core`` says whether it must link with all others in the core of its own cell, ``guest_in`` lists the other cells.
     """
     shared = groups.sparkSession.sparkContext.broadcast(centres)  # MAX_CELLS bounds its size
     half_reach = math.sqrt(2 - 2 * min_cosine) / 2 * (1 + MARGIN)
     within_core = math.cos(math.acos(min_cosine) / 2) + MARGIN
-    schema = "node bigint, home int, core boolean, guest_in array<int>"
+    same = groups.where(F.size("vector") == size)
+    added = [F.lit(0).alias("home"), F.lit(False).alias("core"), F.array().cast("array<int>").alias("guest_in")]
 
     def placed(batches):
         centres = shared.value
@@ -91,7 +92,7 @@ def place(groups: DataFrame, centres: np.ndarray, size: int, min_cosine: float)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 some = batch.slice(start, step)
-                units = unit_vectors(some.column(1), size)
+                units = unit_vectors(some.column(some.schema.get_field_index("vector")), size)
                 cosines = units @ centres.T
                 home = cosines.argmax(axis=1)
                 nearest = cosines[np.arange(len(home)), home]
@@ -101,11 +102,11 @@ def place(groups: DataFrame, centres: np.ndarray, size: int, min_cosine: float)
                 row, cell = np.nonzero(guest)
                 limits = pa.array(np.searchsorted(row, np.arange(len(home) + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    some.column(0), pa.array(home, pa.int32()), pa.array(nearest >= within_core),
+                    *some.columns, pa.array(home, pa.int32()), pa.array(nearest >= within_core),
                     pa.ListArray.from_arrays(limits, pa.array(cell, pa.int32())),
-                ], names=["node", "home", "core", "guest_in"])
+                ], names=[*some.schema.names, "home", "core", "guest_in"])
 
-    return groups.where(F.size("vector") == size).select("node", "vector").mapInArrow(placed, schema)
+    return same.mapInArrow(placed, same.select("*", *added).schema).union(groups.where(F.size("vector") != size).select("*", *added))
 
 
 def counted_links(linked: np.ndarray, cell: int, home: np.ndarray, guest_in: list, block: np.ndarray, within: bool) -> np.ndarray:
@@ -183,26 +184,31 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, id_col: str =
     Rows of one label link when their cosine is ``min_cosine`` or more. ``component_id`` is the smallest id that links
     lead to, its own included, and the row that has it is the one to keep of its group.
     """
-    rows = stored(vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"),
-                                 F.col(vector_col).cast("array<double>").alias("vector")), "vectors")
+    vector = F.col(vector_col)
+    if vectors.schema[vector_col].dataType.simpleString() != "array<float>":
+        vector = vector.cast("array<double>")
+    rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"), vector.alias("vector"))
     is_usable = usable(F.col("vector")) & F.col("label").isNotNull()
     alone = rows.where(~is_usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    groups = rows.where(is_usable).groupBy("label", "vector").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+    key = {"hash": F.xxhash64("label", "vector"), "hash_2": F.xxhash64("vector", "label")}
+    rows = rows.where(is_usable).withColumns(key)
+    groups = rows.groupBy(*key).agg(F.first("label").alias("label"), F.first("vector").alias("vector"),
+                                    F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
     groups = stored(groups.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    # Vectors of the length that the largest label has are dealt to cells, others share one cell for each length.
+    # The length that the largest label's vectors have is dealt to cells.
     sizes = groups.groupBy(F.size("vector").alias("size"), "label").agg(F.count("*").alias("n")).groupBy("size").agg(
         F.max("n").alias("largest"), F.sum("n").alias("n"))
     most = sizes.orderBy(F.desc("largest"), "size").first()
-    placed = groups.select("node", F.lit(0).alias("home"), F.lit(False).alias("core"), F.array().cast("array<int>").alias("guest_in"))
-    if most is not None and most["largest"] > 2:
-        same = groups.where(F.size("vector") == most["size"])
-        n_cells = min(MAX_CELLS, math.ceil(math.sqrt(most["largest"])))
-        centres = fit_centres(same, most["n"], n_cells, min_cosine)
-        others = placed.join(same.select("node"), "node", "left_anti")
-        placed = place(groups, centres, most["size"], min_cosine).union(others)
+    if most is None:
+        return alone.withColumn("kept", F.lit(True))
+    n_cells = min(MAX_CELLS, math.ceil(math.sqrt(most["largest"])))
+    centres = np.ones((1, most["size"]))  # a single cell needs no model
+    if n_cells > 1:
+        centres = fit_centres(groups.where(F.size("vector") == most["size"]), most["n"], n_cells, min_cosine)
+    placed = place(groups, centres / np.linalg.norm(centres, axis=1, keepdims=True), most["size"], min_cosine)
     core_of = -1 - F.pmod(F.xxhash64("label", F.size("vector"), "home"), F.lit(2**62))
-    placed = stored(groups.join(placed, "node").withColumn("leader", F.when(F.col("core"), core_of).otherwise(F.col("node"))), "placed")
+    placed = stored(placed.withColumn("leader", F.when(F.col("core"), core_of).otherwise(F.col("node"))), "placed")
 
     members = placed.withColumn("size", F.size("vector")).withColumn("cell", F.explode(F.concat(F.array("home"), "guest_in")))
     members = members.withColumn("in_core", F.col("core") & (F.col("cell") == F.col("home")))
@@ -218,8 +224,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, id_col: str =
     ), "described")
     smallest = described.groupBy("component").agg(F.min("smallest").alias("component_id"), F.count("*").alias("n_rows"))
     known = join_per_key(described, stored(smallest, "components"), ["component"], "n_rows").select("node", "n_links", "component_id")
-    groups = stored(groups.select("node", "label", "vector", "copies").join(known, "node").drop("node"), "groups")
-    linked = join_per_key(rows.where(is_usable), groups, ["label", "vector"], "copies").select(*alone.columns)
+    groups = stored(groups.select("node", *key, "copies").join(known, "node").drop("node"), "groups")
+    linked = join_per_key(rows.select("vec_id", *key), groups, [*key], "copies").select(*alone.columns)
     return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
