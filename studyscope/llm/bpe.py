@@ -2,9 +2,9 @@
 
 A text is split into pieces (words with their leading space, digits, punctuation, white space), and each
 piece is encoded on its own. Pieces repeat a lot, so every block of documents first reduces to its distinct
-pieces. The merges are then replayed over all of them at once, in rank order: an inverted index leads from a
-token pair to the positions where it stands, and a merge re-examines only the neighbours it touched. There
-is no shuffle, and a task holds one block of rows at a time.
+pieces, less those that the task knows from earlier blocks. The merges are then replayed over all of them at once, in
+rank order: an inverted index leads from a token pair to the positions where it stands, and a merge re-examines only
+the neighbours it touched. There is no shuffle, and a task holds one block of bounded size at a time, or one text.
 
 Results for odd input: a null text counts as empty, an empty text has no tokens, and repeated rows are
 encoded once each. Other columns of the input are ignored, so their names can't clash.
@@ -14,10 +14,9 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import batched, count, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyscope.llm import hashing
+
 #: The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,6 +35,10 @@ NO_MERGE = 2**31 - 1
 #: Pieces whose merges are replayed together; the size changes the speed, not the result.
 PIECES_PER_REPLAY = 10_000
 
+#: Text that is encoded together, and the size at which a task forgets the pieces it knows, both in bytes.
+BLOCK_BYTES = 2_000_000
+KNOWN_BYTES = 8_000_000
+
 
 def default_rank_file() -> str:
     """The 50k rank file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -131,17 +136,19 @@ def encode(docs: DataFrame, table: MergeTable, id_col: str = "doc_id", text_col:
     shared = docs.sparkSession.sparkContext.broadcast(table)  # its size is that of the vocabulary
 
     def blocks(batches):
-        split = regex.compile(pattern).findall
-        for batch in batches:
-            seen = defaultdict(count().__next__)
-            words = [array("i", map(seen.__getitem__, split(text or ""))) for text in batch.column(1).to_pylist()]
-            pieces = [piece.encode() for piece in seen]
-            ids = [x for some in batched(pieces, PIECES_PER_REPLAY) for x in replay_merges(some, shared.value)]
-            packed = [b"".join(map(ids.__getitem__, w)) for w in words]
+        split, known, size = regex.compile(pattern).findall, {}, 0
+        for batch in hashing.smaller(batches, 1, BLOCK_BYTES):
+            words = [split(text or "") for text in batch.column(1).to_pylist()]
+            for some in batched(set().union(*words) - known.keys(), PIECES_PER_REPLAY):
+                known.update(zip(some, replay_merges([piece.encode() for piece in some], shared.value)))
+                size += 5 * sum(map(len, some))  # with their ids
+            packed = [b"".join(map(known.__getitem__, w)) for w in words]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=[id_col, "token_ids"])
+            if size > KNOWN_BYTES:
+                known, size = {}, 0
 
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     kind = source.schema[0].dataType.simpleString()
