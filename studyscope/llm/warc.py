@@ -1,12 +1,12 @@
 """Web archives: write captures as WARC records, read archives back, and join each capture's records.
 
-Writing and reading go through Spark's text files with the blank lines between records as line separator, so any
-storage that Spark knows will do, archives are streamed, and a task holds one record at a time. Archives must be
-compressed as a whole or per record with gzip, as is usual; then one task reads a file in order. Should a payload
-contain the separator, the parts are joined again by the record's Content-Length.
+Writing and reading go through Spark's text files, so any storage that Spark knows will do, archives are streamed, and a
+task holds one record at a time. Archives must be compressed as a whole or per record with gzip, as is usual; then one
+task reads a file in order. Reading cuts them at the name of the format, with which every record begins. Where a payload
+contains it, the parts are joined again by the record's Content-Length.
 
-Results for odd input: a null payload is written as empty; a record that ends before its Content-Length keeps what
-there is and is marked ``truncated``; requests and metadata without a link to a capture in the archives are dropped by
+Results for odd input: a null payload is written as empty; a record that ends before its Content-Length, because the
+next one or the next file begins, keeps what there is and is marked ``truncated``; requests and metadata without a link to a capture in the archives are dropped by
 :func:`assemble`; a capture without them has empty lists; an empty folder of archives gives no rows.
 """
 
@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
+from collections import deque
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +27,11 @@ from studyscope.session import new_work_folder
 
 BREAK = "\r\n"
 BETWEEN = "\r\n\r\n"
-SEPARATOR = "\r\n\r\nWARC/"
+
+#: Begins every record. No part of it repeats its start, which Spark's reader of lines needs at the edges of its buffers.
+SEPARATOR = "WARC/"
+#: What follows it there.
+VERSION = re.compile(rb"\d+\.\d+\r\n[\w-]+:")
 
 #: Equal payloads from this size on are written once.
 MIN_REVISIT_BYTES = 1000
@@ -121,28 +128,71 @@ def parsed(header: bytes, block: bytes, truncated: bool) -> dict:
     }
 
 
+class Record:
+    """A record put together from the pieces between two names of the format."""
+
+    def __init__(self, piece: bytes):
+        self.pieces, self.size, self.header, self.length, self.is_cut = [piece], len(piece), None, 0, False
+        self.find_header()
+
+    def find_header(self) -> None:
+        """Read the length of the block once the header is there as a whole."""
+        header, end, _ = SEPARATOR.encode().join(self.pieces).partition(BETWEEN.encode())
+        if end:
+            self.header = header
+            sizes = [line.partition(b":")[2] for line in header.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+            self.length = int(sizes[0]) if sizes and sizes[0].strip().isdigit() else 0
+
+    def add(self, piece: bytes) -> None:
+        """The next piece, which may or may not belong to the record."""
+        self.pieces.append(piece)
+        self.size += len(SEPARATOR) + len(piece)
+        if self.header is None:
+            self.is_cut = bool(VERSION.match(piece))
+            if not self.is_cut:
+                self.find_header()
+
+    def finished(self) -> bool:
+        """Whether all that the record may have is there; without a whole header, it ends where the next one begins."""
+        if self.header is None:
+            return self.is_cut
+        return self.size >= len(self.header) + len(BETWEEN) + self.length
+
+    def parse(self) -> tuple[dict, list[bytes]]:
+        """The record as a row, and the pieces that belong to later ones."""
+        data = SEPARATOR.encode().join(self.pieces)
+        header, _, block = data.partition(BETWEEN.encode())
+        rest = []
+        if self.header is None or block[self.length :].strip(b"\r\n") or len(block) < self.length:
+            # The stated length doesn't end where a record does, so the next record begins earlier, if there is one.
+            cut = next((i for i, piece in enumerate(self.pieces) if i and VERSION.match(piece)), len(self.pieces))
+            rest = self.pieces[cut:]
+            header, _, block = SEPARATOR.encode().join(self.pieces[:cut]).partition(BETWEEN.encode())
+        return parsed(header, block[: self.length], self.header is None or len(block) < self.length), rest
+
+
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """A row per record; sizes and digests are those of the whole payload, also where ``payload`` is left out."""
     pieces = spark.read.option("lineSep", SEPARATOR).text(folder).select(F.col("value").cast("binary"))
     rows = spark.createDataFrame([], RECORD).toArrow().schema
+    dropped = {} if with_payload else {"payload": None}
 
     def records(batches):
-        header, block, length = None, b"", 0
-        for batch in batches:
-            found = []
-            for piece in batch.column(0).to_pylist():
-                if header is not None and len(block) < length:
-                    block += SEPARATOR.encode() + piece
-                    continue
-                if header is not None:
-                    found.append(parsed(header, block[:length], False))
-                header, _, block = piece.partition(BETWEEN.encode())
-                sizes = [line.partition(b":")[2] for line in header.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-                length = int(sizes[0]) if sizes else 0
-            yield pa.RecordBatch.from_pylist(found if with_payload else [r | {"payload": None} for r in found], schema=rows)
-        if header is not None:
-            last = parsed(header, block[:length], len(block) < length)
-            yield pa.RecordBatch.from_pylist([last if with_payload else last | {"payload": None}], schema=rows)
+        record = None
+        for batch in chain(batches, [None]):
+            found, ahead = [], deque(() if batch is None else batch.column(0).to_pylist())
+            while ahead or (batch is None and record):
+                if ahead and record:
+                    record.add(ahead.popleft())
+                elif ahead:
+                    piece = ahead.popleft()
+                    record = Record(piece) if VERSION.match(piece) else None  # nothing else begins a record
+                if record and (record.finished() or (batch is None and not ahead)):
+                    row, rest = record.parse()
+                    found.append(row | dropped)
+                    ahead.extendleft(reversed(rest))
+                    record = None
+            yield pa.RecordBatch.from_pylist(found, schema=rows)
 
     return pieces.mapInArrow(records, RECORD)
 

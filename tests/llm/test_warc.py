@@ -54,6 +54,33 @@ def test_foreign_archives_with_chained_and_missing_records(spark, scratch):
     assert captures["<v>"].requests == []
 
 
+def test_no_record_is_lost_where_payloads_end_with_line_breaks(spark, scratch):
+    captures = spark.range(60_000).selectExpr(
+        "id AS capture_id", "concat('http://a.test/WARC/', id) AS url", "'2024-01-01T00:00:00Z' AS date",
+        "concat(repeat('x', cast(id % 90 AS int)), repeat('\\r\\n', cast(id % 4 AS int))) AS payload",
+        "'GET /\\r\\n\\r\\n' AS request", "concat('n: ', id, '\\r\\n') AS metadata", "'' AS original")
+    warc.write_archives(captures.coalesce(2), f"{scratch}/many")
+    found = warc.read_archives(spark, f"{scratch}/many").groupBy("record_type", "truncated").count().collect()
+    assert sorted(map(tuple, found)) == [(kind, False, 60_000) for kind in ("metadata", "request", "response")]
+
+
+def test_a_record_that_is_cut_off_ends_where_the_next_begins(spark, scratch):
+    def record(identity, block, length=None, header_end="\r\n\r\n"):
+        return f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{identity}>\r\nContent-Length: {length or len(block)}{header_end}{block}"
+
+    os.makedirs(f"{scratch}/broken")
+    whole = [record("a", "one") + "\r\n\r\n", record("b", "two, cut off", 300), record("c", "three") + "\r\n\r\n",
+             record("d", "", 4, ""), record("e", "five") + "\r\n\r\n", record("f", "six", 10**6)]
+    for name in ("a", "b"):
+        with gzip.open(f"{scratch}/broken/{name}.warc.gz", "wb") as out:
+            out.write("".join(whole).encode())
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")  # one task reads both files
+    found = sorted((r.record_id, bytes(r.payload).decode(), r.truncated) for r in warc.read_archives(spark, f"{scratch}/broken").collect())
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+    one = [("<a>", "one", False), ("<b>", "two, cut off", True), ("<c>", "three", False), ("<d>", "", True), ("<e>", "five", False), ("<f>", "six", True)]
+    assert found == sorted(one * 2)
+
+
 def test_records_are_joined_whichever_names_the_other(spark):
     links = [
         ("response", "r1", ["q1"]), ("request", "q1", []), ("metadata", "m1", ["r1"]),
