@@ -109,11 +109,12 @@ def clean_student_assessment(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
+def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool = True, check_dropped: bool = True) -> DataFrame:
     """Click rows with coerced day and clicks, before consolidation; rows with a null key part dropped.
 
-    Numbers are checked before rows are dropped, so one out of range stops a strict load wherever it stands.
-    ``keep`` names extra raw columns to carry along (for example ``load_batch``).
+    With ``check_dropped``, a number out of range stops a strict load even if it stands in a row that is dropped. Readers
+    that don't load anything go without it, as they needn't parse columns then that they don't use. ``keep`` names extra
+    raw columns to carry along (for example ``load_batch``).
     """
     complete = (
         F.col("code_module").isNotNull()
@@ -121,7 +122,7 @@ def clean_click_rows(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool =
         & F.col("id_student").isNotNull()
         & F.col("id_site").isNotNull()
     )
-    if strict:  # an incomplete row with such a number is kept here, and the parsing below raises
+    if strict and check_dropped:  # an incomplete row with such a number is kept here, and the parsing below raises
         complete |= F.coalesce(~fits_int(readable_double("date")) | ~fits_int(readable_double("sum_click")), F.lit(False))
     return raw.where(complete).select(
         "code_module",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.features import MODEL_FEATURES, RUN
 from studyscope.session import shared_folder
-from studyscope.sources.sinks import append_log_entry, latest_log_entries, new_version_id, published_path, stored
+from studyscope.sources.sinks import append_log_entry, is_published, new_version_id, published_path, stored
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
@@ -171,7 +171,7 @@ def default_folder(train_rows: DataFrame) -> str:
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether a model has been published under ``folder``."""
-    return latest_log_entries(spark, f"{folder.rstrip('/')}/published") is not None
+    return is_published(spark, folder)
 
 
 def save_model(fitted: PipelineModel, folder: str) -> str:

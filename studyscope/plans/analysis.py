@@ -46,23 +46,18 @@ def database_features(spark: SparkSession, url: str, properties: dict[str, str]
     return features.student_features(info, clicks, scores, keep_run=True)
 
 
-def figures(feats: DataFrame) -> DataFrame:
+def figures(summary: DataFrame, correlations: DataFrame, anova: DataFrame, welch: DataFrame) -> DataFrame:
     """Every statistic and test result as one row: ``report``, ``item`` and ``value``."""
-    summary = describe.describe_metrics(feats)
     parts = [
         summary.select(F.lit("describe_metrics").alias("report"), F.explode(F.array(*[
             F.struct(F.concat(F.col("statistic"), F.lit(f"|{c}")).alias("item"), F.col(c).alias("value"))
             for c in describe.METRICS
         ])).alias("e")).select("report", "e.*"),
-        describe.correlation_matrix(feats).select(
+        correlations.select(
             F.lit("correlation_matrix").alias("report"), F.concat_ws("|", "x", "y").alias("item"), F.col("r").alias("value")
         ),
     ]
-    tests = {
-        "anova_clicks_by_result": inference.anova_oneway(feats, "final_result", "total_clicks"),
-        "welch_score_by_disability": inference.welch_ttest(feats, "disability_ordinal", 1, 0, "avg_score"),
-    }
-    for name, result in tests.items():
+    for name, result in {"anova_clicks_by_result": anova, "welch_score_by_disability": welch}.items():
         items = [F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in result.columns]
         parts.append(result.select(F.lit(name).alias("report"), F.explode(F.array(*items)).alias("e")).select("report", "e.*"))
     return reduce(DataFrame.unionByName, parts)
@@ -74,18 +69,22 @@ def analyse_features(features_with_run: DataFrame, out_dir: str) -> DataFrame:
     feats_with_run = spark.read.parquet(publish_table(features_with_run, f"{out}/features"))
     feats = feats_with_run.drop("code_module", "code_presentation")
 
-    summary = describe.describe_metrics(feats)
-    write_single_csv(summary, f"{out}/describe_metrics_csv")
+    # Tables that others are made from are written first and read back.
     anova = inference.anova_oneway(feats, "final_result", "total_clicks")
     welch = inference.welch_ttest(feats, "disability_ordinal", 1, 0, "avg_score")
+    first = {
+        "describe_metrics": describe.describe_metrics(feats), "correlation_matrix": describe.correlation_matrix(feats),
+        "anova_clicks_by_result": anova, "welch_score_by_disability": welch,
+    }
+    paths = {name: publish_table(df, f"{out}/{name}") for name, df in first.items()}
+    summary, correlations, anova, welch = map(spark.read.parquet, paths.values())
+    write_single_csv(summary, f"{out}/describe_metrics_csv")
     lines = inference.test_report_lines(anova, welch)
     inference.write_test_report(lines, f"{out}/test_report_txt")
     split = model.stratified_split(features.model_feature_rows(feats_with_run))
 
     results: dict[str, DataFrame] = {
-        "figures": figures(feats),
-        "describe_metrics": summary,
-        "correlation_matrix": describe.correlation_matrix(feats),
+        "figures": figures(summary, correlations, anova, welch),
         "cohort_sizes": describe.cohort_sizes(feats),
         "score_histogram": distributions.histogram(feats, F.col("avg_score")),
         "log_clicks_histogram": distributions.histogram(feats, distributions.log_clicks()),
@@ -97,13 +96,9 @@ def analyse_features(features_with_run: DataFrame, out_dir: str) -> DataFrame:
             feats, "education_ordinal", "avg_score", "score_by_education"
         ).unionByName(distributions.box_outliers(feats, "final_result", "total_clicks", "clicks_by_result")),
         "clicks_score_scatter": distributions.scatter_points(feats),
-        "anova_clicks_by_result": anova,
-        "welch_score_by_disability": welch,
         "hypothesis_test_report": lines,
         "success_model_evaluation": evaluate_success_model(split, f"{out}/success_forest"),
     }
-    written = []
-    for name, df in results.items():
-        path = publish_table(df, f"{out}/{name}")
-        written.append((name, spark.read.parquet(path).count(), path))
+    paths |= {name: publish_table(df, f"{out}/{name}") for name, df in results.items()}
+    written = [(name, spark.read.parquet(path).count(), path) for name, path in paths.items()]
     return spark.createDataFrame(written, "output string, rows bigint, path string")

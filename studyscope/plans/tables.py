@@ -11,8 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from studyscope.operators import cleaning, features
-from studyscope.sources.raw import read_raw
-from studyscope.sources.sinks import stored
+from studyscope.session import shared_folder
+from studyscope.sources.raw import files_state, raw_path, read_raw
+from studyscope.sources.sinks import is_published, publish_table, read_table
 
 
 class Tables:
@@ -38,7 +39,7 @@ class Tables:
 
     def click_rows(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Cleaned click rows before consolidation."""
-        return cleaning.clean_click_rows(self.raw("student_vle_raw"), keep)
+        return cleaning.clean_click_rows(self.raw("student_vle_raw"), keep, check_dropped=False)
 
     @cached_property
     def courses(self) -> DataFrame:
@@ -68,15 +69,18 @@ class Tables:
     def student_vle(self) -> DataFrame:
         return self.clean("student_vle")
 
-    def features(self, keep_run: bool = False, keep: bool = False) -> DataFrame:
-        """The per-enrolment feature table.
+    def features(self, keep_run: bool = False) -> DataFrame:
+        """The per-enrolment feature table, built once for all jobs and kept until the raw files change.
 
         Sums over the consolidated click table equal sums over the cleaned click rows, so the measures
-        read the cleaned rows directly and skip the consolidation shuffle. ``keep`` stores the table
-        for jobs that read it more than once, so the click log is scanned once.
+        read the cleaned rows directly and skip the consolidation shuffle.
         """
-        df = features.student_features(self.student_info, self.click_rows(), self.student_assessment, keep_run)
-        return stored(df, "features") if keep else df
+        sources = [raw_path(self.data_dir, f"{t}_raw") for t in ("student_info", "student_vle", "student_assessment")]
+        folder = f"{shared_folder(self.spark)}/features/{files_state(self.spark, sources)}"
+        if not is_published(self.spark, folder):
+            publish_table(features.student_features(self.student_info, self.click_rows(), self.student_assessment, True), folder)
+        df = read_table(self.spark, folder)
+        return df if keep_run else df.drop(*features.RUN)
 
     def course_features(self) -> DataFrame:
         """Per-enrolment features counted within the enrolment's own run."""

@@ -32,6 +32,13 @@ def raw_path(data_dir: str, name: str, extension: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{extension}"
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the files under ``paths`` as they are now; it changes when a file is added, removed or written anew."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")  # contents stay unread
+    state = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("*"))).first()
+    return "-".join(str(part) for part in state)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table from ``data_dir`` with its declared schema."""
     return conform(spark.read.parquet(raw_path(data_dir, name)), RAW_SCHEMAS[name])

@@ -74,6 +74,11 @@ def read_published(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{published_path(spark, folder)}/{table}")
 
 
+def is_published(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a version of the table has been published."""
+    return latest_log_entries(spark, f"{table_dir.rstrip('/')}/published") is not None
+
+
 def published_path(spark: SparkSession, table_dir: str) -> str:
     """Folder of the latest published version of a table (a plain Parquet dataset)."""
     table_dir = table_dir.rstrip("/")
