@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
-)
+#: The name of a tag, and what follows it up to its end: quotes only matter at the start of an attribute's value.
+NAME = re.compile(r"[a-zA-Z][^\s/>]*+")
+ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>""")
 MAY_HIDE = re.compile("hidden|none|collapse", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d+)""", re.IGNORECASE)
@@ -34,12 +34,15 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style template noscript iframe textarea title".split())
 UNSEEN = frozenset("head datalist object audio video canvas annotation annotation-xml".split())
-RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW}
 
 #: Elements of drawings that other names stand for here, as they mean something else, or nothing, outside of drawings.
 DRAWN = {tag: f"svg {tag}" for tag in "text desc metadata defs symbol".split()}
 UNSEEN |= {DRAWN[tag] for tag in DRAWN if tag != "text"}
 
+#: Columns of tables are aligned up to this width; longer cells just push the next ones on.
+MAX_WIDTH = 100
+
 #: Line breaks around block elements: 2 leaves a blank line.
 BREAKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split(), 2) | dict.fromkeys(
     "html body div section article main header footer nav aside address form fieldset li dt dd tr td th thead tbody tfoot "
@@ -126,7 +129,7 @@ def flow(content: list[str | int]) -> str:
 
 def table_lines(rows: list[list[str]]) -> str:
     """Rows with their cells padded to aligned columns, two spaces apart."""
-    widths = [max(len(line) for cell in column for line in cell.split("\n")) for column in zip_longest(*rows, fillvalue="")]
+    widths = [min(MAX_WIDTH, max(len(line) for cell in column for line in cell.split("\n"))) for column in zip_longest(*rows, fillvalue="")]
     lines = []
     for row in rows:
         for parts in zip_longest(*(cell.split("\n") for cell in row), fillvalue=""):
@@ -162,6 +165,24 @@ def close(element: Element, parent: Element) -> None:
     parent.take(element.content)
 
 
+def next_tag(page: str, at: int) -> tuple[int, int, str, str, str] | None:
+    """The next tag from ``at`` on: its start and end, a slash for an end tag, its name and its attributes.
+
+    Comments are tags without a name. A "<" that begins no tag is text, and so is the rest of the page after a tag that
+    never ends, so no character is looked at again and again.
+    """
+    while (at := page.find("<", at)) >= 0:
+        if page.startswith(("<!", "<?"), at):
+            end = page.find("-->", at + 4) + 3 if page.startswith("<!--", at) else page.find(">", at) + 1
+            return at, end if end > at else len(page), "", "", ""
+        closing = "/" if page.startswith("/", at + 1) else ""
+        if name := NAME.match(page, at + 1 + len(closing)):
+            attributes = ATTRIBUTES.match(page, name.end())
+            return (at, attributes.end(), closing, name[0], attributes[1]) if attributes else None
+        at += 1
+    return None
+
+
 def render(page: str) -> str:
     """The visible text of a page."""
     stack, at = [Element("", False, False)], 0
@@ -181,11 +202,10 @@ def render(page: str) -> str:
             found = unescape(found) if "&" in found else found
             top.content.append(Kept(found) if top.pre else found)
 
-    while match := TAG.search(page, at):
-        closing, name, attributes = match.groups()
-        tag = name.lower() if name else ""
-        text(page[at : match.start()])
-        at = match.end()
+    while found := next_tag(page, at):
+        start, after, closing, name, attributes = found
+        text(page[at:start])
+        at, tag = after, name.lower()
         if not tag:
             continue
         in_drawing = n_open["svg"] > 0
@@ -204,11 +224,12 @@ def render(page: str) -> str:
                 if element.tag in limits:
                     break
         if tag in RAW:
-            if not attributes.endswith("/"):  # what looks like a tag in there is none
+            if not (in_drawing and attributes.endswith("/")):  # what looks like a tag in there is none
                 over = RAW_END[tag].search(page, at)
                 if tag == "textarea" and not (stack[-1].hidden or is_hidden(attributes)):
                     stack[-1].content.append(Kept(unescape(page[at : over.start() if over else len(page)]).removeprefix("\n")))
-                at = over.end() if over else len(page)
+                at = page.find(">", over.end()) + 1 if over else 0
+                at = at or len(page)
         elif tag == "br":
             stack[-1].content.append(Kept("\n") if stack[-1].pre else 1)
         elif tag in VOID:

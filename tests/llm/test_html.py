@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from studyscope.llm import html
@@ -27,6 +29,10 @@ CASES = {
     "<math><mi>x</mi><mo>=</mo><mn>1</mn><mspace/><annotation>no</annotation></math>": "x=1",
     "<svg><title>no</title><defs/><desc>no</desc><path d='M0'/><g><text>one</text><text>two</text></g></svg>after": "one\ntwo\nafter",
     "<object><object>no</object>no</object><canvas>no</canvas><text>yes</text>": "yes",
+    "<p title=it's>Hello</p><p>It's fine</p><p>End</p>": "Hello\n\nIt's fine\n\nEnd",
+    "<a href=/?q=\"x>one</a> <a title = 'a>b' href=b'>two</a>": "one two",
+    "<script src=a.js />var x=1;</script>text<svg><style/><text>drawn</text></svg>": "text\ndrawn",
+    "1 <2 and a <b": "1 <2 and a <b",
     "<style>a{content:'<b'}</style>x<script>s='</scripts>'</script>y": "xy",
 }
 
@@ -41,6 +47,18 @@ def test_very_deep_and_long_pages():
     assert html.render("<p>word " * 100_000).count("word") == 100_000
 
 
+@pytest.mark.parametrize("part", ["a<b ", "<", "</", "a<b ='", "<p title='", "<!-- ", "</script ", "<script>", "<b =\"x' "])
+def test_time_grows_with_the_page_and_not_with_its_square(part):
+    start = time.process_time()
+    html.render("x " + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_wide_cells_dont_widen_every_row():
+    page = "<table><tr><td>" + "x" * 100_000 + "<td>b" + "<tr><td>a<td>b" * 5000 + "</table>"
+    assert len(html.render(page)) < 1_000_000
+
+
 def test_rows_keep_their_columns(spark):
     rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
