@@ -16,13 +16,17 @@ from studyscope.operators import (
     cleaning,
     cohorts,
     describe,
+    difficulty,
     distributions,
+    dropout,
     engagement,
     features,
     inference,
     model,
+    peers,
     progress,
     quality,
+    warning,
 )
 from studyscope.operators.joins import join_small
 from studyscope.plans import analysis, etl, quarantine
@@ -456,6 +460,47 @@ def resource_success_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.resource_success_gap(tables.student_info, tables.click_rows())
 
 
+def resource_effect_among_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success of each resource's users against equally active students of the same background."""
+    tables = Tables(spark, data_dir)
+    return peers.resource_effect_among_peers(tables.student_info, tables.click_rows())
+
+
+def _last_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    return dropout.last_days(tables.student_info, tables.student_registration, tables.click_rows())
+
+
+def dropout_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each run's students still enrolled after every day on which some left."""
+    return dropout.dropout_curves(_last_days(spark, data_dir))
+
+
+def dropout_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether groups of students leave their courses at different rates."""
+    return dropout.dropout_group_tests(_last_days(spark, data_dir))
+
+
+def assessment_difficulty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ease of every assessment, allowing for who took it; every student's ability is written as a table."""
+    tables = Tables(spark, data_dir)
+    eases = difficulty.assessment_difficulty(tables.assessments, tables.student_assessment)
+    publish_table(difficulty.student_abilities(eases, tables.student_assessment), _out(spark, out_dir, "student-abilities"))
+    return eases
+
+
+def early_warning_scores(spark: SparkSession, data_dir: str, presentation: str = "2025J", day: int = 60,
+                         out_dir: str | None = None) -> DataFrame:
+    """Risk of failing or withdrawing for the students of a presentation on a course day, learned from earlier ones."""
+    t = Tables(spark, data_dir)
+    rows = warning.evidence(day, t.student_info, t.student_registration, t.assessments, t.student_assessment, t.click_rows())
+    rows = stored(rows.where(F.col("code_presentation") <= presentation), "evidence")
+    fitted = warning.train_warning_model(rows.where(F.col("code_presentation") < presentation))
+    if fitted is not None:
+        model.save_model(fitted, _out(spark, out_dir, "warning-model"))
+    return warning.warning_scores(fitted, rows.where(F.col("code_presentation") == presentation))
+
+
 # Approximate aggregates ---------------------------------------------------------------------------
 
 
