@@ -83,9 +83,14 @@ def log_ratios(labelled: DataFrame, grams: DataFrame) -> DataFrame:
         )
 
     wanted = grams.select("gram", order).select("gram", "order", sequence.alias("sequence"), context.alias("context"))
-    evidence = wanted.join(tally(sequence, "sequence"), ["order", "sequence"], "left").join(
-        tally(context, "context"), ["order", "context"], "left"
-    )
+
+    def with_counts(rows: DataFrame, part: Column, name: str, short: int) -> DataFrame:
+        """Join the counts; those of the lowest orders, on which all rows meet, are as few as there are characters."""
+        is_short, counts, key = F.col("order") <= short, tally(part, name), ["order", name]
+        few = rows.where(is_short).join(F.broadcast(counts.where(is_short)), key, "left")
+        return few.unionByName(rows.where(~is_short).join(counts.where(~is_short), key, "left"))
+
+    evidence = with_counts(with_counts(wanted, sequence, "sequence", 0), context, "context", 1)
 
     def smoothed(lower: Column, step: Column, kind: str) -> Column:
         seen, total = (F.coalesce(step[f"{name}_count"][kind], F.lit(0)) for name in ("sequence", "context"))
@@ -114,7 +119,8 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: list[tuple[str, st
     texts = spark.read.parquet(f"{folder}/texts")
     labelled = texts.where(F.col("accepted").isNotNull())
     unseen = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == 0
-    log_ratios(labelled.where(~unseen), sequences(texts).select("gram").distinct()).write.parquet(f"{folder}/ratios")
+    sequences(texts).select("gram").distinct().write.parquet(f"{folder}/grams")
+    log_ratios(labelled.where(~unseen), spark.read.parquet(f"{folder}/grams")).write.parquet(f"{folder}/ratios")
     scored = join_small(sequences(texts), spark.read.parquet(f"{folder}/ratios"), "gram")
     scored.groupBy("text").agg(F.avg("ratio").alias("score"), F.first("accepted").alias("accepted")).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
