@@ -15,7 +15,8 @@ all documents share costs one row per task. Removed stretches travel merged.
 
 Results for odd input: upper and lower case (A-Z) and white space make no difference; a null text stays null and
 an empty one empty; a document that repeats an earlier one whole becomes empty, but its row stays; rows that
-repeat an id and its text count as one document and keep or lose the same words. Ids must be integers.
+repeat an id and its text count as one document and keep or lose the same words, while rows that repeat an id with
+another text are documents of their own. Ids must be integers.
 Other columns pass through.
 """
 
@@ -141,51 +142,67 @@ def merged(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return docs[new], begins[new], (reach - lift)[last]
 
 
-def repeated_stretches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``begin`` and ``end``: the words of each document that repeated runs cover."""
+def numbered(ids: np.ndarray, versions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in the order of id and version, equal for equal ones, and where each number stands first."""
+    order = np.lexsort((versions, ids))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (ids[order][1:] != ids[order][:-1]) | (versions[order][1:] != versions[order][:-1])
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers, order[new]
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """``id``, ``version``, ``begin`` and ``end``: the words of each document that repeated runs cover.
+
+    ``docs`` has ``id``, ``version`` (a hash of the text, which tells documents with the same id apart) and ``text``.
+    """
     n_ranges = hashing.range_count(docs.sparkSession)
-    kinds = [np.uint64, np.int64, np.int32, np.int32, np.bool_]
+    kinds = [np.uint64, np.int64, np.int64, np.int32, np.int32, np.bool_]
 
     def placed(batches):
         hasher = hashing.WordHasher()
-        for batch in hashing.smaller(batches, 1):
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            parts = [(np.empty(0, np.uint64), ids[:0], np.empty(0, np.int64), np.empty(0, np.int64))]
-            for first, texts in hashing.slices(batch.column(1).to_pylist()):
+        for batch in hashing.smaller(batches, 2):
+            ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
+            numbers, at = numbered(ids, versions)
+            parts = [(np.empty(0, np.uint64), numbers[:0], np.empty(0, np.int64), np.empty(0, np.int64))]
+            for first, texts in hashing.slices(batch.column(2).to_pylist()):
                 hashes, text, begins, ends = runs(Sentences.of(texts, hasher))
-                parts.append((hashes, ids[first + text], begins, ends))
+                parts.append((hashes, numbers[first + text], begins, ends))
             hashes, owners, begins, ends = map(np.concatenate, zip(*parts))
             firsts, repeats = settle(hashes, owners, begins, ends)
             gone = merged(owners[repeats], begins[repeats], ends[repeats])
-            keys = np.concatenate([hashes[firsts], hashing.mix(gone[0].astype(np.uint64))])
+            keys = np.concatenate([hashes[firsts], hashing.mix(versions[at[gone[0]]].astype(np.uint64))])
             order = np.argsort(keys)
-            columns = [np.concatenate([all_[firsts], some]).astype(kind)[order]
-                       for all_, some, kind in zip((owners, begins, ends), gone, kinds[1:])]
+            owners, begins, ends = (np.concatenate([all_[firsts], some])[order] for all_, some in zip((owners, begins, ends), gone))
+            columns = [column.astype(kind) for column, kind in zip((ids[at[owners]], versions[at[owners]], begins, ends), kinds[1:])]
             known = np.arange(len(keys))[order] >= len(firsts)
             yield hashing.packed_by_range(keys[order], [keys[order], *columns, known], n_ranges)
 
     def met(table):
-        hashes, owners, begins, ends, known = hashing.unpacked(table, kinds)
+        hashes, ids, versions, begins, ends, known = hashing.unpacked(table, kinds)
+        owners, at = numbered(ids, versions)
         new = np.flatnonzero(~known)
         _, repeats = settle(hashes[new], owners[new], begins[new], ends[new])
         gone = np.concatenate([new[repeats], np.flatnonzero(known)])
-        return pa.table(dict(zip(("id", "begin", "end"), merged(owners[gone], begins[gone], ends[gone]))))
+        owners, begins, ends = merged(owners[gone], begins[gone], ends[gone])
+        return pa.table({"id": ids[at[owners]], "version": versions[at[owners]], "begin": begins, "end": ends})
 
-    source = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("binary"))
-    blocks = source.mapInArrow(placed, "range int, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary")
-    return blocks.groupBy("range").applyInArrow(met, "id bigint, begin bigint, end bigint")
+    source = docs.select("id", "version", F.col("text").cast("binary"))
+    blocks = source.mapInArrow(placed, "range int, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary, c5 binary")
+    return blocks.groupBy("range").applyInArrow(met, "id bigint, version bigint, begin bigint, end bigint")
 
 
 def united(batches):
     """Each row's list of stretches with those merged that meet or overlap."""
     for batch in batches:
-        ids, gone = batch.columns
+        ids, versions, gone = batch.columns
         begins, ends = (field.to_numpy(zero_copy_only=False) for field in gone.flatten().flatten())
         rows = np.repeat(np.arange(len(ids)), pc.list_value_length(gone).to_numpy(zero_copy_only=False))
         rows, begins, ends = merged(rows, begins, ends)
         stretches = pa.StructArray.from_arrays([pa.array(begins), pa.array(ends)], ["begin", "end"])
         limits = pa.array(np.searchsorted(rows, np.arange(len(ids) + 1)), pa.int32())
-        yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(limits, stretches)], names=["id", "gone"])
+        yield pa.RecordBatch.from_arrays([ids, versions, pa.ListArray.from_arrays(limits, stretches)], names=["id", "version", "gone"])
 
 
 def without_stretches(texts: list[bytes], stretches: list[list[dict]], hasher: hashing.WordHasher) -> list[bytes]:
@@ -206,8 +223,10 @@ def without_stretches(texts: list[bytes], stretches: list[list[dict]], hasher: h
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows, their texts without repeated passages."""
     spark, folder = docs.sparkSession, new_work_folder(docs.sparkSession, "passages")
-    found = repeated_stretches(docs, id_col, text_col).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("gone"))
-    found.mapInArrow(united, "id bigint, gone array<struct<begin: bigint, end: bigint>>").write.parquet(folder)
+    identity = [F.col(id_col).cast("bigint").alias("id"), F.xxhash64(F.col(text_col)).alias("version")]
+    found = repeated_stretches(docs.select(*identity, F.col(text_col).alias("text"))).groupBy("id", "version").agg(
+        F.collect_set(F.struct("begin", "end")).alias("gone"))
+    found.mapInArrow(united, "id bigint, version bigint, gone array<struct<begin: bigint, end: bigint>>").write.parquet(folder)
 
     @F.pandas_udf("string")
     def rest(texts, stretches):
@@ -218,8 +237,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             out.iloc[rows] = [t.decode() for t in without_stretches(some, [stretches[i] for i in rows], hasher)]
         return out
 
-    packed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.struct("*").alias("row"))
-    joined = join_small(packed, spark.read.parquet(folder), "id", "left")
+    packed = docs.select(*identity, F.struct("*").alias("row"))
+    joined = join_small(packed, spark.read.parquet(folder), ["id", "version"], "left")
     text = F.col("row").getField(text_col)
     cleaned = joined.withColumn("rest", rest(F.when(F.col("gone").isNotNull(), text), "gone"))
     columns = [F.coalesce("rest", text).alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]

@@ -88,3 +88,11 @@ def test_passages_are_found_in_the_middle_of_sentences(spark):
             rest = left[doc][len(before) : len(left[doc]) - len(after)]
             assert left[doc] == [*before, *rest, *after]
             assert len(rest) < 2 * passages.WINDOW
+
+
+def test_a_repeated_id_with_its_own_text_keeps_it(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefgh") + str(rng.randrange(900)) for _ in range(80)) + "." for _ in range(2)]  # made up for the test
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1])], "doc_id long, text string")
+    left = sorted((r.doc_id, r.text) for r in passages.remove_repeated_passages(docs).collect())
+    assert left == sorted([(1, texts[0]), (2, ""), (2, texts[1]), (2, texts[1])])
