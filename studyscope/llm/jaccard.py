@@ -18,8 +18,8 @@ Documents with equal sets count as one set throughout, so large groups of copies
 
 Results for odd input: words are split at white space and A-Z is lower-cased; a text with fewer words than an
 n-gram has its whole word sequence as its only member; a null or empty text has an empty set and links with
-nothing; rows that repeat an id with different texts link like separate documents and report the same id; other
-columns are ignored.
+nothing; rows that repeat an id with different texts link like separate documents and report the same id, and
+:func:`keep_one_of_each` keeps or drops each by its own text; of rows that repeat both, one stays. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ from pyspark.sql import functions as F
 
 from studyscope.llm import hashing
 from studyscope.llm.graph import connected_components
+from studyscope.llm.skew import join_per_key
 from studyscope.operators.joins import join_small
 from studyscope.session import new_work_folder
+from studyscope.sources.sinks import stored
 
 #: N-grams that one task compares at a time, at most twice as many for a pair of blocks.
 BLOCK_SIZE = 1_000_000
@@ -140,8 +142,8 @@ class Segments:
 
 
 def sketch(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and ``profile`` of each row."""
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    """``doc_id``, ``version`` (a hash of the text), ``n_shingles``, ``set_id`` (null for an empty set) and ``profile`` of each row."""
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(F.col(text_col)).alias("version"))
 
     def blocks(batches):
         hasher = hashing.WordHasher()
@@ -150,10 +152,11 @@ def sketch(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
             rows = [(len(s), set_id(s) if len(s) else None, profile(s)) for s in sets]
             columns = zip(*rows) if rows else ((), (), ())
             arrays = [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", "n_shingles", "set_id", "profile"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *arrays],
+                                             names=["doc_id", "version", "n_shingles", "set_id", "profile"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(blocks, f"doc_id {kind}, n_shingles bigint, set_id bigint, profile binary")
+    return source.mapInArrow(blocks, f"doc_id {kind}, version bigint, n_shingles bigint, set_id bigint, profile binary")
 
 
 def distinct_places(cells: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -362,38 +365,53 @@ def region_links(docs: DataFrame, regions: DataFrame, sets: DataFrame, n: int, s
     return dealt.groupBy(*tasks, (F.col("n_blocks") == 1).alias("alone")).applyInArrow(linked, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each row: the smallest id that links lead to, its own included.
-
-    Two documents link when their sets of ``n``-grams have a Jaccard similarity of ``similarity`` (a decimal, read
-    exactly) or more.
-    """
+def grouped_rows(docs: DataFrame, n: int, similarity: str, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``version``, ``n_shingles`` and the ``keeper`` of each row's group: the smallest id and version in it."""
     spark, folder = docs.sparkSession, new_work_folder(docs.sparkSession, "sketches")
     sketch(docs, n, id_col, text_col).write.parquet(folder)
     sketches = spark.read.parquet(folder)
     sketches.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("profile").alias("profile")
-    ).write.parquet(f"{folder}-sets")
+        F.min(F.struct("doc_id", "version")).alias("keeper"), F.max("n_shingles").alias("size"), F.max("profile").alias("profile"),
+        F.count("*").alias("n_rows"),
+    ).withColumn("doc_id", F.col("keeper.doc_id")).write.parquet(f"{folder}-sets")
     sets = spark.read.parquet(f"{folder}-sets")
     shared_cells(docs, n, similarity, text_col).write.parquet(f"{folder}-cells")
     possible = possible_links(spark.read.parquet(f"{folder}-cells"), sets, similarity)
-    links = region_links(docs, connected_components(possible, "a", "b"), sets, n, similarity, id_col, text_col)
+    links = region_links(docs, connected_components(possible, "a", "b"), sets.select("set_id", "doc_id", "size"), n, similarity, id_col, text_col)
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "set_id", "component": "linked_set"})
-    grouped = sketches.join(groups, "set_id", "left").withColumn("group", F.coalesce("linked_set", "set_id"))
-    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
-    )
+    grouped = stored(sets.select("set_id", "keeper", "n_rows").join(groups, "set_id", "left").withColumn(
+        "group", F.coalesce("linked_set", "set_id")), "grouped-sets")
+    keepers = stored(grouped.groupBy("group").agg(F.min("keeper").alias("keeper"), F.count("*").alias("n_sets")), "keepers")
+    known = stored(join_per_key(grouped.select("set_id", "n_rows", "group"), keepers, ["group"], "n_sets").drop("group"), "kept-sets")
+    rows = sketches.select("doc_id", "version", "n_shingles", "set_id")
+    linked = join_per_key(rows.where("set_id is not null"), known, ["set_id"], "n_rows").drop("set_id")
+    return linked.unionByName(rows.where("set_id is null").select("doc_id", "version", "n_shingles", F.struct("doc_id", "version").alias("keeper")))
+
+
+def near_duplicates(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each row: the smallest id that links lead to, its own included.
+
+    Two documents link when their sets of ``n``-grams have a Jaccard similarity of ``similarity`` (a decimal, read
+    exactly) or more.
+    """
+    return grouped_rows(docs, n, similarity, id_col, text_col).select("doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """The input rows without the documents that link to one with a smaller id, directly or through others."""
-    folder = new_work_folder(docs.sparkSession, "near-duplicates")
-    found = near_duplicates(docs, n, similarity, id_col, text_col)
-    found.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)).distinct().write.parquet(folder)
-    return join_small(docs, docs.sparkSession.read.parquet(folder), id_col, "left_anti")
+    found = stored(grouped_rows(docs, n, similarity, id_col, text_col), "near-duplicates")
+    own = F.struct("doc_id", "version")
+    key = ["doc_id", "version"]
+    packed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("version"), F.struct("*").alias("row"))
+    dropped = stored(found.where(F.col("keeper") != own).select(*key).distinct(), "dropped")
+    kept = join_small(packed, dropped, key, "left_anti")
+    repeated = stored(found.where(F.col("keeper") == own).groupBy(*key).count().where("count > 1").drop("count"), "repeated")
+    if not repeated.isEmpty():
+        once = join_small(kept, repeated, key, "left_semi").dropDuplicates(key)
+        kept = join_small(kept, repeated, key, "left_anti").unionByName(once)
+    return kept.select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

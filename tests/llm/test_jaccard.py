@@ -81,3 +81,13 @@ def test_repeated_rows_and_an_empty_table(spark):
     found = sorted((r.doc_id, r.component_id) for r in jaccard.near_duplicates(docs, 3, "0.9").collect())
     assert found == [(1, 1), (1, 1), (2, 1), (3, 3)]
     assert jaccard.near_duplicates(docs.limit(0), 3, "0.9").count() == 0
+
+
+def test_rows_that_repeat_an_id_are_kept_or_dropped_by_their_text(spark):
+    texts = [" ".join(f"{letter}{i}" for i in range(30)) for letter in "abc"]  # made up for the test
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2]), (3, texts[2] + " x"), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, version string")
+    kept = jaccard.keep_one_of_each(docs.repartition(3))
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert len(found) == 5 and (1, texts[0]) in found and (2, texts[1]) in found and (4, None) in found and (5, "") in found
