@@ -2,14 +2,16 @@
 
 The symbols are words, and the tree's contexts have variable length. After a word that changes what follows, the
 next word is scored in that word's state; elsewhere in the state of the empty context. A state stays in the tree
-only if its next-symbol distribution diverges from that of its suffix by more than chance explains. Words that the
-training texts hardly have are spelled out: the same kind of tree over characters, with contexts of up to ``ORDER``
-of them, smooths the word distribution. The log-probability of a text is that of its words and of its end.
+only if it predicts the words seen after it better than the empty context does, each occurrence being judged by the
+others. Words that the training texts hardly have are spelled out: the same kind of tree over characters, with
+contexts of up to ``ORDER`` of them, smooths the word distribution. The log-probability of a text is that of its words
+and of its end.
 
-Learning reads the texts twice and scoring once. All counts are sums over all training texts, by hash range. What
-makes up a fixed share of the corpus, of which there can only be a bounded number, goes to every task; all other
-words are looked up by hash range, so the vocabulary may grow without bound. Words are identified by 64-bit
-hashes.
+Learning reads the texts twice and scoring once. Words, and word pairs for any context, are counted over all training
+texts by hash range, so vocabulary and contexts grow with the corpus. What makes up a fixed share of the corpus, of
+which there can only be a bounded number, is also known to every task; the rest is looked up by hash range. Words too
+rare to be known everywhere count as one symbol after a context, and are told apart by their own counts and spelling.
+The character tree, which only tells likely from unlikely spellings, is bounded. Words are identified by 64-bit hashes.
 
 Results for odd input: words are split at white space and A-Z is lower-cased; a null text counts as empty and has
 only its end; repeated rows are scored alike, each on its own row, and count as often in learning; without any
@@ -22,6 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +35,8 @@ from studyscope.session import new_work_folder
 #: Longest context, in bytes.
 ORDER = 5
 
-#: Shares of the corpus from which on things are known to every task: words (of all words), words that can be a
-#: context or follow one, pairs of them, and character sequences (of all text).
+#: Shares of the corpus from which on things are known to every task: words (of all words), words as contexts, pairs
+#: after those, and character sequences (of all text).
 COMMON_WORD_SHARE = 5e-7
 FREQUENT_WORD_SHARE = 1e-5
 PAIR_SHARE = 1e-6
@@ -45,6 +48,14 @@ SMOOTHING = 5.0
 #: Evidence (observations times divergence, in nats) that a context needs to stay.
 MIN_DIVERGENCE = 12.0
 
+#: What each word seen after a context leaves to unseen ones, in observations, and the nats that a word must gain as a
+#: context to stay.
+DISCOUNT = 0.75
+MIN_GAIN = 2.0
+
+#: Text for each hash range. A task holds the words and pairs of one range at a time.
+RANGE_BYTES = 16_000_000
+
 #: Text that a task takes at a time. Learning forwards one row per distinct word of it, scoring keeps more in memory.
 LEARNING_BYTES = 12_000_000
 SCORING_BYTES = 3_000_000
@@ -132,46 +143,75 @@ class SuffixTree:
         return total
 
 
+def find(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each hash stands in a sorted array, -1 where it doesn't."""
+    if not len(among):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(among, hashes), len(among) - 1)
+    return np.where(among[at] == hashes, at, -1)
+
+
+def pair_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """A hash of each context and the symbol after it."""
+    return hashing.mix(contexts + hashing.mix((symbols + 2).astype(np.uint64)))
+
+
+def context_states(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether contexts with these sums (see ``WordModel.evidence``) stay, and the log-weight of unseen words after them."""
+    total, distinct, once, gain, chance = sums
+    others = np.maximum(total - 1, 1)
+    gain = gain - (total - once) * np.log(others) + once * np.log(DISCOUNT * np.maximum(distinct - 1, 0.5) / others)
+    unseen = DISCOUNT * distinct / np.maximum(total, 1) / np.maximum(1 - chance, 1e-9)
+    stays = (total > 1) & (gain >= MIN_GAIN)
+    return stays, np.where(stays, np.log10(np.maximum(unseen, 1e-9)), 0.0)
+
+
 class WordModel:
-    """Probabilities of words: after frequent words that change them, and otherwise alone."""
+    """Probabilities of words: alone, and after frequent words that change them.
+
+    Words known to every task are symbols with a number; all others are the symbol -1.
+    """
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, n_words: int, n_once: int, n_texts: int):
         self.words, self.counts = words, counts
         self.n_words, self.n_new, self.n_texts = n_words, max(n_once, 1), n_texts
         self.end = min(max(n_texts / max(n_words + n_texts, 1), 1e-9), 0.5)
-        self.frequent = np.flatnonzero(counts >= FREQUENT_WORD_SHARE * n_words)
-        self.pairs = self.pair_scores = np.empty(0)
-        self.escape = np.zeros(len(self.frequent))
-        self.is_state = np.zeros(len(self.frequent), dtype=bool)
+        self.chance = np.append(counts, n_words - counts.sum() + self.n_new) / (n_words + self.n_new)
+        self.is_frequent = np.append(counts >= FREQUENT_WORD_SHARE * n_words, False)
+        self.is_state = np.zeros(len(self.chance), dtype=bool)
+        self.total, self.unseen = np.ones(len(self.chance)), np.zeros(len(self.chance))
+        self.pairs, self.pair_scores = np.empty(0, np.uint64), np.empty(0)
 
     def alone(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """Log-probability of words with these counts, smoothed by their spelling's."""
+        """Log-probability of rare words with these counts, smoothed by their spelling's."""
         return np.log10((counts + self.n_new * 10**spelled) / (self.n_words + self.n_new))
 
-    def find(self, hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
-        """Where each hash stands in a sorted array, -1 where it doesn't."""
-        if not len(among):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(among, hashes), len(among) - 1)
-        return np.where(among[at] == hashes, at, -1)
-
-    def add_contexts(self, pairs: np.ndarray, seen: np.ndarray) -> None:
-        """Keep the states of words after which the given pairs (context in the upper half) make a difference."""
-        context, word = (pairs >> np.uint64(32)).astype(int), (pairs & np.uint64(2**32 - 1)).astype(int)
-        counts, size = self.counts[self.frequent], len(self.frequent)
-        alone = counts[word] / (self.n_words + self.n_new)
-        after = seen / (counts[context] + SMOOTHING)
-
-        def summed_by_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(context, values, size)
+    def range_keys(self, contexts: np.ndarray, numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where to count pairs: those of a rare context together, those of a frequent one spread out."""
+        return np.where(self.is_frequent[numbers], pair_keys(contexts, symbols), contexts)
+
+    def evidence(self, of: np.ndarray, symbols: np.ndarray, seen: np.ndarray, size: int) -> np.ndarray:
+        """For each context: words after it, distinct ones, those seen once, the others' gain, and the chance of all."""
+        chance, again = self.chance[symbols], seen > 1
+        gain = np.where(again, seen * np.log(np.maximum(seen - 1 - DISCOUNT, DISCOUNT / 3) / chance), 0.0)
+        return np.array([np.bincount(of, values, size) for values in (seen, np.ones(len(of)), ~again, gain, chance)])
+
+    def add_contexts(self, contexts: np.ndarray, sums: np.ndarray) -> None:
+        """Decide on the states of frequent words."""
+        at = find(contexts, self.words)
+        self.is_state[at], self.unseen[at] = context_states(sums)
+        self.total[at] = sums[0]
+
+    def add_pairs(self, contexts: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> None:
+        """Make frequent pairs known to every task."""
+        at = find(contexts, self.words)
+        keys, scores = pair_keys(contexts, symbols), self.after(seen, self.total[at], symbols)
+        order = np.argsort(keys)
+        self.pairs, self.pair_scores = keys[order], scores[order]
 
-        rest = np.maximum(1 - summed_by_context(after), 1e-9) / np.maximum(1 - summed_by_context(alone), 1e-9)
-        others = np.maximum(counts - summed_by_context(seen), 0)
-        divergence = summed_by_context(seen * np.log(after / alone)) + others * np.log(rest)
-        self.is_state = divergence >= MIN_DIVERGENCE
-        self.escape = np.where(self.is_state, np.log10(rest), 0.0)
-        kept = self.is_state[context]
-        self.pairs, self.pair_scores = pairs[kept], np.log10(after[kept])
+    def after(self, seen: np.ndarray, total: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """How much likelier, in log10, symbols are after a context that has them than alone."""
+        return np.log10((seen - DISCOUNT) / total / self.chance[symbols])
 
 
 class Vocabulary:
@@ -198,22 +238,31 @@ class Vocabulary:
             self.words = []
 
 
-def frequent_pairs(found: Vocabulary, frequent: np.ndarray, model: WordModel) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the first of the block: the number of the frequent word before it in its text, and its own."""
-    number = model.find(found.hashes, frequent)[found.numbers]
-    before = number[:-1].copy()
-    begins = np.cumsum(found.n_words)[:-1] - 1  # a text's first word follows nothing
-    before[begins[(begins >= 0) & (begins < len(before))]] = -1
-    return before, number[1:]
+def followed(found: Vocabulary) -> np.ndarray:
+    """Positions of the block's words that have another one after them in their text."""
+    last = np.zeros(len(found.numbers), dtype=bool)
+    ends = np.cumsum(found.n_words, dtype=np.int64) - 1
+    last[ends[ends >= 0]] = True
+    return np.flatnonzero(~last)
+
 
+def distinct_pairs(contexts: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, in the order of the contexts, with the sum of its counts."""
+    order = np.lexsort((symbols, contexts))
+    contexts, symbols, seen = contexts[order], symbols[order], seen[order].astype(np.int64)
+    if not len(order):
+        return contexts, symbols, seen
+    new = np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (symbols[1:] != symbols[:-1])])
+    starts = np.flatnonzero(new)
+    return contexts[starts], symbols[starts], np.add.reduceat(seen, starts)
 
-def learn(texts: DataFrame, folder: str) -> tuple[WordModel, SuffixTree, int]:
+
+def learn(texts: DataFrame, folder: str, n_ranges: int) -> tuple[WordModel, SuffixTree, int]:
     """The models of the ``text`` column and its number of distinct words.
 
-    The word counts by hash range are written to ``folder``.
+    The counts of words, and of pairs, by hash range are written to ``words`` and ``pairs`` in ``folder``.
     """
     spark = texts.sparkSession
-    n_ranges = hashing.range_count(spark)
     size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("texts")).first()
     least_sequence = SEQUENCE_SHARE * (size["bytes"] or 0) / 10  # counted once per block and distinct word
 
@@ -254,8 +303,8 @@ def learn(texts: DataFrame, folder: str) -> tuple[WordModel, SuffixTree, int]:
     blocks.groupBy("range").applyInArrow(
         added, "range int, n_distinct bigint, n_once bigint, n_words bigint, words binary, word_counts binary, "
         "codes binary, code_counts binary"
-    ).write.parquet(folder)
-    ranges = spark.read.parquet(folder)
+    ).write.parquet(f"{folder}/words")
+    ranges = spark.read.parquet(f"{folder}/words")
     total = ranges.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_distinct", "n_once", "n_words")]).first()
     least_word, least_pair = COMMON_WORD_SHARE * total["n_words"], PAIR_SHARE * total["n_words"]
 
@@ -271,23 +320,49 @@ def learn(texts: DataFrame, folder: str) -> tuple[WordModel, SuffixTree, int]:
 
     def paired(batches):
         hasher, model = hashing.WordHasher(), shared.value
-        frequent = model.words[model.frequent]
         for batch in hashing.smaller(batches, 0, LEARNING_BYTES):
             found = Vocabulary(batch.column(0).to_pylist(), hasher)
-            before, number = frequent_pairs(found, frequent, model)
-            both = (before >= 0) & (number >= 0)
-            pairs = before[both].astype(np.uint64) << np.uint64(32) | number[both].astype(np.uint64)
-            pairs, counts = summed(pairs, np.ones(len(pairs), dtype=np.int64))
-            yield packed(hashing.mix(pairs), [pairs, counts.astype(np.int32)])
-
-    def often(table):
-        pairs, counts = hashing.unpacked(table, [np.uint64, np.int32])
-        pairs, counts = summed(pairs, counts.astype(np.int64))
-        some = counts >= least_pair
-        return pa.table({"pairs": [pairs[some].tobytes()], "counts": [counts[some].tobytes()]})
-
-    blocks = texts.select("text").mapInArrow(paired, "range int, c0 binary, c1 binary")
-    model.add_contexts(*gathered(blocks.groupBy("range").applyInArrow(often, "pairs binary, counts binary")))
+            number, at = find(found.hashes, model.words), followed(found)
+            before, after = found.numbers[at].astype(np.uint64), number[found.numbers[at + 1]] if len(at) else at
+            codes, counts = summed(before << np.uint64(32) | (after + 1).astype(np.uint64), np.ones(len(at), dtype=np.int64))
+            before, after = (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(2**32 - 1)).astype(np.int32) - 1
+            contexts = found.hashes[before]
+            yield packed(model.range_keys(contexts, number[before], after), [
+                contexts, after.astype(np.int32), counts.astype(np.int32)
+            ])
+
+    def judged(table):
+        model = shared.value
+        contexts, symbols, seen = distinct_pairs(*hashing.unpacked(table, [np.uint64, np.int32, np.int32]))
+        distinct, of = np.unique(contexts, return_inverse=True)
+        frequent = model.is_frequent[find(distinct, model.words)]
+        sums = model.evidence(of, symbols, seen, len(distinct))
+        stays = (frequent | context_states(sums)[0])[of]
+        often = frequent[of] & (seen >= least_pair)
+        arrays = {
+            "contexts": contexts[stays], "symbols": symbols[stays], "seen": seen[stays],
+            "frequent": distinct[frequent], "sums": sums[:, frequent].T,
+            "often_contexts": contexts[often], "often_symbols": symbols[often], "often_seen": seen[often],
+        }
+        return pa.table({"range": table["range"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
+
+    def per_context(batches):
+        for batch in batches:
+            contexts, sums = (np.frombuffer(b"".join(c.to_pylist()), k) for c, k in zip(batch.columns, (np.int64, float)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(contexts), *map(pa.array, sums.reshape(-1, 5).T.copy())], names=["context", *"abcde"]
+            )
+
+    texts.select("text").mapInArrow(paired, "range int, c0 binary, c1 binary, c2 binary").groupBy("range").applyInArrow(
+        judged, "range int, contexts binary, symbols binary, seen binary, frequent binary, sums binary, "
+        "often_contexts binary, often_symbols binary, often_seen binary"
+    ).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    sums = pairs.select("frequent", "sums").mapInArrow(per_context, "context long, a double, b double, c double, d double, e double")
+    sums = sums.groupBy("context").agg(*[F.sum(c).alias(c) for c in "abcde"]).toArrow()  # bounded, like the following
+    model.add_contexts(sums["context"].to_numpy().view(np.uint64), np.array([sums[c].to_numpy() for c in "abcde"]))
+    often = pairs.select("often_contexts", "often_symbols", "often_seen").toArrow()
+    model.add_pairs(*(np.frombuffer(b"".join(c.to_pylist()), k) for c, k in zip(often.columns, (np.uint64, np.int32, np.int64))))
     return model, SuffixTree(*gathered(ranges.select("codes", "code_counts"))), total["n_distinct"]
 
 
@@ -303,15 +378,16 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
     )
-    model, tree, n_distinct = learn(source.where("not held_out").select("text"), f"{folder}/words")
-    shared, n_ranges = spark.sparkContext.broadcast((model, tree)), hashing.range_count(spark)
+    n_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_ranges = max(hashing.range_count(spark), n_bytes // RANGE_BYTES)
+    model, tree, n_distinct = learn(source.where("not held_out").select("text"), folder, n_ranges)
+    shared = spark.sparkContext.broadcast((model, tree))
     kind = source.schema["doc_id"].dataType.simpleString()
     schema = (f"row bigint, doc_id {kind}, held_out boolean, n_words bigint, n_known bigint, known double, score double, "
               "range int, c0 binary, c1 binary, c2 binary")
 
     def scored(batches):
         hasher, (model, tree) = hashing.WordHasher(), shared.value
-        frequent = model.words[model.frequent]
         rows = count(TaskContext.get().partitionId() << 36)
         for batch in hashing.smaller(batches, 2, SCORING_BYTES):
             found = Vocabulary(batch.column(2).to_pylist(), hasher)
@@ -322,38 +398,48 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             if found.words:
                 letters = tree.log_probability(sequences(found.words))
                 spelled = np.add.reduceat(letters, np.cumsum([0, *(len(word) + 1 for word in found.words[:-1])]))
-            at = model.find(found.hashes, model.words)
+            at = find(found.hashes, model.words)
             is_common = at >= 0
             known, alone = np.zeros(len(at)), np.zeros(len(at))
             known[is_common] = np.log10(model.counts[at[is_common]] + UNKNOWN_WEIGHT)
-            alone[is_common] = model.alone(model.counts[at[is_common]], spelled[is_common])
+            alone[is_common] = np.log10(model.chance[at[is_common]])
 
             each = alone[found.numbers]
-            if len(each) > 1 and len(frequent):
-                before, number = frequent_pairs(found, frequent, model)
-                state = np.flatnonzero((before >= 0) & model.is_state[before])
-                pair = before[state].astype(np.uint64) << np.uint64(32) | np.maximum(number[state], 0).astype(np.uint64)
-                hit = np.where(number[state] >= 0, model.find(pair, model.pairs), -1)
-                each[state + 1] += model.escape[before[state]]
-                each[state[hit >= 0] + 1] = model.pair_scores[hit[hit >= 0]]
+            place = followed(found)
+            before, after = found.numbers[place], at[found.numbers[place + 1]] if len(place) else place
+            contexts, number = found.hashes[before], at[before]
+            pair = find(pair_keys(contexts, after), model.pairs)
+            hit = (pair >= 0) & model.is_state[number]
+            each[place + 1] += model.unseen[number]
+            each[place[hit] + 1] += model.pair_scores[pair[hit]] - model.unseen[number[hit]]
+            open_ = ~hit & (model.is_state[number] | ~model.is_frequent[number])
+
+            def asked(keys, columns, first_range):
+                ranges = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+                order = np.argsort(ranges.astype(np.int32), kind="stable")  # rows stay in order, which packs well
+                packed = hashing.packed_by_range(keys[order], [column[order] for column in columns], n_ranges)
+                return packed.set_column(0, "range", pc.add(packed.column(0), pa.scalar(first_range, pa.int32())))
 
             rare = ~is_common[found.numbers]
             hashes = found.hashes[found.numbers[rare]]
-            order = np.argsort(hashes)
-            packed = hashing.packed_by_range(hashes[order], [
-                hashes[order], row[text[rare]][order], spelled[found.numbers[rare]][order].astype(np.float32)
-            ], n_ranges)
+            lookups = [
+                asked(hashes, [hashes, row[text[rare]], spelled[found.numbers[rare]].astype(np.float32)], 0),
+                asked(model.range_keys(contexts, number, after)[open_], [
+                    contexts[open_], row[text[place[open_]]], after[open_].astype(np.int32)
+                ], n_ranges),
+            ]
             columns = {
                 "row": pa.array(row), "doc_id": batch.column(0), "held_out": batch.column(1), "n_words": pa.array(n_words),
                 "n_known": pa.array(np.bincount(text, ~rare, batch.num_rows).astype(np.int64)),
                 "known": pa.array(np.bincount(text, known[found.numbers], batch.num_rows).astype(float)),
                 "score": pa.array(np.bincount(text, each, batch.num_rows) + n_words * np.log10(1 - model.end) + np.log10(model.end)),
             }
-            names = [*columns, *packed.schema.names]
-            empty = [pa.nulls(batch.num_rows, column.type) for column in packed.columns]
+            names = [*columns, *lookups[0].schema.names]
+            empty = [pa.nulls(batch.num_rows, column.type) for column in lookups[0].columns]
             yield pa.RecordBatch.from_arrays([*columns.values(), *empty], names=names)
-            empty = [pa.nulls(packed.num_rows, column.type) for column in columns.values()]
-            yield pa.RecordBatch.from_arrays([*empty, *packed.columns], names=names)
+            for packed in lookups:
+                empty = [pa.nulls(packed.num_rows, column.type) for column in columns.values()]
+                yield pa.RecordBatch.from_arrays([*empty, *packed.columns], names=names)
 
     source.mapInArrow(scored, schema).write.parquet(f"{folder}/scores")
     scores = spark.read.schema(schema).parquet(f"{folder}/scores")
@@ -362,7 +448,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         model = shared.value[0]
         hashes, rows, spelled = hashing.unpacked(wanted, [np.uint64, np.int64, np.float32])
         words, seen = (np.frombuffer(b"".join(counts[c].to_pylist()), k) for c, k in (("words", np.uint64), ("word_counts", np.int64)))
-        at = model.find(hashes, words)
+        at = find(hashes, words)
         found = np.where(at >= 0, seen[at], 0) if len(words) else np.zeros(len(hashes), dtype=np.int64)
         rows, of = np.unique(rows, return_inverse=True)
         return pa.table({
@@ -371,9 +457,38 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             "more_score": np.bincount(of, model.alone(found, spelled.astype(float)), len(rows)).astype(float),
         })
 
-    wanted = scores.where("range is not null").select("range", "c0", "c1", "c2").groupBy("range")
-    counts = spark.read.parquet(f"{folder}/words").select("range", "words", "word_counts").groupBy("range")
-    rare = wanted.cogroup(counts).applyInArrow(looked_up, "row bigint, more_known bigint, more double, more_score double")
+    def after_contexts(wanted, pairs):
+        model = shared.value[0]
+        asked, rows, symbols = hashing.unpacked(wanted, [np.uint64, np.int64, np.int32])
+        contexts, following, seen = (
+            np.frombuffer(b"".join(pairs[c].to_pylist()), k)
+            for c, k in (("contexts", np.uint64), ("symbols", np.int32), ("seen", np.int64))
+        )
+        distinct, of = np.unique(contexts, return_inverse=True)
+        sums = model.evidence(of, following, seen, len(distinct))
+        number = find(distinct, model.words)
+        frequent = model.is_frequent[number]  # their sums are over all ranges, and their unseen words already scored
+        total, unseen = np.where(frequent, model.total[number], sums[0]), context_states(sums)[1]
+        scores = model.after(seen, total[of], following) - np.where(frequent, model.unseen[number], 0.0)[of]
+        keys = pair_keys(contexts, following)
+        order = np.argsort(keys)
+        pair, context = find(pair_keys(asked, symbols), keys[order]), find(asked, distinct)
+        more = np.zeros(len(asked))
+        known = context >= 0
+        more[known] = np.where(frequent, 0.0, unseen)[context[known]]
+        more[pair >= 0] = scores[order][pair[pair >= 0]]
+        rows, of = np.unique(rows, return_inverse=True)
+        return pa.table({"row": rows, "more_score": np.bincount(of, more, len(rows)).astype(float)})
+
+    wanted = scores.where("range is not null").select("range", "c0", "c1", "c2")
+    words = spark.read.parquet(f"{folder}/words").select("range", "words", "word_counts").groupBy("range")
+    rare = wanted.where(F.col("range") < n_ranges).groupBy("range").cogroup(words).applyInArrow(
+        looked_up, "row bigint, more_known bigint, more double, more_score double"
+    )
+    pairs = spark.read.parquet(f"{folder}/pairs").select("range", "contexts", "symbols", "seen").groupBy("range")
+    wanted = wanted.where(F.col("range") >= n_ranges).withColumn("range", F.col("range") - n_ranges)
+    following = wanted.groupBy("range").cogroup(pairs).applyInArrow(after_contexts, "row bigint, more_score double")
+    rare = rare.unionByName(following, allowMissingColumns=True)
     rare = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_known", "more", "more_score")])
 
     n_texts, n_tokens = model.n_texts, model.n_words + model.n_texts

@@ -1,4 +1,4 @@
-"""Base scores against a plain count, and suffix-tree scores on held-out texts, all made up."""
+"""Base scores against a plain count, and suffix-tree scores against a plain tree and on held-out texts, all made up."""
 
 from __future__ import annotations
 
@@ -68,3 +68,58 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b")], "doc_id long, text string")
     assert [r.n_known for r in language_model.score(docs, F.lit(True)).collect()] == [0, 0]
     assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
+
+
+def plain_scores(training, texts):
+    """The score of texts made of known words, from a plain suffix tree with one word of context."""
+    words = Counter(w for t in training for w in t.split())
+    total, new = sum(words.values()), max(sum(n == 1 for n in words.values()), 1)
+    chance = {w: n / (total + new) for w, n in words.items()}
+    after = {}
+    for t in training:
+        for c, w in zip(t.split(), t.split()[1:]):
+            after.setdefault(c, Counter())[w] += 1
+    states = {}
+    for c, seen in after.items():
+        n, gain = sum(seen.values()), 0.0
+        for w, k in seen.items():  # how well each occurrence is told by the others
+            if k > 1:
+                gain += k * math.log(max(k - 1.75, 0.25) / (n - 1) / chance[w])
+            elif n > 1:
+                gain += math.log(0.75 * max(len(seen) - 1, 0.5) / (n - 1))
+        if n > 1 and gain >= language_model.MIN_GAIN:
+            states[c] = seen, n, 0.75 * len(seen) / n / (1 - sum(chance[w] for w in seen))
+    end = len(training) / (total + len(training))
+
+    def score(text):
+        result, before = math.log10(end), None
+        for w in text.split():
+            seen, n, unseen = states.get(before, ({}, 1, 1.0))
+            result += math.log10((1 - end) * ((seen[w] - 0.75) / n if w in seen else unseen * chance[w]))
+            before = w
+        return result
+
+    return [score(t) for t in texts], len(states)
+
+
+@pytest.mark.parametrize("frequent, pair", [(1e-5, 1e-6), (0.01, 1e-6), (0.01, 0.01), (1.0, 1.0)])
+def test_scores_equal_a_plain_suffix_tree_whatever_is_known_to_every_task(spark, monkeypatch, frequent, pair):
+    monkeypatch.setattr(language_model, "FREQUENT_WORD_SHARE", frequent)
+    monkeypatch.setattr(language_model, "PAIR_SHARE", pair)
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(60)]
+
+    def text(n):
+        words = [rng.choice(vocabulary)]
+        while len(words) < n:  # most words are followed by one of two others
+            at = vocabulary.index(words[-1])
+            words.append(vocabulary[(at * 7 + rng.randrange(2)) % 60] if at % 3 and rng.random() < 0.6 else rng.choice(vocabulary))
+        return " ".join(words)
+
+    texts = [text(rng.randint(1, 120)) for _ in range(50)]
+    expected, n_states = plain_scores(texts[10:], texts)
+    assert 0 < n_states < 60
+    docs = spark.createDataFrame([(i, t, i < 10) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    found = {r.doc_id: r.score for r in language_model.score(docs.repartition(3), F.col("held")).collect()}
+    for i, score in enumerate(expected):
+        assert math.isclose(found[i], score, rel_tol=1e-9)
