@@ -15,7 +15,8 @@ The character tree, which only tells likely from unlikely spellings, is bounded.
 
 Results for odd input: words are split at white space and A-Z is lower-cased; a null text counts as empty and has
 only its end; repeated rows are scored alike, each on its own row, and count as often in learning; without any
-training text, scores are those of a uniform model. Other columns are ignored.
+training text, scores are those of a uniform model. Other columns are ignored. Rows are numbered as they are read, so
+that the table should come from files or a checkpoint, which give the same order again if an executor is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from studyscope.llm import hashing
 from studyscope.session import new_work_folder
@@ -58,6 +61,7 @@ RANGE_BYTES = 16_000_000
 
 #: Text that a task takes at a time. Learning forwards one row per distinct word of it, scoring keeps more in memory.
 LEARNING_BYTES = 12_000_000
+PAIRING_BYTES = 7_000_000
 SCORING_BYTES = 3_000_000
 
 SPACE = 32
@@ -151,9 +155,9 @@ def find(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
     return np.where(among[at] == hashes, at, -1)
 
 
-def pair_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """A hash of each context and the symbol after it."""
-    return hashing.mix(contexts + hashing.mix((symbols + 2).astype(np.uint64)))
+#: A pair's code holds its context in the upper 33 bits and the symbol after it in the others. Frequent contexts are
+#: given by their number and this bit; others by half of their hash, as the other half decides on their range.
+FREQUENT = 2**31
 
 
 def context_states(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +170,11 @@ def context_states(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return stays, np.where(stays, np.log10(np.maximum(unseen, 1e-9)), 0.0)
 
 
+def following(codes: np.ndarray) -> np.ndarray:
+    """The symbols in pairs' codes."""
+    return (codes & np.uint64(FREQUENT - 1)).astype(np.int64) - 1
+
+
 class WordModel:
     """Probabilities of words: alone, and after frequent words that change them.
 
@@ -186,28 +195,35 @@ class WordModel:
         """Log-probability of rare words with these counts, smoothed by their spelling's."""
         return np.log10((counts + self.n_new * 10**spelled) / (self.n_words + self.n_new))
 
-    def range_keys(self, contexts: np.ndarray, numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Where to count pairs: those of a rare context together, those of a frequent one spread out."""
-        return np.where(self.is_frequent[numbers], pair_keys(contexts, symbols), contexts)
+    def pair_codes(self, contexts: np.ndarray, numbers: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs' codes, and what their ranges follow: rare contexts stay together, frequent ones are spread out."""
+        frequent = self.is_frequent[numbers]
+        codes = np.where(frequent, numbers.astype(np.uint64), contexts) << np.uint64(32) | (symbols + 1).astype(np.uint64)
+        codes |= np.where(frequent, np.uint64(FREQUENT), np.uint64(0))
+        return codes, np.where(frequent, hashing.mix(codes), contexts)
 
-    def evidence(self, of: np.ndarray, symbols: np.ndarray, seen: np.ndarray, size: int) -> np.ndarray:
-        """For each context: words after it, distinct ones, those seen once, the others' gain, and the chance of all."""
+    def evidence(self, codes: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts of sorted pairs, which one each pair has, and sums for each.
+
+        These are the words after it, distinct ones, those seen once, the others' gain, and the chance of all.
+        """
+        contexts, of = np.unique(codes >> np.uint64(31), return_inverse=True)
+        symbols, size = following(codes), len(contexts)
         chance, again = self.chance[symbols], seen > 1
         gain = np.where(again, seen * np.log(np.maximum(seen - 1 - DISCOUNT, DISCOUNT / 3) / chance), 0.0)
-        return np.array([np.bincount(of, values, size) for values in (seen, np.ones(len(of)), ~again, gain, chance)])
+        return contexts, of, np.array([np.bincount(of, v, size) for v in (seen, np.ones(len(of)), ~again, gain, chance)])
 
-    def add_contexts(self, contexts: np.ndarray, sums: np.ndarray) -> None:
+    def add_contexts(self, numbers: np.ndarray, sums: np.ndarray) -> None:
         """Decide on the states of frequent words."""
-        at = find(contexts, self.words)
-        self.is_state[at], self.unseen[at] = context_states(sums)
-        self.total[at] = sums[0]
+        self.is_state[numbers], self.unseen[numbers] = context_states(sums)
+        self.total[numbers] = sums[0]
 
-    def add_pairs(self, contexts: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> None:
+    def add_pairs(self, codes: np.ndarray, seen: np.ndarray) -> None:
         """Make frequent pairs known to every task."""
-        at = find(contexts, self.words)
-        keys, scores = pair_keys(contexts, symbols), self.after(seen, self.total[at], symbols)
-        order = np.argsort(keys)
-        self.pairs, self.pair_scores = keys[order], scores[order]
+        order = np.argsort(codes)
+        self.pairs, seen = codes[order], seen[order]
+        numbers = (self.pairs >> np.uint64(32)).astype(np.int64)
+        self.pair_scores = self.after(seen, self.total[numbers], following(self.pairs)) - self.unseen[numbers]
 
     def after(self, seen: np.ndarray, total: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """How much likelier, in log10, symbols are after a context that has them than alone."""
@@ -246,17 +262,6 @@ def followed(found: Vocabulary) -> np.ndarray:
     return np.flatnonzero(~last)
 
 
-def distinct_pairs(contexts: np.ndarray, symbols: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair once, in the order of the contexts, with the sum of its counts."""
-    order = np.lexsort((symbols, contexts))
-    contexts, symbols, seen = contexts[order], symbols[order], seen[order].astype(np.int64)
-    if not len(order):
-        return contexts, symbols, seen
-    new = np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (symbols[1:] != symbols[:-1])])
-    starts = np.flatnonzero(new)
-    return contexts[starts], symbols[starts], np.add.reduceat(seen, starts)
-
-
 def learn(texts: DataFrame, folder: str, n_ranges: int) -> tuple[WordModel, SuffixTree, int]:
     """The models of the ``text`` column and its number of distinct words.
 
@@ -320,29 +325,28 @@ def learn(texts: DataFrame, folder: str, n_ranges: int) -> tuple[WordModel, Suff
 
     def paired(batches):
         hasher, model = hashing.WordHasher(), shared.value
-        for batch in hashing.smaller(batches, 0, LEARNING_BYTES):
+        for batch in hashing.smaller(batches, 0, PAIRING_BYTES):
             found = Vocabulary(batch.column(0).to_pylist(), hasher)
             number, at = find(found.hashes, model.words), followed(found)
             before, after = found.numbers[at].astype(np.uint64), number[found.numbers[at + 1]] if len(at) else at
-            codes, counts = summed(before << np.uint64(32) | (after + 1).astype(np.uint64), np.ones(len(at), dtype=np.int64))
-            before, after = (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(2**32 - 1)).astype(np.int32) - 1
-            contexts = found.hashes[before]
-            yield packed(model.range_keys(contexts, number[before], after), [
-                contexts, after.astype(np.int32), counts.astype(np.int32)
-            ])
+            pairs, counts = np.unique(before << np.uint64(32) | (after + 1).astype(np.uint64), return_counts=True)
+            before = (pairs >> np.uint64(32)).astype(np.int64)
+            after = (pairs & np.uint64(2**32 - 1)).astype(np.int64) - 1
+            codes, keys = model.pair_codes(found.hashes[before], number[before], after)
+            yield packed(keys, [codes, counts.astype(np.int32)])
 
     def judged(table):
         model = shared.value
-        contexts, symbols, seen = distinct_pairs(*hashing.unpacked(table, [np.uint64, np.int32, np.int32]))
-        distinct, of = np.unique(contexts, return_inverse=True)
-        frequent = model.is_frequent[find(distinct, model.words)]
-        sums = model.evidence(of, symbols, seen, len(distinct))
+        codes, seen = hashing.unpacked(table, [np.uint64, np.int32])
+        codes, seen = summed(codes, seen.astype(np.int64))
+        contexts, of, sums = model.evidence(codes, seen)
+        frequent = contexts % np.uint64(2) == 1
         stays = (frequent | context_states(sums)[0])[of]
         often = frequent[of] & (seen >= least_pair)
         arrays = {
-            "contexts": contexts[stays], "symbols": symbols[stays], "seen": seen[stays],
-            "frequent": distinct[frequent], "sums": sums[:, frequent].T,
-            "often_contexts": contexts[often], "often_symbols": symbols[often], "often_seen": seen[often],
+            "pairs": codes[stays], "seen": seen[stays],
+            "frequent": (contexts[frequent] >> np.uint64(1)).astype(np.int64), "sums": sums[:, frequent].T,
+            "often": codes[often], "often_seen": seen[often],
         }
         return pa.table({"range": table["range"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
 
@@ -353,16 +357,14 @@ def learn(texts: DataFrame, folder: str, n_ranges: int) -> tuple[WordModel, Suff
                 [pa.array(contexts), *map(pa.array, sums.reshape(-1, 5).T.copy())], names=["context", *"abcde"]
             )
 
-    texts.select("text").mapInArrow(paired, "range int, c0 binary, c1 binary, c2 binary").groupBy("range").applyInArrow(
-        judged, "range int, contexts binary, symbols binary, seen binary, frequent binary, sums binary, "
-        "often_contexts binary, often_symbols binary, often_seen binary"
+    texts.select("text").mapInArrow(paired, "range int, c0 binary, c1 binary").groupBy("range").applyInArrow(
+        judged, "range int, pairs binary, seen binary, frequent binary, sums binary, often binary, often_seen binary"
     ).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     sums = pairs.select("frequent", "sums").mapInArrow(per_context, "context long, a double, b double, c double, d double, e double")
     sums = sums.groupBy("context").agg(*[F.sum(c).alias(c) for c in "abcde"]).toArrow()  # bounded, like the following
-    model.add_contexts(sums["context"].to_numpy().view(np.uint64), np.array([sums[c].to_numpy() for c in "abcde"]))
-    often = pairs.select("often_contexts", "often_symbols", "often_seen").toArrow()
-    model.add_pairs(*(np.frombuffer(b"".join(c.to_pylist()), k) for c, k in zip(often.columns, (np.uint64, np.int32, np.int64))))
+    model.add_contexts(sums["context"].to_numpy(), np.array([sums[c].to_numpy() for c in "abcde"]))
+    model.add_pairs(*gathered(pairs.select("often", "often_seen")))
     return model, SuffixTree(*gathered(ranges.select("codes", "code_counts"))), total["n_distinct"]
 
 
@@ -383,8 +385,10 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     model, tree, n_distinct = learn(source.where("not held_out").select("text"), folder, n_ranges)
     shared = spark.sparkContext.broadcast((model, tree))
     kind = source.schema["doc_id"].dataType.simpleString()
-    schema = (f"row bigint, doc_id {kind}, held_out boolean, n_words bigint, n_known bigint, known double, score double, "
-              "range int, c0 binary, c1 binary, c2 binary")
+    result = f"row bigint, doc_id {kind}, held_out boolean, n_words bigint, n_known bigint, known double, score double"
+    schema = f"{result}, range int, c0 binary, c1 binary, c2 binary"
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    names = fields.names[:7]
 
     def scored(batches):
         hasher, (model, tree) = hashing.WordHasher(), shared.value
@@ -407,26 +411,26 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             each = alone[found.numbers]
             place = followed(found)
             before, after = found.numbers[place], at[found.numbers[place + 1]] if len(place) else place
-            contexts, number = found.hashes[before], at[before]
-            pair = find(pair_keys(contexts, after), model.pairs)
+            number = at[before]
+            codes, keys = model.pair_codes(found.hashes[before], number, after)
+            pair = find(codes, model.pairs)
             hit = (pair >= 0) & model.is_state[number]
             each[place + 1] += model.unseen[number]
-            each[place[hit] + 1] += model.pair_scores[pair[hit]] - model.unseen[number[hit]]
+            each[place[hit] + 1] += model.pair_scores[pair[hit]]
             open_ = ~hit & (model.is_state[number] | ~model.is_frequent[number])
 
-            def asked(keys, columns, first_range):
+            def asked(keys, texts, columns):
                 ranges = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
-                order = np.argsort(ranges.astype(np.int32), kind="stable")  # rows stay in order, which packs well
-                packed = hashing.packed_by_range(keys[order], [column[order] for column in columns], n_ranges)
-                return packed.set_column(0, "range", pc.add(packed.column(0), pa.scalar(first_range, pa.int32())))
+                order = np.argsort(ranges.astype(np.int32), kind="stable")  # texts stay in order, which packs well
+                packed = hashing.packed_by_range(keys[order], [c[order] for c in (texts.astype(np.int32), *columns)], n_ranges)
+                first = pa.array(np.full(packed.num_rows, row[0] if len(row) else 0))
+                return {"row": first, **dict(zip(packed.schema.names, packed.columns))}
 
             rare = ~is_common[found.numbers]
             hashes = found.hashes[found.numbers[rare]]
             lookups = [
-                asked(hashes, [hashes, row[text[rare]], spelled[found.numbers[rare]].astype(np.float32)], 0),
-                asked(model.range_keys(contexts, number, after)[open_], [
-                    contexts[open_], row[text[place[open_]]], after[open_].astype(np.int32)
-                ], n_ranges),
+                asked(hashes, text[rare], [hashes, spelled[found.numbers[rare]].astype(np.float32)]),
+                asked(keys[open_], text[place[open_]], [codes[open_]]),
             ]
             columns = {
                 "row": pa.array(row), "doc_id": batch.column(0), "held_out": batch.column(1), "n_words": pa.array(n_words),
@@ -434,74 +438,74 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 "known": pa.array(np.bincount(text, known[found.numbers], batch.num_rows).astype(float)),
                 "score": pa.array(np.bincount(text, each, batch.num_rows) + n_words * np.log10(1 - model.end) + np.log10(model.end)),
             }
-            names = [*columns, *lookups[0].schema.names]
-            empty = [pa.nulls(batch.num_rows, column.type) for column in lookups[0].columns]
-            yield pa.RecordBatch.from_arrays([*columns.values(), *empty], names=names)
-            for packed in lookups:
-                empty = [pa.nulls(packed.num_rows, column.type) for column in columns.values()]
-                yield pa.RecordBatch.from_arrays([*empty, *packed.columns], names=names)
+            columns["range"] = pa.array((row % n_ranges).astype(np.int32))
+            for part in (columns, *lookups):
+                size = len(part["range"])
+                yield pa.RecordBatch.from_arrays([part.get(f.name, pa.nulls(size, f.type)) for f in fields], schema=fields)
 
-    source.mapInArrow(scored, schema).write.parquet(f"{folder}/scores")
-    scores = spark.read.schema(schema).parquet(f"{folder}/scores")
-
-    def looked_up(wanted, counts):
-        model = shared.value[0]
-        hashes, rows, spelled = hashing.unpacked(wanted, [np.uint64, np.int64, np.float32])
-        words, seen = (np.frombuffer(b"".join(counts[c].to_pylist()), k) for c, k in (("words", np.uint64), ("word_counts", np.int64)))
+    def more_of_words(hashes, spelled, words, seen):
         at = find(hashes, words)
         found = np.where(at >= 0, seen[at], 0) if len(words) else np.zeros(len(hashes), dtype=np.int64)
-        rows, of = np.unique(rows, return_inverse=True)
-        return pa.table({
-            "row": rows, "more_known": np.bincount(of, found > 0, len(rows)).astype(np.int64),
-            "more": np.bincount(of, np.log10(found + UNKNOWN_WEIGHT), len(rows)).astype(float),
-            "more_score": np.bincount(of, model.alone(found, spelled.astype(float)), len(rows)).astype(float),
-        })
+        return found > 0, np.log10(found + UNKNOWN_WEIGHT), shared.value[0].alone(found, spelled.astype(float))
+
+    def more_of_pairs(codes, pairs, seen):
+        model, order = shared.value[0], np.argsort(pairs)
+        pairs, seen = pairs[order], seen[order]
+        contexts, of, sums = model.evidence(pairs, seen)
+        frequent = contexts % np.uint64(2) == 1  # their sums are over all ranges, and their unseen words already scored
+        number = np.where(frequent, contexts >> np.uint64(1), np.uint64(0)).astype(np.int64)
+        total = np.where(frequent, model.total[number], sums[0])
+        scores = model.after(seen, total[of], following(pairs)) - np.where(frequent, model.unseen[number], 0.0)[of]
+        unseen = np.where(frequent, 0.0, context_states(sums)[1])
+        pair, context = find(codes, pairs), find(codes >> np.uint64(31), contexts)
+        more = np.zeros(len(codes))
+        more[context >= 0] = unseen[context[context >= 0]]
+        more[pair >= 0] = scores[pair[pair >= 0]]
+        return more
 
-    def after_contexts(wanted, pairs):
-        model = shared.value[0]
-        asked, rows, symbols = hashing.unpacked(wanted, [np.uint64, np.int64, np.int32])
-        contexts, following, seen = (
-            np.frombuffer(b"".join(pairs[c].to_pylist()), k)
-            for c, k in (("contexts", np.uint64), ("symbols", np.int32), ("seen", np.int64))
+    def looked_up(wanted, counts):
+        words, word_counts, pairs, seen = (
+            np.frombuffer(b"".join(counts[c].drop_null().to_pylist()), k)
+            for c, k in (("words", np.uint64), ("word_counts", np.int64), ("pairs", np.uint64), ("seen", np.int64))
         )
-        distinct, of = np.unique(contexts, return_inverse=True)
-        sums = model.evidence(of, following, seen, len(distinct))
-        number = find(distinct, model.words)
-        frequent = model.is_frequent[number]  # their sums are over all ranges, and their unseen words already scored
-        total, unseen = np.where(frequent, model.total[number], sums[0]), context_states(sums)[1]
-        scores = model.after(seen, total[of], following) - np.where(frequent, model.unseen[number], 0.0)[of]
-        keys = pair_keys(contexts, following)
-        order = np.argsort(keys)
-        pair, context = find(pair_keys(asked, symbols), keys[order]), find(asked, distinct)
-        more = np.zeros(len(asked))
-        known = context >= 0
-        more[known] = np.where(frequent, 0.0, unseen)[context[known]]
-        more[pair >= 0] = scores[order][pair[pair >= 0]]
-        rows, of = np.unique(rows, return_inverse=True)
-        return pa.table({"row": rows, "more_score": np.bincount(of, more, len(rows)).astype(float)})
-
-    wanted = scores.where("range is not null").select("range", "c0", "c1", "c2")
-    words = spark.read.parquet(f"{folder}/words").select("range", "words", "word_counts").groupBy("range")
-    rare = wanted.where(F.col("range") < n_ranges).groupBy("range").cogroup(words).applyInArrow(
-        looked_up, "row bigint, more_known bigint, more double, more_score double"
+        is_text, is_word = pc.is_null(wanted["c0"]), pc.is_valid(wanted["c2"])
+        parts = [wanted.filter(is_text).select(names)]
+        for some, kinds in ((is_word, [np.int32, np.uint64, np.float32]), (pc.invert(pc.or_(is_text, is_word)), [np.int32, np.uint64])):
+            some = wanted.filter(some)
+            rows, *columns = hashing.unpacked(some, kinds)
+            rows = rows + np.repeat(some["row"].to_numpy(), pc.binary_length(some["c0"]).to_numpy() // 4)
+            if len(kinds) == 3:
+                n_known, known, score = more_of_words(*columns, words, word_counts)
+            else:
+                n_known, known, score = np.zeros(len(rows)), np.zeros(len(rows)), more_of_pairs(*columns, pairs, seen)
+            rows, of = np.unique(rows, return_inverse=True)
+            sums = [np.bincount(of, values, len(rows)) for values in (n_known, known, score)]
+            parts.append(pa.table({
+                "row": rows, "doc_id": pa.nulls(len(rows), wanted["doc_id"].type), "held_out": pa.nulls(len(rows), pa.bool_()),
+                "n_words": pa.nulls(len(rows), pa.int64()), "n_known": sums[0].astype(np.int64), "known": sums[1].astype(float),
+                "score": sums[2].astype(float),
+            }))
+        return pa.concat_tables([part.cast(parts[0].schema) for part in parts])
+
+    words = spark.read.parquet(f"{folder}/words").select("range", "words", "word_counts")
+    pairs = spark.read.parquet(f"{folder}/pairs").select("range", "pairs", "seen")
+    counts = words.unionByName(pairs, allowMissingColumns=True).groupBy("range")
+    scores = source.mapInArrow(scored, schema).groupBy("range").cogroup(counts).applyInArrow(looked_up, result)
+    scores = scores.groupBy("row").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("doc_id", "held_out", "n_words")],
+        *[F.sum(c).alias(c) for c in ("n_known", "known", "score")],
     )
-    pairs = spark.read.parquet(f"{folder}/pairs").select("range", "contexts", "symbols", "seen").groupBy("range")
-    wanted = wanted.where(F.col("range") >= n_ranges).withColumn("range", F.col("range") - n_ranges)
-    following = wanted.groupBy("range").cogroup(pairs).applyInArrow(after_contexts, "row bigint, more_score double")
-    rare = rare.unionByName(following, allowMissingColumns=True)
-    rare = rare.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more_known", "more", "more_score")])
 
     n_texts, n_tokens = model.n_texts, model.n_words + model.n_texts
     n_distinct += n_texts > 0  # the end is a token like others
     weight = F.lit(float(np.log10(n_tokens + UNKNOWN_WEIGHT * (n_distinct + 1))))
-    joined = scores.where("range is null").join(rare, "row", "left").na.fill(0, ["more_known", "more", "more_score"])
-    return joined.select(
+    return scores.select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_known") + F.col("more_known") + int(n_texts > 0)).alias("n_known"),
+        (F.col("n_known") + int(n_texts > 0)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("known") + F.col("more") + float(np.log10(n_texts + UNKNOWN_WEIGHT))
+        (F.col("known") + float(np.log10(n_texts + UNKNOWN_WEIGHT))
          - (F.col("n_words") + 1) * weight).alias("base_score"),
-        (F.col("score") + F.col("more_score")).alias("score"),
+        "score",
     )
 
 
