@@ -52,29 +52,24 @@ MIN_WORDS = 50
 def repeated_word_count(windows: Column, size: int = WINDOW) -> Column:
     """Words covered by windows that occur more than once, from the hashes of all windows in order.
 
-    The hashes are sorted with their positions in the low bits, so equal windows become neighbours; 20 to 50
-    bits of hash remain for all but texts of many million words.
+    The hashes are sorted together with their positions, so equal windows become neighbours.
     """
-    def covered(hashes: Column) -> Column:
-        unit = F.expr("1L") * F.pow(F.lit(2), F.ceil(F.log2(F.size(hashes) + 1))).cast("long")
-        packed = F.transform(hashes, lambda h, i: h - F.pmod(h, unit) + i)
-        return F.transform(F.array(F.struct(F.sort_array(packed).alias("s"), unit.alias("unit"))), within)[0]
-
-    def within(x: Column) -> Column:
+    def covered(s: Column) -> Column:
         def same(i: Column, j: Column) -> Column:
-            a, b = F.get(x["s"], i), F.get(x["s"], j)
-            return F.coalesce(a - F.pmod(a, x["unit"]) == b - F.pmod(b, x["unit"]), F.lit(False))
+            return F.coalesce(F.get(s, i)["hash"] == F.get(s, j)["hash"], F.lit(False))
 
-        repeated = F.filter(x["s"], lambda h, i: same(i, i - 1) | same(i, i + 1))
-        starts = F.sort_array(F.transform(repeated, lambda h: F.pmod(h, x["unit"])))
+        repeated = F.filter(s, lambda window, i: same(i, i - 1) | same(i, i + 1))
         return F.aggregate(
-            starts,
+            F.sort_array(F.transform(repeated, lambda window: window["at"])),
             F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
             lambda acc, at: F.struct((at + size).alias("end"), (acc["n"] + at + size - F.greatest(at, acc["end"])).alias("n")),
             lambda acc: acc["n"],
         )
 
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered(windows)).otherwise(F.lit(0).cast("long"))
+    placed = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))
+    return F.when(
+        F.size(F.array_distinct(windows)) < F.size(windows), F.transform(F.array(F.sort_array(placed)), covered)[0]
+    ).otherwise(F.lit(0).cast("long"))
 
 
 def measure(docs: DataFrame, carried: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
