@@ -114,12 +114,17 @@ def range_count(spark: SparkSession) -> int:
     return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ranges_of(keys: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The number of the hash range that each key falls into."""
+    return (((keys >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)).astype(np.int32)
+
+
 def packed_by_range(keys: np.ndarray, columns: Sequence[np.ndarray], n_ranges: int) -> pa.RecordBatch:
     """One row for each range of the sorted ``keys``: its number, and the part of each column as raw bytes."""
-    ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+    ranges = ranges_of(keys, n_ranges)
     cuts = np.concatenate([[0], np.flatnonzero(ranges[1:] != ranges[:-1]) + 1, [len(keys)]]) if len(keys) else [0]
     parts = [[array[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for array in columns]
-    numbers = pa.array(ranges[cuts[:-1]].astype(np.int32) if len(keys) else [], pa.int32())
+    numbers = pa.array(ranges[cuts[:-1]] if len(keys) else [], pa.int32())
     arrays = [numbers, *(pa.array(part, pa.binary()) for part in parts)]
     return pa.RecordBatch.from_arrays(arrays, names=["range", *(f"c{i}" for i in range(len(parts)))])
 

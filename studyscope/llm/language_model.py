@@ -60,7 +60,7 @@ MIN_GAIN = 2.0
 RANGE_BYTES = 16_000_000
 
 #: Text that a task takes at a time. Learning forwards one row per distinct word of it, scoring keeps more in memory.
-LEARNING_BYTES = 12_000_000
+LEARNING_BYTES = 9_000_000
 PAIRING_BYTES = 7_000_000
 SCORING_BYTES = 3_000_000
 
@@ -387,6 +387,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     kind = source.schema["doc_id"].dataType.simpleString()
     result = f"row bigint, doc_id {kind}, held_out boolean, n_words bigint, n_known bigint, known double, score double"
     schema = f"{result}, range int, c0 binary, c1 binary, c2 binary"
+    sums = "c0 binary, c1 binary, c2 binary, c3 binary"
     fields = to_arrow_schema(StructType.fromDDL(schema))
     names = fields.names[:7]
 
@@ -420,8 +421,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
             open_ = ~hit & (model.is_state[number] | ~model.is_frequent[number])
 
             def asked(keys, texts, columns):
-                ranges = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
-                order = np.argsort(ranges.astype(np.int32), kind="stable")  # texts stay in order, which packs well
+                order = np.argsort(hashing.ranges_of(keys, n_ranges), kind="stable")  # texts stay in order, which packs well
                 packed = hashing.packed_by_range(keys[order], [c[order] for c in (texts.astype(np.int32), *columns)], n_ranges)
                 first = pa.array(np.full(packed.num_rows, row[0] if len(row) else 0))
                 return {"row": first, **dict(zip(packed.schema.names, packed.columns))}
@@ -438,7 +438,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 "known": pa.array(np.bincount(text, known[found.numbers], batch.num_rows).astype(float)),
                 "score": pa.array(np.bincount(text, each, batch.num_rows) + n_words * np.log10(1 - model.end) + np.log10(model.end)),
             }
-            columns["range"] = pa.array((row % n_ranges).astype(np.int32))
+            columns["range"] = pa.array(hashing.ranges_of(hashing.mix(row.astype(np.uint64)), n_ranges))
             for part in (columns, *lookups):
                 size = len(part["range"])
                 yield pa.RecordBatch.from_arrays([part.get(f.name, pa.nulls(size, f.type)) for f in fields], schema=fields)
@@ -463,13 +463,14 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         more[pair >= 0] = scores[pair[pair >= 0]]
         return more
 
-    def looked_up(wanted, counts):
+    def looked_up(table):
         words, word_counts, pairs, seen = (
-            np.frombuffer(b"".join(counts[c].drop_null().to_pylist()), k)
+            np.frombuffer(b"".join(table[c].drop_null().to_pylist()), k)
             for c, k in (("words", np.uint64), ("word_counts", np.int64), ("pairs", np.uint64), ("seen", np.int64))
         )
+        wanted = table.filter(pc.is_valid(table["row"])).select(fields.names)
         is_text, is_word = pc.is_null(wanted["c0"]), pc.is_valid(wanted["c2"])
-        parts = [wanted.filter(is_text).select(names)]
+        found = []
         for some, kinds in ((is_word, [np.int32, np.uint64, np.float32]), (pc.invert(pc.or_(is_text, is_word)), [np.int32, np.uint64])):
             some = wanted.filter(some)
             rows, *columns = hashing.unpacked(some, kinds)
@@ -478,23 +479,32 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 n_known, known, score = more_of_words(*columns, words, word_counts)
             else:
                 n_known, known, score = np.zeros(len(rows)), np.zeros(len(rows)), more_of_pairs(*columns, pairs, seen)
-            rows, of = np.unique(rows, return_inverse=True)
-            sums = [np.bincount(of, values, len(rows)) for values in (n_known, known, score)]
-            parts.append(pa.table({
-                "row": rows, "doc_id": pa.nulls(len(rows), wanted["doc_id"].type), "held_out": pa.nulls(len(rows), pa.bool_()),
-                "n_words": pa.nulls(len(rows), pa.int64()), "n_known": sums[0].astype(np.int64), "known": sums[1].astype(float),
-                "score": sums[2].astype(float),
-            }))
-        return pa.concat_tables([part.cast(parts[0].schema) for part in parts])
+            found.append((rows, n_known, known, score))
+        rows, *values = map(np.concatenate, zip(*found))
+        rows, of = np.unique(rows.astype(np.int64), return_inverse=True)
+        homes = hashing.mix(rows.astype(np.uint64))
+        order = np.argsort(homes)
+        sums = [np.bincount(of, v, len(rows)).astype(float)[order] for v in values]
+        sums = hashing.packed_by_range(homes[order], [rows[order], *sums], n_ranges)
+        texts = wanted.filter(is_text).select(["range", *names])
+        return pa.concat_tables([texts, pa.Table.from_batches([sums])], promote_options="default")
+
+    def totalled(table):
+        is_text = pc.is_null(table["c0"])
+        texts = table.filter(is_text).select(names).sort_by("row")
+        rows, *more = hashing.unpacked(table.filter(pc.invert(is_text)), [np.int64, float, float, float])
+        at = np.searchsorted(texts["row"].to_numpy(), rows)
+        for name, values in zip(("n_known", "known", "score"), more):
+            total = texts[name].to_numpy() + np.bincount(at, values, len(texts))
+            texts = texts.set_column(names.index(name), name, pa.array(total.astype(texts[name].to_numpy().dtype)))
+        return texts
 
     words = spark.read.parquet(f"{folder}/words").select("range", "words", "word_counts")
     pairs = spark.read.parquet(f"{folder}/pairs").select("range", "pairs", "seen")
-    counts = words.unionByName(pairs, allowMissingColumns=True).groupBy("range")
-    scores = source.mapInArrow(scored, schema).groupBy("range").cogroup(counts).applyInArrow(looked_up, result)
-    scores = scores.groupBy("row").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in ("doc_id", "held_out", "n_words")],
-        *[F.sum(c).alias(c) for c in ("n_known", "known", "score")],
-    )
+    counts = words.unionByName(pairs, allowMissingColumns=True)
+    scores = source.mapInArrow(scored, schema).unionByName(counts, allowMissingColumns=True)
+    scores = scores.groupBy("range").applyInArrow(looked_up, f"range int, {result}, {sums}")
+    scores = scores.groupBy("range").applyInArrow(totalled, result)
 
     n_texts, n_tokens = model.n_texts, model.n_words + model.n_texts
     n_distinct += n_texts > 0  # the end is a token like others
