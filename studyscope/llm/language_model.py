@@ -382,6 +382,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     )
     n_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_ranges = max(hashing.range_count(spark), n_bytes // RANGE_BYTES)
+    n_homes = n_bytes // RANGE_BYTES + 1  # ranges of rows, in which their scores are added up
     model, tree, n_distinct = learn(source.where("not held_out").select("text"), folder, n_ranges)
     shared = spark.sparkContext.broadcast((model, tree))
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -438,7 +439,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
                 "known": pa.array(np.bincount(text, known[found.numbers], batch.num_rows).astype(float)),
                 "score": pa.array(np.bincount(text, each, batch.num_rows) + n_words * np.log10(1 - model.end) + np.log10(model.end)),
             }
-            columns["range"] = pa.array(hashing.ranges_of(hashing.mix(row.astype(np.uint64)), n_ranges))
+            columns["range"] = pa.array(hashing.ranges_of(hashing.mix(row.astype(np.uint64)), n_homes))
             for part in (columns, *lookups):
                 size = len(part["range"])
                 yield pa.RecordBatch.from_arrays([part.get(f.name, pa.nulls(size, f.type)) for f in fields], schema=fields)
@@ -485,7 +486,7 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         homes = hashing.mix(rows.astype(np.uint64))
         order = np.argsort(homes)
         sums = [np.bincount(of, v, len(rows)).astype(float)[order] for v in values]
-        sums = hashing.packed_by_range(homes[order], [rows[order], *sums], n_ranges)
+        sums = hashing.packed_by_range(homes[order], [rows[order], *sums], n_homes)
         texts = wanted.filter(is_text).select(["range", *names])
         return pa.concat_tables([texts, pa.Table.from_batches([sums])], promote_options="default")
 
