@@ -9,31 +9,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from studyscope.operators import forest
 from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.features import MODEL_FEATURES, RUN
 from studyscope.session import shared_folder
-from studyscope.sources.sinks import append_log_entry, is_published, new_version_id, published_path, stored
+from studyscope.sources.sinks import append_log_entry, is_published, new_version_id, stored
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
 ROWS_PER_BUCKET = 100_000
 MAX_BUCKET_HEX_DIGITS = 5
-# Labelled rows that the forest learns from, at most; beyond it, a fixed pseudo-random part of them.
+# Labelled rows that a regression learns from, at most; beyond it, a fixed pseudo-random part of them.
 MAX_TRAINING_ROWS = 5_000_000
 TRAINING_ROWS_PER_TASK = 100_000
 FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
-FOREST_MAX_BINS = 256
-# Memory for one pass's split statistics; more nodes per pass means fewer passes over the data.
-FOREST_PASS_MEMORY_MB = 1024
 GENERATE_CHUNK = 1_000_000
 
 
@@ -119,33 +114,11 @@ def stratified_split(
     )
 
 
-def forest_estimator(
-    trees: int = FOREST_TREES, seed: int = FOREST_SEED, max_depth: int = FOREST_MAX_DEPTH, max_bins: int = FOREST_MAX_BINS
-) -> Pipeline:
-    """Feature assembly and a Gini random forest trying 2 of the 6 features per split, on bootstrap samples."""
-    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features", handleInvalid="error")
-    forest = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=trees,
-        seed=seed,
-        impurity="gini",
-        featureSubsetStrategy="2",
-        bootstrap=True,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        maxMemoryInMB=FOREST_PASS_MEMORY_MB,
-    )
-    return Pipeline(stages=[assembler, forest])
-
-
 def training_layout(train_rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """The rows that the forest learns from, in partitions and an order that depend on the rows alone.
+    """The rows that a regression learns from, in partitions and an order that depend on the rows alone.
 
-    Bootstrap samples are drawn by partition, so the same rows must always be laid out alike for the same seed
-    to give the same model on any cluster. Of more than ``max_rows`` rows, those with the lowest hashes are kept,
+    Sums are made by partition, so the same rows must always be laid out alike to give the same model on any cluster. Of
+    more than ``max_rows`` rows, those with the lowest hashes are kept,
     about that many.
     """
     n, cols = train_rows.count(), sorted(train_rows.columns)
@@ -157,9 +130,10 @@ def training_layout(train_rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS) ->
     return rows.repartition(parts, "_h").sortWithinPartitions("_h").drop("_h")
 
 
-def train_forest(train_rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, **settings) -> PipelineModel:
-    """Fit the forest on labelled training rows, on at most about ``max_rows`` of them."""
-    return forest_estimator(**settings).fit(training_layout(train_rows, max_rows))
+def train_forest(train_rows: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
+                 max_depth: int = FOREST_MAX_DEPTH) -> DataFrame:
+    """The table of a forest learned from all training rows: Gini impurity, 2 of the 6 features tried per split."""
+    return forest.grow_forest(train_rows, MODEL_FEATURES, "label", trees, seed, max_depth)
 
 
 def default_folder(train_rows: DataFrame) -> str:
@@ -184,27 +158,16 @@ def save_model(fitted: PipelineModel, folder: str) -> str:
     return path
 
 
-def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The latest model published under ``folder``."""
-    return PipelineModel.load(published_path(spark, folder))
-
-
-def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def feature_importances(fitted: DataFrame) -> DataFrame:
     """One row per feature with its mean impurity-decrease share (non-negative, summing to 1)."""
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    return spark.createDataFrame(
-        [(name, float(v)) for name, v in zip(MODEL_FEATURES, values)], "feature string, importance double"
-    )
+    return forest.importances(fitted, MODEL_FEATURES)
 
 
-def predict_success(model: PipelineModel, test_rows: DataFrame) -> DataFrame:
+def predict_success(fitted: DataFrame, test_rows: DataFrame) -> DataFrame:
     """Class-1 probability and the 0/1 prediction (probability above 0.5) for each row."""
-    scored = model.transform(test_rows)
-    probability = vector_to_array("probability")[1]
-    return scored.select(
-        *RUN, "id_student", F.col("label").cast("int"),
-        probability.alias("probability"),
-        F.when(probability > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
+    return forest.forest_chances(fitted, test_rows, MODEL_FEATURES).select(
+        *RUN, "id_student", F.col("label").cast("int"), "probability",
+        F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
     )
 
 

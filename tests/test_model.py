@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from studyscope import jobs
-from studyscope.operators import model
+from studyscope.operators import forest, model
 
 
 def test_train_quotas_follow_largest_remainder():
@@ -69,3 +69,17 @@ def test_importances_are_a_distribution(spark, sf001, scratch):
 
 def test_bucket_digits_grow_with_the_row_count():
     assert [model.bucket_digits(n) for n in (0, 5_000, 100_000, 2_000_000, 10**9, 10**13)] == [1, 1, 1, 2, 4, 5]
+
+
+def test_a_forest_is_grown_in_bounded_parts(spark):
+    # Made-up points: the label depends on both features, apart from one row in eleven.
+    places = [(i, i % 40, i // 40 % 40) for i in range(4800)]
+    rows = [(a, b, int(((a > 12) != (b > 25)) != (i % 11 == 0))) for i, a, b in places]
+    table = spark.createDataFrame(rows, "a int, b int, label int")
+    fitted = forest.grow_forest(table, ["a", "b"], "label", trees=7, seed=1, max_depth=12, part_rows=500)
+    parts = forest.with_parts(table, forest.read_tops(fitted), ["a", "b"]).groupBy("tree", "part").count()
+    assert parts.count() == fitted.where("part >= 0").count() > 7 * 8
+    assert parts.agg(F.max("count")).first()[0] < 700  # 500 rows of a bootstrap sample
+    scored = forest.forest_chances(fitted, table, ["a", "b"])
+    assert scored.count() == 4800
+    assert scored.where((F.col("probability") > 0.5) == (F.col("label") == 1)).count() > 4200

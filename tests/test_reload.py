@@ -33,7 +33,7 @@ def test_the_forest_depends_on_its_rows_alone(spark):
         rows, "code_module string, code_presentation string, id_student bigint, gender_ordinal int, education_ordinal int, "
         "age_ordinal int, disability_ordinal int, total_clicks bigint, avg_score double, label int")
     layouts = [table.repartition(1), table.repartition(11).orderBy(F.desc("id_student"))]
-    trees = [model.train_forest(t, trees=5, max_depth=4).stages[-1].toDebugString.split("\n", 1)[1] for t in layouts]
+    trees = [model.train_forest(t, trees=5, max_depth=4).orderBy("tree", "part").collect() for t in layouts]
     assert trees[0] == trees[1]
     assert 100 < model.training_layout(table, max_rows=200).count() < 300
 
