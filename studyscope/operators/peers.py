@@ -2,15 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyscope.functions.codebooks import success_label
 from studyscope.operators.cleaning import CLEAN_TABLES_SQL
 from studyscope.operators.features import ORDINALS, RUN
-from studyscope.operators.joins import join_small
+from studyscope.sources.sinks import stored
 
 ENROLMENT = [*RUN, "id_student"]
+SITE_GROUPS = 8
+SUMS = {"n_users": "bigint", "n_matched": "bigint", "users_good": "bigint", "peers_good": "double"}
+
+
+def matched_users(users: pd.DataFrame, everyone: pd.DataFrame) -> pd.DataFrame:
+    """Users and their peers by resource, among the enrolments of one run and background.
+
+    ``everyone`` counts the enrolments at each number of clicks. Where all enrolments at a number have used the resource,
+    the peers are looked for beyond it; such numbers in a row are passed in one step.
+    """
+    everyone = everyone.sort_values("clicks")
+    clicks, n, good = (everyone[c].to_numpy() for c in ("clicks", "n", "good"))
+    site, sites = pd.factorize(users["id_site"])
+    label, elsewhere = users["label"].to_numpy(), (users["clicks"] - users["on_site"]).to_numpy()
+    row = site * (len(clicks) + 2) + 1  # each resource has its own row of places, with a free one at both ends
+    used, inverse, n_used = np.unique(row + np.searchsorted(clicks, users["clicks"]), return_inverse=True, return_counts=True)
+    good_used = np.bincount(inverse, label)
+    full = n_used == n[used % (len(clicks) + 2) - 1]
+    shut = used[full]
+    begins = np.diff(shut, prepend=-2) > 1
+    stretch = begins.cumsum() - 1
+    first, last = shut[begins], shut[np.append(begins[1:], True)[: len(shut)]]
+
+    def open_place(place: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+        if not len(shut):
+            return place
+        at = np.minimum(np.searchsorted(shut, place), len(shut) - 1)
+        return np.where(shut[at] == place, ends[stretch[at]] + step, place)
+
+    def others(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distance, number and successes of the enrolments at a place that didn't use the resource."""
+        i, at = place - row, np.minimum(np.searchsorted(used, place), len(used) - 1)
+        inside, also = (i >= 0) & (i < len(clicks)), used[at] == place
+        i = np.clip(i, 0, len(clicks) - 1)
+        return (np.where(inside, np.abs(clicks[i] - elsewhere), np.inf), np.where(inside, n[i] - also * n_used[at], 0),
+                np.where(inside, good[i] - also * good_used[at], 0))
+
+    below = open_place(row + np.searchsorted(clicks, elsewhere, "right") - 1, first, -1)
+    above = open_place(row + np.searchsorted(clicks, elsewhere), last, 1)
+    (down, n_below, good_below), (up, n_above, good_above) = others(below), others(above)
+    use_below, use_above = down <= up, (up <= down) & (above != below)
+    peers = use_below * n_below + use_above * n_above
+    success = (use_below * good_below + use_above * good_above) / np.maximum(peers, 1)
+    matched = peers > 0
+    return pd.DataFrame({"id_site": sites, "n_users": np.bincount(site), "n_matched": np.bincount(site, matched).astype(int),
+                         "users_good": np.bincount(site, matched * label).astype(int), "peers_good": np.bincount(site, success)})
 
 
 def resource_effect_among_peers(student_info: DataFrame, click_rows: DataFrame) -> DataFrame:
@@ -19,46 +67,28 @@ def resource_effect_among_peers(student_info: DataFrame, click_rows: DataFrame)
     The peers of a user are the enrolments of the same run and background without a click on the resource whose total
     clicks are nearest to the user's clicks elsewhere, all of them if several are equally near.
 
-    Enrolments are counted by background and total clicks before they meet the resources. For each resource and
-    background, users and others are then put on one scale of clicks, where the nearest others on either side of a user
-    are the last ones passed in one direction and in the other. No user is ever paired with all others.
+    Enrolments are counted by background and total clicks. Those counts meet the users of a run's resources, background by
+    background, in a few groups of resources: no user is paired with all others, and no resource with all enrolments.
     """
     by_site = click_rows.groupBy(*ENROLMENT, "id_site").agg(F.sum("sum_click").alias("on_site"))
+    by_site = stored(by_site, "clicks-by-resource")
     totals = by_site.groupBy(*ENROLMENT).agg(F.sum("on_site").alias("clicks"))
     traits = [F.coalesce(c, F.lit(-1)).alias(c) for c in ORDINALS]
     enrolled = student_info.select(*ENROLMENT, *traits, success_label("final_result_ordinal").alias("label")).join(
         totals, ENROLMENT, "left").na.fill(0, ["clicks"])
-    group = [*RUN, *ORDINALS]
-    everyone = enrolled.groupBy(*group, "clicks").agg(F.count("*").alias("n"), F.sum("label").alias("good"))
-    users = by_site.join(enrolled, ENROLMENT)
-
-    # On the scale stand all enrolments at their total, minus the users there, and the users at their clicks elsewhere.
-    place, key = F.col("clicks").alias("place"), [*group, "id_site"]
-    none = F.lit(0).cast("bigint")
-    sites = by_site.select(*RUN, "id_site").distinct()
-    marks = join_small(everyone, sites, RUN).select(*key, place, "n", "good", none.alias("users"), none.alias("good_users"))
-    marks = marks.union(users.select(*key, place, F.lit(-1), -F.col("label"), none, none)).union(
-        users.select(*key, F.col("clicks") - F.col("on_site"), none, none, F.lit(1), "label"))
-    scale = marks.groupBy(*key, "place").agg(*[F.sum(c).alias(c) for c in ("n", "good", "users", "good_users")])
-
-    others = F.when(F.col("n") > 0, F.struct("place", "n", "good"))
-    one_way = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    other_way = Window.partitionBy(*key).orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, 0)
-    near = scale.withColumn("below", F.last(others, ignorenulls=True).over(one_way)).withColumn(
-        "above", F.last(others, ignorenulls=True).over(other_way)).where("users > 0")
-    down, up = F.col("place") - F.col("below.place"), F.col("above.place") - F.col("place")
-    use_below = F.col("below").isNotNull() & F.coalesce(down <= up, F.lit(True))
-    use_above = F.col("above").isNotNull() & F.coalesce((up < down) | ((up == down) & (up > 0)), F.lit(True))
-
-    def of_peers(name: str) -> Column:
-        return F.when(use_below, F.col(f"below.{name}")).otherwise(0) + F.when(use_above, F.col(f"above.{name}")).otherwise(0)
-
-    matched = of_peers("n") > 0
-    sums = near.groupBy(*RUN, "id_site").agg(
-        F.sum("users").alias("n_users"), F.sum(F.when(matched, F.col("users")).otherwise(0)).alias("n_matched"),
-        F.sum(F.when(matched, F.col("good_users"))).alias("users_good"),
-        F.sum(F.when(matched, F.col("users") * of_peers("good") / of_peers("n"))).alias("peers_good"),
-    )
+    group = [*RUN, *ORDINALS, "site_group"]
+    everyone = enrolled.groupBy(*RUN, *ORDINALS, "clicks").agg(F.count("*").alias("n"), F.sum("label").alias("good"))
+    everyone = everyone.toDF(*everyone.columns)  # columns of its own, as it meets the users below
+    everyone = everyone.withColumn("site_group", F.explode(F.array(*map(F.lit, range(SITE_GROUPS)))))
+    users = by_site.join(enrolled, ENROLMENT).withColumn("site_group", F.pmod("id_site", F.lit(SITE_GROUPS)).cast("int"))
+
+    def matched(key: tuple, of: pd.DataFrame, all_of: pd.DataFrame) -> pd.DataFrame:
+        found = matched_users(of, all_of) if len(of) else pd.DataFrame(columns=["id_site", *SUMS])
+        return found.assign(code_module=key[0], code_presentation=key[1])
+
+    schema = "code_module string, code_presentation string, id_site bigint, " + ", ".join(f"{k} {v}" for k, v in SUMS.items())
+    sums = users.groupBy(*group).cogroup(everyone.groupBy(*group)).applyInPandas(matched, schema).groupBy(*RUN, "id_site").agg(
+        *[F.sum(c).alias(c) for c in SUMS])
     return sums.select(
         *RUN, "id_site", "n_users", "n_matched", F.try_divide("users_good", "n_matched").alias("success_users"),
         F.try_divide("peers_good", "n_matched").alias("success_peers"),
