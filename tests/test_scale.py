@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studyscope import jobs
 from studyscope.operators.cleaning import clean_student_vle
 from studyscope.operators.features import student_features
+from studyscope.operators.quality import consolidate_clicks_with_domain_counts
 from studyscope.plans.tables import Tables
 from studyscope.schemas import RAW_SCHEMAS
 from tests.conftest import assert_same_rows, duck
@@ -89,6 +90,13 @@ def test_feature_plan_prunes_columns_and_aggregates_before_the_shuffle(spark, sf
     assert "partial_sum" in plan
 
 
+def test_clicks_are_dealt_out_before_they_are_grouped(spark, sf001):
+    raw = Tables(spark, sf001).raw("student_vle_raw")
+    for grouped in (clean_student_vle(raw), consolidate_clicks_with_domain_counts(raw)):
+        after, *before = _plan(grouped).split("Exchange ")
+        assert len(before) == 1 and "Aggregate" in after and "Aggregate" not in before[0]
+
+
 def test_catalogue_joins_are_broadcast_after_their_size_check(spark, sf001):
     plan = _plan(jobs.clicks_by_activity_type(spark, sf001))
     assert "BroadcastHashJoin" in plan
