@@ -8,6 +8,7 @@ bootstrap sample of the rows that it sees.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from studyscope.sources.sinks import stored
 
 # Nodes at the top of a tree are split until they have at most so many rows.
 PART_ROWS = 50_000
+# A task places so many points in all trees.
+PLACED_POINTS = 20_000
 TOP_BINS = 64
 TRIED_FEATURES = 2
 TOP = -1
@@ -110,7 +113,8 @@ def with_parts(points: DataFrame, tops: list[dict], features: list[str]) -> Data
                 yield rows.assign(tree=tree, part=leaf_of(top, x))
 
     schema = points.select("*", F.lit(0).alias("tree"), F.lit(0).alias("part")).schema
-    return points.mapInPandas(place, schema)
+    # Points take little room in files, so that few tasks would read them all, but each becomes a row for every tree.
+    return points.repartition(max(1, math.ceil(points.count() / PLACED_POINTS))).mapInPandas(place, schema)
 
 
 def grow_tops(points: DataFrame, features: list[str], trees: int, seed: int, max_depth: int, part_rows: int) -> list[dict]:
@@ -137,7 +141,8 @@ def grow_tops(points: DataFrame, features: list[str], trees: int, seed: int, max
 
 
 def read_tops(forest: DataFrame) -> list[dict]:
-    return [r.asDict() for r in forest.where(F.col("part") == TOP).orderBy("tree").collect()]
+    """The top of each tree, sorted here: Spark would grow the trees twice, first to find the ranges to sort them by."""
+    return sorted((r.asDict() for r in forest.where(F.col("part") == TOP).collect()), key=lambda top: top["tree"])
 
 
 def grow_forest(rows: DataFrame, features: list[str], label: str, trees: int, seed: int, max_depth: int,
@@ -157,7 +162,9 @@ def grow_forest(rows: DataFrame, features: list[str], label: str, trees: int, se
         grown = grow(as_points(of, features), of["n"].to_numpy(), of["good"].to_numpy(), [seed, tree, part], left)
         return pd.DataFrame([{"tree": tree, "part": part} | grown])
 
-    parts = with_parts(points, tops, features).groupBy("tree", "part").applyInPandas(grow_part, FOREST_SCHEMA)
+    # Growing takes long for the size of the points, so they are dealt out to more tasks than their size asks for.
+    placed = with_parts(points, tops, features).repartition(trees, "tree", "part")
+    parts = placed.groupBy("tree", "part").applyInPandas(grow_part, FOREST_SCHEMA)
     top_rows = [(t, TOP, *[top[k] for k in ("feature", "cut", "child", "chance", "decrease")]) for t, top in enumerate(tops)]
     return stored(rows.sparkSession.createDataFrame(top_rows, FOREST_SCHEMA).union(parts), "forest")
 

@@ -83,3 +83,23 @@ def test_a_forest_is_grown_in_bounded_parts(spark):
     scored = forest.forest_chances(fitted, table, ["a", "b"])
     assert scored.count() == 4800
     assert scored.where((F.col("probability") > 0.5) == (F.col("label") == 1)).count() > 4200
+
+
+def test_points_are_spread_over_tasks_before_each_tree_takes_them(spark):
+    points = spark.range(0, 2 * forest.PLACED_POINTS + 1, 1, 1).select(F.col("id").cast("double").alias("a"))
+    leaf = {"feature": [-1], "cut": [0.0], "child": [0]}
+    placed = forest.with_parts(points, [leaf] * 3, ["a"])
+    tasks = placed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 3 and sum(task["count"] for task in tasks) == 3 * points.count()
+
+
+def test_the_tops_of_trees_are_grown_once(spark):
+    grown = spark.sparkContext.accumulator(0)
+
+    def top(batches):
+        for rows in batches:
+            grown.add(len(rows))
+            yield rows.assign(part=forest.TOP)
+
+    tops = spark.range(0, 20, 1, 20).selectExpr("cast(19 - id as int) as tree").mapInPandas(top, "tree int, part int")
+    assert [row["tree"] for row in forest.read_tops(tops)] == list(range(20)) and grown.value == 20
