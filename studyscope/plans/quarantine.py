@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyscope.operators import cleaning, quality
-from studyscope.operators.joins import join_small
+from studyscope.operators.joins import dealt_by_key, join_small
 from studyscope.plans.etl import open_tables
-from studyscope.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS
+from studyscope.schemas import CLICK_KEY, FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS
 from studyscope.sources.sinks import publish_tables, stored
 
 REASONS = ["bad_value", "null_key", "repeat", "conflict", "orphan"]
@@ -40,7 +40,8 @@ def sort_out(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> tuple
     Equal rows are counted before anything is joined, so repeats cost nothing later. Clicks are summed by key, so
     they have no repeats or conflicts.
     """
-    flagged = quality.with_misfits(raw, table)
+    # Kept, as each test below would otherwise read the raw rows and parse their numbers again.
+    flagged = stored(quality.with_misfits(raw, table), f"checked-{table}")
     rejected = [_rejected(flagged.where("misfit").drop("misfit"), table, "bad_value")]
     good = flagged.where(~F.col("misfit")).drop("misfit")
     if table == "student_vle":
@@ -64,7 +65,7 @@ def sort_out(raw: DataFrame, table: str, parents: dict[str, DataFrame]) -> tuple
             rejected.append(_rejected(orphans, table, "orphan"))
             rows = join_small(rows.where(~exempt), keys, columns, "left_semi").unionByName(rows.where(exempt))
     if table == "student_vle":
-        rows = cleaning.consolidate_clicks(rows)
+        rows = cleaning.consolidate_clicks(dealt_by_key(rows, CLICK_KEY, flagged.count()))
     return rows, reduce(DataFrame.unionByName, rejected)
 
 

@@ -11,6 +11,7 @@ from studyscope import jobs
 from studyscope.operators.cleaning import clean_student_vle
 from studyscope.operators.features import student_features
 from studyscope.operators.quality import consolidate_clicks_with_domain_counts
+from studyscope.plans import quarantine
 from studyscope.plans.tables import Tables
 from studyscope.schemas import RAW_SCHEMAS
 from tests.conftest import assert_same_rows, duck
@@ -97,6 +98,14 @@ def test_clicks_are_dealt_out_before_they_are_grouped(spark, sf001):
         assert len(before) == 1 and "Aggregate" in after and "Aggregate" not in before[0]
 
 
+def test_a_reload_checks_clicks_once_and_deals_them_out_before_they_are_grouped(spark, scratch):
+    tables = Tables(spark, write_raw_tables(spark, f"{scratch}/raw", clean_raw_rows()))
+    clicks, _ = quarantine.sort_out(tables.raw("student_vle_raw"), "student_vle", {"vle": tables.vle})
+    after, *before = _plan(clicks).split("Exchange ")
+    assert "Aggregate" in after and not any("Aggregate" in part for part in before)
+    assert "student_vle_raw" not in _plan(clicks)
+
+
 def test_catalogue_joins_are_broadcast_after_their_size_check(spark, sf001):
     plan = _plan(jobs.clicks_by_activity_type(spark, sf001))
     assert "BroadcastHashJoin" in plan
