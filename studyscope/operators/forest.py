@@ -16,12 +16,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyscope.sources.sinks import stored
+from studyscope.sources.sinks import publish_table, stored
 
 # Nodes at the top of a tree are split until they have at most so many rows.
 PART_ROWS = 50_000
 # A task places so many points in all trees.
 PLACED_POINTS = 20_000
+# A row holds tens of thousands of nodes, and readers unpack up to 4,096 rows of a file at once.
+ROWS_PER_FILE = 16
+# A task applies about so many parts of trees.
+PARTS_PER_TASK = 8
 TOP_BINS = 64
 TRIED_FEATURES = 2
 TOP = -1
@@ -166,7 +170,12 @@ def grow_forest(rows: DataFrame, features: list[str], label: str, trees: int, se
     placed = with_parts(points, tops, features).repartition(trees, "tree", "part")
     parts = placed.groupBy("tree", "part").applyInPandas(grow_part, FOREST_SCHEMA)
     top_rows = [(t, TOP, *[top[k] for k in ("feature", "cut", "child", "chance", "decrease")]) for t, top in enumerate(tops)]
-    return stored(rows.sparkSession.createDataFrame(top_rows, FOREST_SCHEMA).union(parts), "forest")
+    return stored(rows.sparkSession.createDataFrame(top_rows, FOREST_SCHEMA).union(parts), "forest", ROWS_PER_FILE)
+
+
+def publish_forest(forest: DataFrame, folder: str) -> str:
+    """Publish the forest as a new version of the table at ``folder``; returns the version's folder."""
+    return publish_table(forest, folder, ROWS_PER_FILE)
 
 
 def forest_chances(forest: DataFrame, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -179,11 +188,16 @@ def forest_chances(forest: DataFrame, rows: DataFrame, features: list[str]) -> D
         part = tree.iloc[0]
         return pd.DataFrame({"point": of["point"], "chance": part["chance"][leaf_of(part, as_points(of, features))]})
 
-    placed = with_parts(points, read_tops(forest), features).groupBy("tree", "part")
-    scores = placed.cogroup(forest.where(F.col("part") != TOP).groupBy("tree", "part")).applyInPandas(
-        chances, "point bigint, chance double")
+    parts = forest.where(F.col("part") != TOP)
+    # Trees take little room in files, so that few tasks would unpack and sort them all.
+    tasks = max(1, math.ceil(parts.count() / PARTS_PER_TASK))
+    placed, parts = (df.repartition(tasks, "tree", "part").groupBy("tree", "part")
+                     for df in (with_parts(points, read_tops(forest), features), parts))
+    scores = placed.cogroup(parts).applyInPandas(chances, "point bigint, chance double")
     means = scores.groupBy("point").agg(F.round(F.avg("chance"), 12).alias("probability"))
-    return rows.join(points.join(means, "point").drop("point"), features)
+    # Both sides have a row for each of many students. Their files are small enough to be sent to every task, but not
+    # the unpacked rows, which would all pass through Spark's driver.
+    return rows.join(points.hint("merge").join(means, "point").drop("point").hint("merge"), features)
 
 
 def importances(forest: DataFrame, features: list[str]) -> DataFrame:

@@ -85,6 +85,25 @@ def test_a_forest_is_grown_in_bounded_parts(spark):
     assert scored.where((F.col("probability") > 0.5) == (F.col("label") == 1)).count() > 4200
 
 
+def test_no_file_of_a_forest_holds_many_parts(spark, scratch):
+    # Made-up points with labels that follow no rule, so that the trees have many parts.
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id as a", "id * 37 % 101 as b", "cast(crc32(cast(id as string)) % 2 as int) as label")
+    fitted = forest.grow_forest(rows, ["a", "b"], "label", trees=9, seed=1, max_depth=8, part_rows=200)
+    published = spark.read.parquet(forest.publish_forest(fitted, f"{scratch}/forest"))
+    for table in (fitted, published):
+        per_file = table.groupBy(F.input_file_name()).count()
+        assert table.count() > 9 * 8 and per_file.agg(F.max("count")).first()[0] <= forest.ROWS_PER_FILE
+
+
+def test_predictions_broadcast_no_table_of_students(spark):
+    rows = spark.range(0, 100).selectExpr("id as a", "id % 7 as b", "cast(id > 50 as int) as label")
+    fitted = forest.grow_forest(rows, ["a", "b"], "label", trees=3, seed=1, max_depth=5)
+    scored = forest.forest_chances(fitted, rows, ["a", "b"])
+    assert scored.count() == 100
+    scored.collect()
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_points_are_spread_over_tasks_before_each_tree_takes_them(spark):
     points = spark.range(0, 2 * forest.PLACED_POINTS + 1, 1, 1).select(F.col("id").cast("double").alias("a"))
     leaf = {"feature": [-1], "cut": [0.0], "child": [0]}
