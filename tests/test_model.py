@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from studyscope import jobs
 from studyscope.operators import forest, model
+from studyscope.plans import analysis
+from studyscope.sources.sinks import read_table
 
 
 def test_train_quotas_follow_largest_remainder():
@@ -95,6 +97,16 @@ def test_no_file_of_a_forest_holds_many_parts(spark, scratch):
         assert table.count() > 9 * 8 and per_file.agg(F.max("count")).first()[0] <= forest.ROWS_PER_FILE
 
 
+def test_the_evaluation_keeps_its_forest_in_small_files(spark, scratch):
+    columns = {name: "cast(0 as int)" for name in model.MODEL_FEATURES} | {"total_clicks": "id", "avg_score": "cast(id % 9 as double)"}
+    split = spark.range(0, 200, 1, 1).selectExpr(
+        "'M' as code_module", "'2024B' as code_presentation", "id as id_student", *[f"{e} as {c}" for c, e in columns.items()],
+        "cast(id % 3 > 0 as int) as label", "id % 4 = 0 as is_test")
+    assert analysis.evaluate_success_model(split, f"{scratch}/forest").agg(F.sum("n")).first()[0] == 50
+    per_file = read_table(spark, f"{scratch}/forest").groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] <= forest.ROWS_PER_FILE
+
+
 def test_predictions_broadcast_no_table_of_students(spark):
     rows = spark.range(0, 100).selectExpr("id as a", "id % 7 as b", "cast(id > 50 as int) as label")
     fitted = forest.grow_forest(rows, ["a", "b"], "label", trees=3, seed=1, max_depth=5)
